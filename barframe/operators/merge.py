@@ -99,3 +99,23 @@ def running_total(df: DataFrame, order, value: str, bucket: str, out: str) -> Da
         .withColumn(out, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_within"))
         .drop("_within", "_offset", "_b")
     )
+
+
+def upsert_newer(target: DataFrame, source: DataFrame, keys, lineage) -> DataFrame:
+    """Like :func:`upsert`, but a source row replaces a target row only when its
+    ``lineage`` columns (for example fetch time and batch id) are not older.
+
+    Target rows with NULL lineage (loaded before lineage was kept) are always
+    replaced. Because the newest delivery wins whatever the order of arrival,
+    merging the same rows twice, or out of order, gives the same table.
+    """
+    keys, lineage = list(keys), list(lineage)
+    values = [c for c in target.columns if c not in keys]
+    incoming = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_hit"))
+    joined = target.join(incoming, keys, "full_outer")
+    old = F.struct(*[F.col(c) for c in lineage])
+    new = F.struct(*[F.col(f"_new_{c}") for c in lineage])
+    take = F.col("_hit").isNotNull() & (F.col(lineage[0]).isNull() | (new >= old))
+    return joined.select(
+        *[F.col(c) if c in keys else F.when(take, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in target.columns]
+    )
