@@ -24,4 +24,4 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
 def restrict(df: DataFrame, watchlist: DataFrame, col: str = "symbol") -> DataFrame:
     """Rows of ``df`` whose ``col`` is in the watchlist; a ticker named twice never doubles rows."""
     keys = watchlist.select(F.col("symbol").alias(col)).distinct()
-    return df.join(bounded_broadcast(keys), col, "left_semi")
+    return df.join(bounded_broadcast(keys), col, "left_semi").select(*df.columns)
