@@ -163,7 +163,14 @@ def forecast_holt(rows: DataFrame, horizon: int, model_name: str, run_ts: dt.dat
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("trade_date")
         if len(pdf) < 2:
-            return pd.DataFrame({c: [] for c in HOLT_OUTPUT.fieldNames()})
+            return pd.DataFrame(
+                {
+                    "symbol": pd.Series([], dtype=object),
+                    "ts": pd.Series([], dtype=object),
+                    "predicted_close": pd.Series([], dtype=float),
+                    "n_points": pd.Series([], dtype="int64"),
+                }
+            )
         y = pdf["close"].to_numpy(dtype=float)
         preds = holt_damped(y, horizon)
         last = pd.Timestamp(pdf["trade_date"].iloc[-1])

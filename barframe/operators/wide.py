@@ -24,10 +24,10 @@ SPELLINGS = {
     "high": ["high"],
     "low": ["low"],
     "close": ["close"],
-    "adj_close": ["adjclose", "adj_close"],
+    "adj_close": ["adjclose", "adj_close", "adj close"],
     "volume": ["volume"],
 }
-_FIELD_SUFFIX = re.compile(r"^(.+?)_(open|high|low|close|adjclose|adj_close|volume)$", re.IGNORECASE)
+_FIELD_SUFFIX = re.compile(r"^(.+?)_(open|high|low|close|adjclose|adj_close|adj close|volume)$", re.IGNORECASE)
 
 
 def wide_tickers(df: DataFrame) -> list[str]:

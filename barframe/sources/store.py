@@ -68,11 +68,33 @@ def with_month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn(MONTH_COL, F.trunc(F.col(date_col), "month"))
 
 
+def ready_marker(path: str) -> str:
+    """Folder whose committed write records that the table at ``path`` was created.
+
+    A table's own ``_SUCCESS`` file cannot serve: partition overwrites replace
+    the table's folders and do not keep it.
+    """
+    return f"{path.rstrip('/')}_ready"
+
+
+def is_ready(spark: SparkSession, path: str) -> bool:
+    return is_complete(spark, ready_marker(path))
+
+
+def mark_ready(spark: SparkSession, path: str) -> None:
+    spark.range(1).write.mode("overwrite").parquet(ready_marker(path))
+
+
 def create_if_absent(spark: SparkSession, path: str, seed: DataFrame, date_col: str) -> bool:
-    """Create a month-partitioned table from ``seed`` unless it exists; True if created."""
-    if is_complete(spark, path):
+    """Create a month-partitioned table from ``seed`` unless it was created before; True if created.
+
+    The table is written first and marked ready afterwards, so a crash in
+    between only repeats the creation.
+    """
+    if is_ready(spark, path):
         return False
     replace_table(with_month(seed, date_col), path, MONTH_COL)
+    mark_ready(spark, path)
     return True
 
 

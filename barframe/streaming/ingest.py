@@ -14,7 +14,7 @@ from barframe.operators import indicators as ind
 from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert_newer
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, QUOTE_FEED, STOCK_PRICES
-from barframe.sources.store import MONTH_COL, exists, is_complete, remove_own, replace_table, stage
+from barframe.sources.store import MONTH_COL, exists, is_ready, mark_ready, remove_own, replace_table, stage
 
 LINEAGE = ["src_fetched_at", "src_batch_id"]
 EPOCH_COL = "epoch"
@@ -88,7 +88,7 @@ def _read_prices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def init_prices(spark: SparkSession, paths: StreamPaths, stored: DataFrame) -> None:
     """Create the streamed price table from the stored prices (no lineage) unless it exists."""
-    if is_complete(spark, paths.prices):
+    if is_ready(spark, paths.prices):
         return
     seeded = stored.select(
         *STOCK_PRICES.fieldNames(),
@@ -97,6 +97,7 @@ def init_prices(spark: SparkSession, paths: StreamPaths, stored: DataFrame) -> N
         F.trunc("trade_date", "month").alias(MONTH_COL),
     )
     replace_table(seeded, paths.prices, MONTH_COL)
+    mark_ready(spark, paths.prices)
 
 
 def merge_lines(lines: DataFrame, paths: StreamPaths, epoch_id: int, run_ts: dt.datetime) -> DataFrame:
@@ -142,6 +143,7 @@ def init_indicators(spark: SparkSession, paths: StreamPaths, run_ts: dt.datetime
     bucket = F.pmod(F.hash("symbol"), F.lit(INDICATOR_BUCKETS))
     rows = ind.indicators(streamed_prices(spark, paths), run_ts).withColumn(BUCKET_COL, bucket)
     replace_table(rows, paths.indicators, BUCKET_COL)
+    mark_ready(spark, paths.indicators)
 
 
 QUALITY_SCHEMA = StructType(
@@ -166,12 +168,14 @@ def refresh_quality(lines: DataFrame, paths: StreamPaths, epoch_id: int) -> None
     counts = counts.withColumn(BUCKET_COL, bucket)
     spark = lines.sparkSession
     touched = bounded_broadcast(counts.select(BUCKET_COL).distinct())
-    if is_complete(spark, paths.quality):
+    if is_ready(spark, paths.quality):
         kept = spark.read.schema(QUALITY_SCHEMA).parquet(paths.quality).join(touched, BUCKET_COL, "left_semi")
         kept = kept.join(counts.select("batch_id"), "batch_id", "left_anti")
         counts = kept.unionByName(counts)
     staged = stage(counts.select(*QUALITY_SCHEMA.fieldNames()), f"{paths.staging}/epoch-{epoch_id}/quality")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(paths.quality)
+    if not is_ready(spark, paths.quality):
+        mark_ready(spark, paths.quality)
 
 
 def run_stream(
@@ -204,7 +208,7 @@ def ingest_stream(
 ):
     """Keep the price table (and optionally the indicators) merged with landed files."""
     init_prices(spark, paths, stored)
-    if with_indicators and not is_complete(spark, paths.indicators):
+    if with_indicators and not is_ready(spark, paths.indicators):
         init_indicators(spark, paths, run_ts)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
