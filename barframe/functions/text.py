@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bar time starts with a full calendar date; an optional time and offset follow.
-_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}([T ].*)?$"
+# A bar time: a calendar date, optionally a valid time of day (T or space), then an optional offset.
+_BAR_TIME = r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# Leading or trailing white space, including tabs and newlines.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from both ends of landed text: space, tab, newline, vertical tab, form feed, return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 _LONG_LIMIT = 9.2e18
 
@@ -26,13 +26,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(c) -> Column:
+    """Text without leading or trailing white space (tabs and newlines included)."""
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
+
+
 def normalize_symbol(c) -> Column:
     """Strip surrounding white space (spaces, tabs, newlines) and upper-case.
 
     Empty text after stripping becomes NULL, so blank tickers drop out with
     NULL ones.
     """
-    stripped = F.upper(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    stripped = F.upper(strip_space(c))
     return F.when(stripped != "", stripped)
 
 
@@ -41,12 +46,12 @@ def parse_trade_date(c) -> Column:
 
     ``2025-01-03 23:30:00-05:00`` gives 2025-01-03: the offset is ignored rather
     than applied, as a quote service's local trading day is what the text names.
-    Impossible dates (2025-13-45, 0000-00-00), bare years and other text give
-    NULL.
+    The date must exist in the calendar and a time, when present, must be a
+    valid time of day; impossible dates (2025-13-45, 0000-00-00), bare years
+    and other text give NULL.
     """
-    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    parsed = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_DATE_SHAPE), parsed.cast("date"))
+    text = strip_space(c)
+    return F.when(text.rlike(_BAR_TIME), F.substring(text, 1, 10).try_cast("date"))
 
 
 def nan_to_null(c) -> Column:
@@ -57,7 +62,7 @@ def nan_to_null(c) -> Column:
 
 def parse_number(c) -> Column:
     """Decimal text (scientific notation allowed) to double; junk and NaN to NULL."""
-    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    text = strip_space(c)
     return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast("double"))
 
 

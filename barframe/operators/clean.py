@@ -63,8 +63,15 @@ def fill_adj_close(lines: DataFrame, group=("batch_id", "symbol")) -> DataFrame:
     When no line of the group has an adjusted close, every line takes its close
     and ``filled`` is true; otherwise every line keeps its own value, NULL
     included. Expects NaN already turned into NULL.
+
+    The window is ordered by trading day and ``seq`` over the whole group, so
+    the same sort also serves the keep-first step that follows in cleaning.
     """
-    w = Window.partitionBy(*group)
+    w = (
+        Window.partitionBy(*group)
+        .orderBy("trade_date", "seq")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     has_adj = F.max(F.col("adj_close").isNotNull()).over(w)
     return lines.withColumn("filled", ~has_adj).withColumn(
         "adj_close", F.when(F.col("filled"), F.col("close")).otherwise(F.col("adj_close"))
@@ -95,14 +102,20 @@ def clean_lines(feed: DataFrame) -> DataFrame:
     """Clean landed long lines into bars: one row per ``(batch_id, symbol, trade_date)``.
 
     ``feed`` has the landed feed columns. The result has the columns of
-    ``BAR_COLUMNS`` plus ``seq`` (the kept line) for lineage.
+    ``BAR_COLUMNS`` plus ``seq`` (the kept line) and ``fetched_at`` (one value
+    per batch), which orders deliveries in merges.
+
+    One exchange on ``(batch_id, symbol)`` and one sort on
+    ``(batch_id, symbol, trade_date, seq)`` serve both the fallback and the
+    keep-first ranking.
     """
     lines = fill_adj_close(usable_lines(feed)).where(F.col("close").isNotNull())
-    lines = lines.withColumn("volume", whole_long("volume"))
-    kept = first_per_key(
-        lines, ["batch_id", "symbol", "trade_date"], "seq", ["open", "high", "low", "close", "adj_close", "volume"]
+    first = Window.partitionBy("batch_id", "symbol", "trade_date").orderBy("seq")
+    kept = lines.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
+    return kept.select(
+        "batch_id", "symbol", "trade_date", "open", "high", "low", "close", "adj_close",
+        whole_long("volume").alias("volume"), "seq", "fetched_at",
     )
-    return kept.select(*BAR_COLUMNS, "seq")
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
@@ -110,6 +123,11 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     return clean_lines(feed).select(*BAR_COLUMNS)
 
 
+def clean_feed_ordered(feed: DataFrame) -> DataFrame:
+    """Clean bars with each batch's ``fetched_at``, for merging deliveries in fetch order."""
+    return clean_lines(feed).select(*BAR_COLUMNS, "fetched_at")
+
+
 def with_batch_order(bars: DataFrame, feed: DataFrame) -> DataFrame:
     """Attach each batch's ``fetched_at`` to clean bars (one value per batch)."""
     fetch = feed.groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))

@@ -118,13 +118,13 @@ def quarantine_bad_quotes(spark: SparkSession, base: str, target: str | None = N
 def feed_corrections(spark: SparkSession, base: str) -> DataFrame:
     """Keys whose clean close or volume changed between successive deliveries."""
     feed = _feed(spark, base)
-    return deliveries.feed_corrections(clean.with_batch_order(clean.clean_feed(feed), feed))
+    return deliveries.feed_corrections(clean.clean_feed_ordered(feed))
 
 
 def late_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Per ticker, how late clean bars first arrive after the trading day."""
     feed = _feed(spark, base)
-    return deliveries.late_deliveries(clean.with_batch_order(clean.clean_feed(feed), feed))
+    return deliveries.late_deliveries(clean.clean_feed_ordered(feed))
 
 
 def symbol_row_skew(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.operators import clean, deliveries, wide
@@ -86,16 +86,17 @@ def load_into_prices(
     work = run_folder(spark, "load")
     target = target or f"{work}/stock_prices"
     create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
-    source = latest_deliveries(bars, run_ts)
+    # Clean rows are counted while the merge runs, not by a second pass.
+    loaded = Observation("rows_loaded")
+    source = latest_deliveries(bars.observe(loaded, F.count(F.lit(1)).alias("rows")), run_ts)
     merge_prices(spark, target, source, f"{work}/staging")
     table = read_partitioned(spark, target, STOCK_PRICES)
-    loaded = bars.count()
-    return LoadResult(table, loaded, table.count())
+    return LoadResult(table, int(loaded.get.get("rows", 0)), table.count())
 
 
 def ingest_feed(spark: SparkSession, base: str, run_ts: dt.datetime = LOAD_RUN_TS, target: str | None = None) -> LoadResult:
     feed = read_landed(spark, table_path(base, "quote_feed"))
-    bars = clean.with_batch_order(clean.clean_feed(feed), feed)
+    bars = clean.clean_feed_ordered(feed)
     return load_into_prices(spark, base, bars, run_ts, target)
 
 
@@ -118,7 +119,7 @@ def load_latest_batch(spark: SparkSession, base: str, run_ts: dt.datetime = LOAD
     work = run_folder(spark, "daily-load")
     feed = read_table(spark, base, "quote_feed")
     newest = feed.join(bounded_broadcast(latest_batches(feed)), "batch_id", "left_semi")
-    bars = clean.with_batch_order(clean.clean_feed(newest), newest)
+    bars = clean.clean_feed_ordered(newest)
     staged_path = f"{work}/staged_batch"
     staged = stage(bars, staged_path)
     result = load_into_prices(spark, base, staged, run_ts, target)
@@ -137,5 +138,5 @@ def ingest_wide_batches(spark: SparkSession, base: str, run_ts: dt.datetime = LO
 def load_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per batch: lines delivered, clean rows, new keys, and stored rows after the load up to it."""
     feed = read_table(spark, base, "quote_feed")
-    bars = clean.with_batch_order(clean.clean_feed(feed), feed)
+    bars = clean.clean_feed_ordered(feed)
     return deliveries.load_summary(feed, bars, read_table(spark, base, "stock_prices"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barframe.functions import normalize_symbol, parse_trade_date
 from barframe.operators.joins import bounded_broadcast
 from barframe.schemas import QUOTE_FEED
+from barframe.sources.tables import spread
 
 
 def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -21,7 +22,7 @@ def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     reader = spark.read.schema(QUOTE_FEED).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.load(path)
+    return spread(reader.load(path))
 
 
 def read_quotes(

@@ -44,11 +44,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace a table in full (truncate-and-reload in one write)."""
-    writer = df.write.mode("overwrite")
+    """Replace a table in full (truncate-and-reload in one write).
+
+    A partitioned write is first clustered by its partition columns, so each
+    partition folder receives one file per task that holds it rather than one
+    from every task.
+    """
     if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
+        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -111,7 +117,7 @@ def overwrite_months(spark: SparkSession, path: str, rows: DataFrame, date_col:
     the table it replaces.
     """
     staged_path = f"{stage_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
-    staged = stage(with_month(rows, date_col), staged_path)
+    staged = stage(with_month(rows, date_col).repartition(MONTH_COL), staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

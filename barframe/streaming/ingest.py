@@ -106,7 +106,7 @@ def merge_lines(lines: DataFrame, paths: StreamPaths, epoch_id: int, run_ts: dt.
     Returns the distinct tickers whose rows changed (for downstream refreshes).
     """
     spark = lines.sparkSession
-    bars = clean.with_batch_order(clean.clean_feed(lines), lines)
+    bars = clean.clean_feed_ordered(lines)
     newest = latest_per_key(bars, PRICE_KEY, ["fetched_at", "batch_id"], PRICE_VALUE_COLUMNS + ["fetched_at", "batch_id"])
     source = newest.select(
         *[F.col(c) for c in STOCK_PRICES.fieldNames() if c != "load_ts"],
