@@ -18,6 +18,7 @@ from barframe.sources.store import MONTH_COL, exists, is_ready, mark_ready, remo
 
 LINEAGE = ["src_fetched_at", "src_batch_id"]
 EPOCH_COL = "epoch"
+FETCH_DATE_COL = "fetch_date"
 BUCKET_COL = "bucket"
 # Ticker buckets of the indicator table: a micro-batch rewrites only the buckets of its tickers.
 INDICATOR_BUCKETS = 64
@@ -30,7 +31,8 @@ STREAM_PRICES = StructType(
         StructField(MONTH_COL, DateType(), True),
     ]
 )
-BRONZE = StructType(list(QUOTE_FEED.fields) + [StructField(EPOCH_COL, LongType(), True)])
+BRONZE_EPOCH = StructType(list(QUOTE_FEED.fields) + [StructField(FETCH_DATE_COL, DateType(), True)])
+BRONZE = StructType(list(BRONZE_EPOCH.fields) + [StructField(EPOCH_COL, LongType(), True)])
 
 
 @dataclass
@@ -72,13 +74,24 @@ def landed_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet",
 
 
 def keep_lines(batch: DataFrame, epoch_id: int, paths: StreamPaths) -> DataFrame:
-    """Write a micro-batch's raw lines to its epoch folder (replacing a replay's copy); return the lines
-    of every delivery batch it touches, from all epochs so far."""
+    """Keep a micro-batch's raw lines and return every kept line of the delivery batches it touches.
+
+    Lines are written to ``epoch=<id>/fetch_date=<day>`` (a replay rewrites the
+    same folder). A delivery batch has one fetch time, so all of its lines, in
+    whichever micro-batches they arrived, sit under one fetch date: reading them
+    back prunes the scan to the touched fetch dates instead of every line ever
+    kept.
+    """
     spark = batch.sparkSession
     folder = f"{paths.bronze}/{EPOCH_COL}={epoch_id}"
-    batch.select(*QUOTE_FEED.fieldNames()).write.mode("overwrite").parquet(folder)
-    touched = bounded_broadcast(spark.read.schema(QUOTE_FEED).parquet(folder).select("batch_id").distinct())
-    every = spark.read.schema(BRONZE).parquet(paths.bronze).where(F.col(EPOCH_COL) <= epoch_id)
+    lines = batch.select(*QUOTE_FEED.fieldNames()).withColumn(FETCH_DATE_COL, F.to_date("fetched_at"))
+    lines.write.mode("overwrite").partitionBy(FETCH_DATE_COL).parquet(folder)
+    mine = spark.read.schema(BRONZE_EPOCH).parquet(folder)
+    # The few fetch dates of one micro-batch; they select the partitions to read.
+    days = [row[0] for row in mine.select(FETCH_DATE_COL).distinct().collect()]
+    touched = bounded_broadcast(mine.select("batch_id").distinct())
+    every = spark.read.schema(BRONZE).parquet(paths.bronze)
+    every = every.where(F.col(FETCH_DATE_COL).isin(days) & (F.col(EPOCH_COL) <= epoch_id))
     return every.join(touched, "batch_id", "left_semi").select(*QUOTE_FEED.fieldNames())
 
 
