@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from barframe.operators.joins import restrict
+from barframe.operators.shaping import lookback
 
 # The per-group Python functions below run on executors; shipping this module by
 # value lets them run where the package is not installed.
@@ -36,8 +37,7 @@ def training_rows(prices: DataFrame, watchlist: DataFrame, as_of: dt.date, days:
 
     Stored duplicates are kept; a ticker named by several lists never repeats rows.
     """
-    start = F.date_sub(F.lit(as_of), days)
-    rows = prices.where(F.col("close").isNotNull() & (F.col("trade_date") >= start))
+    rows = lookback(prices.where(F.col("close").isNotNull()), as_of, days)
     return restrict(rows, watchlist).select("symbol", "trade_date", "close")
 
 

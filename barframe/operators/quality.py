@@ -131,3 +131,15 @@ def stale_symbols(prices: DataFrame, watchlist: DataFrame, as_of: dt.date, max_d
     return out.where(F.col("last_date").isNull() | (days > max_days)).select(
         "symbol", "last_date", days.cast("int").alias("days_stale")
     )
+
+
+class QualityGateError(RuntimeError):
+    """Raised when the indicator tests fail or find no rows."""
+
+
+def require_pass(gate: DataFrame) -> str:
+    """Return the verdict of a one-row gate, raising unless it is PASS."""
+    verdict = gate.first().verdict
+    if verdict != PASS:
+        raise QualityGateError(f"quality gate verdict: {verdict}")
+    return verdict

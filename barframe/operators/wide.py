@@ -36,10 +36,36 @@ def wide_tickers(df: DataFrame) -> list[str]:
     return sorted(found)
 
 
-def _resolve(columns: list[str], ticker: str, field: str):
+def flatten_columns(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Flatten one level of struct columns: ``AAA.Close`` becomes ``AAA_Close``.
+
+    A frame with one struct per ticker (as a nested reader produces) becomes the
+    flat ``<ticker>_<field>`` layout; other columns pass through.
+    """
+    cols = []
+    for field in df.schema.fields:
+        if field.dataType.typeName() == "struct":
+            for inner in field.dataType.fields:
+                parts = [p for p in (field.name, inner.name) if p]
+                cols.append(F.col(f"`{field.name}`.`{inner.name}`").alias(sep.join(parts)))
+        else:
+            cols.append(F.col(f"`{field.name}`"))
+    return df.select(*cols)
+
+
+def _resolve(columns: list[str], ticker: str, field: str, allow_bare: bool = False):
+    """The first existing column for a ticker's field: ``<ticker>_<spelling>``, then,
+    when only one ticker is requested, the bare ``<spelling>``; else NULL.
+
+    Bare columns are refused when several tickers are requested, since one bare
+    ``close`` column would otherwise feed every ticker the same values.
+    """
     by_lower = {c.lower(): c for c in columns}
-    for spelling in SPELLINGS[field]:
-        name = by_lower.get(f"{ticker.lower()}_{spelling}")
+    candidates = [f"{ticker.lower()}_{spelling}" for spelling in SPELLINGS[field]]
+    if allow_bare:
+        candidates += SPELLINGS[field]
+    for candidate in candidates:
+        name = by_lower.get(candidate)
         if name is not None:
             return F.col(f"`{name}`").cast("string")
     return F.lit(None).cast("string")
@@ -51,9 +77,10 @@ def unpivot_quotes(df: DataFrame, tickers=None) -> DataFrame:
     Columns: batch_id, seq, fetched_at, date_text, symbol, open, high, low,
     close, adj_close, volume (all values as landed text).
     """
-    tickers = wide_tickers(df) if tickers is None else [t.strip().upper() for t in tickers]
+    tickers = wide_tickers(df) if tickers is None else sorted({t.strip().upper() for t in tickers})
+    bare = len(tickers) == 1
     structs = [
-        F.struct(F.lit(t).alias("symbol"), *[_resolve(df.columns, t, f).alias(f) for f in FIELDS]) for t in tickers
+        F.struct(F.lit(t).alias("symbol"), *[_resolve(df.columns, t, f, bare).alias(f) for f in FIELDS]) for t in tickers
     ]
     return df.select(
         "batch_id",

@@ -11,6 +11,7 @@ from barframe.operators import forecast as fc
 from barframe.operators import watchlists as wl
 from barframe.operators.joins import restrict
 from barframe.operators.merge import dedupe_stored, upsert
+from barframe.operators.shaping import lookback
 from barframe.plans.defaults import (
     BACKTEST_FIRST_CUTOFF,
     BACKTEST_LAST_CUTOFF,
@@ -41,8 +42,7 @@ def _training(spark, base, as_of, days):
 
 def lookback_window(spark: SparkSession, base: str, as_of: dt.date = FORECAST_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Stored prices on or after ``as_of - days``, unchanged (no upper bound)."""
-    prices = read_table(spark, base, "stock_prices")
-    return prices.where(F.col("trade_date") >= F.date_sub(F.lit(as_of), days))
+    return lookback(read_table(spark, base, "stock_prices"), as_of, days)
 
 
 def restrict_to_watchlist(spark: SparkSession, base: str) -> DataFrame:

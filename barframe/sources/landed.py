@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barframe.functions import normalize_symbol, parse_trade_date
 from barframe.operators.joins import bounded_broadcast
+from barframe.operators.shaping import lookback
 from barframe.schemas import QUOTE_FEED
 from barframe.sources.tables import spread
 
@@ -49,8 +49,8 @@ def read_quotes(
         "adj_close",
         "volume",
     )
-    in_window = (F.col("trade_date") >= F.lit(start)) & (F.col("trade_date") < F.lit(end))
+    days = (end - start).days
     watched = bounded_broadcast(symbols.select("symbol").distinct())
-    return lines.where(in_window).join(watched, "symbol", "left_semi").select(
+    return lookback(lines, end, days, end).join(watched, "symbol", "left_semi").select(
         "batch_id", "seq", "symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume"
     )

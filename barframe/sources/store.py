@@ -57,6 +57,18 @@ def replace_table(df: DataFrame, path: str, partition_by=None) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_by=None, replace: bool = False) -> bool:
+    """Create an empty typed table at ``path`` unless it was created before; True if created.
+
+    With ``replace`` the table is recreated empty even when it exists.
+    """
+    if is_ready(spark, path) and not replace:
+        return False
+    replace_table(spark.createDataFrame([], schema), path, partition_by)
+    mark_ready(spark, path)
+    return True
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
