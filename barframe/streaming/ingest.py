@@ -14,11 +14,11 @@ from barframe.operators import indicators as ind
 from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert_newer
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, QUOTE_FEED, STOCK_PRICES
+from barframe.sources.tables import spread
 from barframe.sources.store import MONTH_COL, exists, is_ready, mark_ready, remove_own, replace_table, stage
 
 LINEAGE = ["src_fetched_at", "src_batch_id"]
 EPOCH_COL = "epoch"
-FETCH_DATE_COL = "fetch_date"
 BUCKET_COL = "bucket"
 # Ticker buckets of the indicator table: a micro-batch rewrites only the buckets of its tickers.
 INDICATOR_BUCKETS = 64
@@ -31,8 +31,7 @@ STREAM_PRICES = StructType(
         StructField(MONTH_COL, DateType(), True),
     ]
 )
-BRONZE_EPOCH = StructType(list(QUOTE_FEED.fields) + [StructField(FETCH_DATE_COL, DateType(), True)])
-BRONZE = StructType(list(BRONZE_EPOCH.fields) + [StructField(EPOCH_COL, LongType(), True)])
+BATCH_INDEX = StructType([StructField("batch_id", LongType(), True), StructField(EPOCH_COL, LongType(), True)])
 
 
 @dataclass
@@ -57,6 +56,10 @@ class StreamPaths:
     def bronze(self) -> str:
         return f"{self.root}/landed_lines"
 
+    @property
+    def batch_index(self) -> str:
+        return f"{self.root}/batch_index"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -76,23 +79,27 @@ def landed_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet",
 def keep_lines(batch: DataFrame, epoch_id: int, paths: StreamPaths) -> DataFrame:
     """Keep a micro-batch's raw lines and return every kept line of the delivery batches it touches.
 
-    Lines are written to ``epoch=<id>/fetch_date=<day>`` (a replay rewrites the
-    same folder). A delivery batch has one fetch time, so all of its lines, in
-    whichever micro-batches they arrived, sit under one fetch date: reading them
-    back prunes the scan to the touched fetch dates instead of every line ever
-    kept.
+    Lines go to ``landed_lines/epoch=<id>`` and the batch ids they contain to a
+    small index, ``batch_index/epoch=<id>`` (a replay rewrites both folders with
+    the same content). Usually a delivery batch arrives within one file, so the
+    index shows no earlier epoch holding it and the micro-batch's own lines are
+    returned. When a batch was split across micro-batches, only the earlier
+    epochs that hold part of it are read back.
     """
     spark = batch.sparkSession
     folder = f"{paths.bronze}/{EPOCH_COL}={epoch_id}"
-    lines = batch.select(*QUOTE_FEED.fieldNames()).withColumn(FETCH_DATE_COL, F.to_date("fetched_at"))
-    lines.write.mode("overwrite").partitionBy(FETCH_DATE_COL).parquet(folder)
-    mine = spark.read.schema(BRONZE_EPOCH).parquet(folder)
-    # The few fetch dates of one micro-batch; they select the partitions to read.
-    days = [row[0] for row in mine.select(FETCH_DATE_COL).distinct().collect()]
-    touched = bounded_broadcast(mine.select("batch_id").distinct())
-    every = spark.read.schema(BRONZE).parquet(paths.bronze)
-    every = every.where(F.col(FETCH_DATE_COL).isin(days) & (F.col(EPOCH_COL) <= epoch_id))
-    return every.join(touched, "batch_id", "left_semi").select(*QUOTE_FEED.fieldNames())
+    spread(batch.select(*QUOTE_FEED.fieldNames())).write.mode("overwrite").parquet(folder)
+    mine = spark.read.schema(QUOTE_FEED).parquet(folder)
+    touched = mine.select("batch_id").distinct()
+    touched.write.mode("overwrite").parquet(f"{paths.batch_index}/{EPOCH_COL}={epoch_id}")
+    index = spark.read.schema(BATCH_INDEX).parquet(paths.batch_index).where(F.col(EPOCH_COL) < epoch_id)
+    mine_ids = bounded_broadcast(spark.read.schema(BATCH_INDEX).parquet(f"{paths.batch_index}/{EPOCH_COL}={epoch_id}").select("batch_id"))
+    earlier = sorted(row[0] for row in index.join(mine_ids, "batch_id", "left_semi").select(EPOCH_COL).distinct().collect())
+    if not earlier:
+        return mine
+    folders = [folder] + [f"{paths.bronze}/{EPOCH_COL}={e}" for e in earlier]
+    every = spark.read.schema(QUOTE_FEED).parquet(*folders)
+    return every.join(mine_ids, "batch_id", "left_semi").select(*QUOTE_FEED.fieldNames())
 
 
 def _read_prices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
