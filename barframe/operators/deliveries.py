@@ -113,7 +113,8 @@ def load_summary(feed: DataFrame, bars: DataFrame, stored: DataFrame) -> DataFra
     first delivers it (fetch order) unless the stored table already has it.
     The row count after each batch is the stored count plus a running total of
     new keys, computed per fetch date and offset by earlier dates, so no task
-    holds every batch.
+    holds every batch. The per-batch table is checkpointed to the session's
+    checkpoint folder.
     """
     batches = feed.groupBy("batch_id").agg(
         F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("lines_in")
@@ -123,28 +124,19 @@ def load_summary(feed: DataFrame, bars: DataFrame, stored: DataFrame) -> DataFra
     stored_keys = stored.select("symbol", "trade_date").distinct()
     fresh = first.join(stored_keys, ["symbol", "trade_date"], "left_anti")
     new_keys = fresh.groupBy(F.col("_first.batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("new_keys"))
-    per_batch = (
-        batches.join(loaded, "batch_id", "left")
-        .join(new_keys, "batch_id", "left")
-        .select(
-            "batch_id",
-            "fetched_at",
-            "lines_in",
-            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
-            F.lit(False).alias("_seed"),
-        )
+    per_batch = batches.join(loaded, "batch_id", "left").join(new_keys, "batch_id", "left").select(
+        "batch_id",
+        "fetched_at",
+        "lines_in",
+        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
+        F.to_date("fetched_at").alias("_bucket"),
     )
-    # The stored row count enters the running total as a row ahead of every batch.
-    seed = stored.agg(F.count(F.lit(1)).alias("new_keys")).select(
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(0).cast("bigint").alias("lines_in"),
-        F.lit(0).cast("bigint").alias("rows_loaded"),
-        F.col("new_keys").cast("bigint"),
-        F.lit(True).alias("_seed"),
+    # One row per batch: cut the lineage here, so the running total, which reads
+    # the table twice, does not clean the feed twice.
+    per_batch = per_batch.checkpoint()
+    stored_rows = stored.count()
+    totals = running_total(per_batch, BATCH_ORDER, "new_keys", "_bucket", "_cum")
+    return totals.select(
+        "batch_id", "lines_in", "rows_loaded", "new_keys", (F.lit(stored_rows) + F.col("_cum")).cast("bigint").alias("total_after")
     )
-    rows = per_batch.unionByName(seed).withColumn("_bucket", F.to_date("fetched_at"))
-    rows = rows.withColumn("_seed_rank", F.when(F.col("_seed"), 0).otherwise(1))
-    totals = running_total(rows, ["_seed_rank", *BATCH_ORDER], "new_keys", "_bucket", "total_after")
-    return totals.where(~F.col("_seed")).select("batch_id", "lines_in", "rows_loaded", "new_keys", "total_after")

@@ -35,17 +35,20 @@ def snapshot(history: DataFrame, source: DataFrame, run_ts: dt.datetime, check_c
     from the source stay open. Running again with the same ``run_ts`` adds
     nothing.
 
-    One full outer join on the key, then a window over the key (which reuses
-    the join's partitioning) decides each key's fate; each joined row emits its
-    updated history row and, once per key, the new version, through one
-    ``inline``, so the join is computed once.
+    Only open versions can change, so only they meet the source: one full
+    outer join on the key, then a window over the key (reusing the join's
+    partitioning) decides each key's fate, and each joined row emits its
+    updated version and, once per key, the new version through one ``inline``.
+    Closed versions, which grow with every correction, pass through without a
+    shuffle.
     """
     run = F.lit(run_ts).cast("timestamp_ntz")
+    closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+    opened = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS, F.lit(True).alias("_in_hist"))
     src = source.select(*KEY, *[F.col(c).alias(f"_s_{c}") for c in PRICE_COLUMNS if c not in KEY], F.lit(True).alias("_in_src"))
-    hist = history.select(*HISTORY_COLUMNS, F.lit(True).alias("_in_hist"))
-    joined = hist.join(src, KEY, "full_outer")
+    joined = opened.join(src, KEY, "full_outer")
 
-    is_open = F.col("_in_hist").isNotNull() & F.col("valid_to").isNull()
+    is_open = F.col("_in_hist").isNotNull()
     same = F.lit(True)
     for c in check_cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
@@ -64,7 +67,7 @@ def snapshot(history: DataFrame, source: DataFrame, run_ts: dt.datetime, check_c
         F.col("scd_id"),
         F.col("updated_at"),
         F.col("valid_from"),
-        F.when(is_open & F.col("_changed"), run).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(F.col("_changed"), run).otherwise(F.col("valid_to")).alias("valid_to"),
     )
     new_row = F.struct(
         *[F.col(c) if c in KEY else F.col(f"_s_{c}").alias(c) for c in PRICE_COLUMNS],
@@ -75,12 +78,12 @@ def snapshot(history: DataFrame, source: DataFrame, run_ts: dt.datetime, check_c
     )
     out_rows = F.filter(
         F.array(
-            F.when(F.col("_in_hist").isNotNull(), old_row),
+            F.when(is_open, old_row),
             F.when(needs_new & (F.col("_rn") == 1), new_row),
         ),
         lambda r: r.isNotNull(),
     )
-    return staged.select(F.inline(out_rows)).select(*HISTORY_COLUMNS)
+    return closed.unionByName(staged.select(F.inline(out_rows)).select(*HISTORY_COLUMNS))
 
 
 def as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
