@@ -14,16 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barframe.operators import forecast as fc
-from barframe.operators import history, quality
+from barframe.operators import quality
 from barframe.operators import indicators as ind
 from barframe.operators import watchlists as wl
 from barframe.operators.merge import dedupe_stored, upsert
 from barframe.plans.defaults import HORIZON_DAYS, LOAD_RUN_TS, LOOKBACK_DAYS, TREND_MODEL
+from barframe.plans.history import record_history
 from barframe.plans.loads import ingest_feed
-from barframe.schemas import FORECASTS, INDICATORS, PRICES_WITH_FORECAST, STOCK_SNAPSHOT
+from barframe.schemas import FORECASTS, INDICATORS, PRICES_WITH_FORECAST
 from barframe.session import run_folder
 from barframe.sources import read_table
-from barframe.sources.store import read_back, replace_table, stage
+from barframe.sources.store import create_if_absent, read_back, replace_table, stage
 
 
 def daily_chain(
@@ -41,11 +42,9 @@ def daily_chain(
     # 1. Load: clean all landed batches and merge them into the price table.
     prices = ingest_feed(spark, base, run_ts, f"{root}/stock_prices").table
 
-    # 2. History: record the loaded prices.
-    current = dedupe_stored(prices, cluster_by=None)
-    snap = history.snapshot(read_table(spark, base, "stock_snapshot"), current, run_ts)
-    replace_table(snap, f"{root}/stock_snapshot")
-    read_back(spark, f"{root}/stock_snapshot", STOCK_SNAPSHOT)
+    # 2. History: record the loaded prices; only months with new or closed versions are rewritten.
+    create_if_absent(spark, f"{root}/stock_snapshot", read_table(spark, base, "stock_snapshot"), "trade_date")
+    record_history(spark, f"{root}/stock_snapshot", dedupe_stored(prices, cluster_by=None), run_ts, f"{root}/staging")
 
     # 3. Indicators: rebuild in full, then test.
     replace_table(ind.indicators(prices, run_ts), f"{root}/stock_analytics")

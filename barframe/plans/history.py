@@ -5,25 +5,63 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barframe.operators import history
+from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import dedupe_stored
 from barframe.plans.defaults import HISTORY_INSTANT, LOAD_RUN_TS
 from barframe.schemas import STOCK_SNAPSHOT
 from barframe.session import run_folder
 from barframe.sources import read_table
-from barframe.sources.store import read_back, replace_table
+from barframe.sources.store import (
+    MONTH_COL,
+    create_if_absent,
+    overwrite_months,
+    read_partitioned,
+    remove_own,
+    stage,
+    with_month,
+    with_month_schema,
+)
+
+
+def record_history(spark: SparkSession, target: str, source: DataFrame, run_ts: dt.datetime, stage_root: str) -> None:
+    """Record ``source`` (one row per key) in the month-partitioned history at ``target``.
+
+    Only open versions can change, so only they are read against the source.
+    The months in which a version was closed or opened are rewritten (closed
+    versions of those months plus their updated open versions); every other
+    month is left as it is.
+    """
+    table = spark.read.schema(with_month_schema(STOCK_SNAPSHOT)).parquet(target)
+    opens = table.where(F.col("valid_to").isNull()).select(*STOCK_SNAPSHOT.fieldNames())
+    updated = stage(history.snapshot(opens, source, run_ts), f"{stage_root}/updated")
+    run = F.lit(run_ts).cast("timestamp_ntz")
+    touched = updated.where((F.col("valid_to") == run) | (F.col("valid_from") == run)).select(
+        F.trunc("trade_date", "month").alias(MONTH_COL)
+    )
+    touched = bounded_broadcast(touched.distinct())
+    kept = table.where(F.col("valid_to").isNotNull()).join(touched, MONTH_COL, "left_semi").select(*STOCK_SNAPSHOT.fieldNames())
+    fresh = with_month(updated, "trade_date").join(touched, MONTH_COL, "left_semi").select(*STOCK_SNAPSHOT.fieldNames())
+    overwrite_months(spark, target, kept.unionByName(fresh), "trade_date", stage_root)
+    remove_own(spark, f"{stage_root}/updated")
 
 
 def snapshot_price_history(
     spark: SparkSession, base: str, run_ts: dt.datetime = LOAD_RUN_TS, target: str | None = None
 ) -> DataFrame:
-    """Record the stored prices in the history at ``run_ts`` and write the whole history."""
+    """Record the stored prices in the history at ``run_ts``; return the whole history.
+
+    The history table is created from the stored history when absent, then
+    only the months with new or closed versions are rewritten.
+    """
+    work = run_folder(spark, "history")
+    target = target or f"{work}/stock_snapshot"
+    create_if_absent(spark, target, read_table(spark, base, "stock_snapshot"), "trade_date")
     prices = dedupe_stored(read_table(spark, base, "stock_prices"), cluster_by=None)
-    updated = history.snapshot(read_table(spark, base, "stock_snapshot"), prices, run_ts)
-    target = target or f"{run_folder(spark, 'history')}/stock_snapshot"
-    replace_table(updated, target)
-    return read_back(spark, target, STOCK_SNAPSHOT)
+    record_history(spark, target, prices, run_ts, f"{work}/staging")
+    return read_partitioned(spark, target, STOCK_SNAPSHOT)
 
 
 def history_as_of(spark: SparkSession, base: str, instant: dt.datetime = HISTORY_INSTANT) -> DataFrame:

@@ -29,6 +29,7 @@ from barframe.sources.store import (
     read_partitioned,
     remove_own,
     stage,
+    with_month_schema,
 )
 from barframe.sources.tables import read_wide, table_path
 
@@ -62,19 +63,13 @@ def merge_prices(spark: SparkSession, target: str, source: DataFrame, stage_root
     """
     source = stage(source, f"{stage_root}/incoming")
     months = bounded_broadcast(source.select(F.trunc("trade_date", "month").alias(MONTH_COL)).distinct())
-    stored = spark.read.schema(_with_month_schema()).parquet(target)
+    stored = spark.read.schema(with_month_schema(STOCK_PRICES)).parquet(target)
     affected = stored.join(months, MONTH_COL, "left_semi").select(*STOCK_PRICES.fieldNames())
     merged = upsert(affected, source, PRICE_KEY)
     overwrite_months(spark, target, merged, "trade_date", stage_root)
     remove_own(spark, f"{stage_root}/incoming")
 
 
-def _with_month_schema():
-    from pyspark.sql.types import DateType, StructField, StructType
-
-    return StructType(list(STOCK_PRICES.fields) + [StructField(MONTH_COL, DateType(), True)])
-
-
 def load_into_prices(
     spark: SparkSession,
     base: str,

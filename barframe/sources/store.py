@@ -116,10 +116,14 @@ def create_if_absent(spark: SparkSession, path: str, seed: DataFrame, date_col:
     return True
 
 
+def with_month_schema(schema: StructType) -> StructType:
+    """``schema`` plus the month partition column."""
+    return StructType(list(schema.fields) + [StructField(MONTH_COL, DateType(), True)])
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a month-partitioned table, returning its declared columns (month dropped)."""
-    full = StructType(list(schema.fields) + [StructField(MONTH_COL, DateType(), True)])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(with_month_schema(schema)).parquet(path).select(*schema.fieldNames())
 
 
 def overwrite_months(spark: SparkSession, path: str, rows: DataFrame, date_col: str, stage_root: str) -> None:

@@ -155,3 +155,31 @@ def test_change_log_and_as_of(spark):
     assert [(r.trade_date.day, r.close) for r in at] == [(2, 2.0), (3, 5.0)]
     assert "load_ts" not in history.as_of(hist, t[1]).columns
     assert history.as_of(hist, t[0]).where(F.col("close") == 2.0).count() == 0
+
+
+def test_record_history_rewrites_only_touched_months(spark, tmp_path):
+    import os
+
+    from barframe.plans.history import record_history
+    from barframe.sources.store import create_if_absent, read_partitioned
+
+    old = [
+        (D(2024, 11, 4), "AAA", None, None, None, 5.0, 5.0, 50, T1, "v1", T1, T1, None),
+        (D(2025, 1, 2), "AAA", None, None, None, 10.0, 10.0, 100, T1, "v2", T1, T1, None),
+    ]
+    target = str(tmp_path / "history")
+    create_if_absent(spark, target, spark.createDataFrame(old, STOCK_SNAPSHOT), "trade_date")
+    november = tmp_path / "history" / "month=2024-11-01"
+    before = sorted(os.listdir(november))
+
+    source = _batch(spark, [(2, 9.0, 10.5, 100)], T2).unionByName(
+        spark.createDataFrame([(D(2024, 11, 4), "AAA", None, None, None, 5.0, 5.0, 50, T1)], STOCK_PRICES)
+    )
+    record_history(spark, target, source, T2, str(tmp_path / "stage1"))
+    first = _rows(read_partitioned(spark, target, STOCK_SNAPSHOT).collect())
+    assert sorted(os.listdir(november)) == before
+    assert len(first) == 3
+    assert sum(1 for r in first if r.valid_to == T2) == 1
+
+    record_history(spark, target, source, T2, str(tmp_path / "stage2"))
+    assert _rows(read_partitioned(spark, target, STOCK_SNAPSHOT).collect()) == first
