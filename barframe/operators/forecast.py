@@ -112,31 +112,31 @@ _BETAS = np.array([0.01, 0.05, 0.1, 0.2, 0.3])
 _PHIS = np.array([0.8, 0.9, 0.95, 0.98])
 
 
-def _holt_sse(y: np.ndarray, alpha: float, beta: float, phi: float):
-    level, trend = y[0], (y[1] - y[0]) if len(y) > 1 else 0.0
-    sse = 0.0
+def _grid():
+    a, b, p = np.meshgrid(_ALPHAS, _BETAS, _PHIS, indexing="ij")
+    return a.ravel(), b.ravel(), p.ravel()
+
+
+def holt_damped(y: np.ndarray, horizon: int):
+    """Fit damped-trend smoothing (Gardner and McKenzie) by grid search; return ``horizon`` forecasts.
+
+    Every parameter set of the grid is run at once as a vector, so the loop is
+    over observations only. The set with the smallest one-step-ahead squared
+    error wins.
+    """
+    alpha, beta, phi = _grid()
+    level = np.full(alpha.shape, y[0], dtype=float)
+    trend = np.full(alpha.shape, (y[1] - y[0]) if len(y) > 1 else 0.0, dtype=float)
+    sse = np.zeros(alpha.shape)
     for value in y[1:]:
         pred = level + phi * trend
-        err = value - pred
-        sse += err * err
-        new_level = alpha * value + (1 - alpha) * (level + phi * trend)
+        sse += (value - pred) ** 2
+        new_level = alpha * value + (1 - alpha) * pred
         trend = beta * (new_level - level) + (1 - beta) * phi * trend
         level = new_level
-    return sse, level, trend
-
-
-def holt_damped(y: np.ndarray, horizon: int):
-    """Fit damped-trend smoothing (Gardner and McKenzie) by grid search; return ``horizon`` forecasts."""
-    best = None
-    for a in _ALPHAS:
-        for b in _BETAS:
-            for p in _PHIS:
-                sse, level, trend = _holt_sse(y, a, b, p)
-                if best is None or sse < best[0]:
-                    best = (sse, level, trend, p)
-    _, level, trend, phi = best
-    damp = np.cumsum(phi ** np.arange(1, horizon + 1))
-    return level + damp * trend
+    k = int(np.argmin(sse))
+    damp = np.cumsum(phi[k] ** np.arange(1, horizon + 1))
+    return level[k] + damp * trend[k]
 
 
 HOLT_OUTPUT = StructType(
@@ -217,10 +217,7 @@ def backtest_trend(actuals: DataFrame, cutoffs: list[dt.date], days: int = 365,
     days after the last training date is compared with the actual closes that
     exist on those dates. Output: symbol, cutoff, n_compared, mae.
     """
-    cut = F.array(*[F.lit(c) for c in cutoffs])
-    d = F.col("trade_date")
-    in_range = F.filter(cut, lambda c: (c >= d) & (c <= F.date_add(d, days)))
-    windows = actuals.select("symbol", "trade_date", "close", F.explode(in_range).alias("cutoff"))
+    windows = _cutoff_windows(actuals, cutoffs, days)
     fits = fit_trend(windows.withColumn("_series", F.struct("symbol", "cutoff")), key="_series")
     steps = fits.select(
         F.col("_series.symbol").alias("symbol"),
@@ -243,6 +240,55 @@ def backtest_trend(actuals: DataFrame, cutoffs: list[dt.date], days: int = 365,
     )
 
 
+def _cutoff_windows(actuals: DataFrame, cutoffs: list[dt.date], days: int) -> DataFrame:
+    """Each actual row once per cutoff whose training window ``[cutoff - days, cutoff]`` holds it."""
+    cut = F.array(*[F.lit(c) for c in cutoffs])
+    d = F.col("trade_date")
+    in_range = F.filter(cut, lambda c: (c >= d) & (c <= F.date_add(d, days)))
+    return actuals.select("symbol", "trade_date", "close", F.explode(in_range).alias("cutoff"))
+
+
+BACKTEST_STEPS = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("cutoff", DateType()),
+        StructField("trade_date", DateType()),
+        StructField("predicted", DoubleType()),
+    ]
+)
+
+
+def backtest_holt(actuals: DataFrame, cutoffs: list[dt.date], days: int = 365, horizon: int = 14) -> DataFrame:
+    """Rolling-origin backtest of the damped-trend model, shaped like :func:`backtest_trend`.
+
+    One ``applyInPandas`` group per (symbol, cutoff): a training window of at
+    most ``days`` calendar days, so groups stay small however many rows a
+    ticker has overall.
+    """
+    windows = _cutoff_windows(actuals, cutoffs, days)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        daily = pdf.groupby("trade_date", as_index=False)["close"].mean().sort_values("trade_date")
+        if len(daily) < 2:
+            return pd.DataFrame({"symbol": pd.Series([], dtype=object), "cutoff": pd.Series([], dtype=object),
+                                 "trade_date": pd.Series([], dtype=object), "predicted": pd.Series([], dtype=float)})
+        preds = holt_damped(daily["close"].to_numpy(dtype=float), horizon)
+        last = pd.Timestamp(daily["trade_date"].iloc[-1])
+        return pd.DataFrame(
+            {
+                "symbol": pdf["symbol"].iloc[0],
+                "cutoff": pdf["cutoff"].iloc[0],
+                "trade_date": [(last + pd.Timedelta(days=h)).date() for h in range(1, horizon + 1)],
+                "predicted": preds,
+            }
+        )
+
+    steps = windows.groupBy("symbol", "cutoff").applyInPandas(fit, BACKTEST_STEPS)
+    compared = steps.join(actuals.select("symbol", "trade_date", "close"), ["symbol", "trade_date"], "left")
+    err = F.abs(F.col("predicted") - F.col("close"))
+    return compared.groupBy("symbol", "cutoff").agg(F.count("close").alias("n_compared"), F.avg(err).alias("mae"))
+
+
 def score_forecasts(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     """Per (symbol, model_name): forecasts paired with the actual close of their day, MAE and MAPE."""
     a = actuals.select("symbol", F.col("trade_date").alias("ts"), "close")

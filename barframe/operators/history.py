@@ -86,11 +86,15 @@ def snapshot(history: DataFrame, source: DataFrame, run_ts: dt.datetime, check_c
     return closed.unionByName(staged.select(F.inline(out_rows)).select(*HISTORY_COLUMNS))
 
 
-def as_of(history: DataFrame, instant: dt.datetime) -> DataFrame:
-    """Price columns of the versions valid at ``instant`` (half-open intervals)."""
+def as_of(history: DataFrame, instant: dt.datetime, keep_load_ts: bool = False) -> DataFrame:
+    """Price columns of the versions valid at ``instant`` (half-open intervals).
+
+    ``load_ts`` is dropped unless ``keep_load_ts``; keeping it lets the rows
+    stand in for stored prices.
+    """
     t = F.lit(instant).cast("timestamp_ntz")
     valid = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
-    return history.where(valid).select(*[c for c in PRICE_COLUMNS if c != "load_ts"])
+    return history.where(valid).select(*[c for c in PRICE_COLUMNS if keep_load_ts or c != "load_ts"])
 
 
 def change_log(history: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.operators import indicators as ind
-from barframe.plans.defaults import LOAD_RUN_TS, SLICE_END, SLICE_START
+from barframe.operators import history as history_ops
+from barframe.plans.defaults import HISTORY_INSTANT, LOAD_RUN_TS, SLICE_END, SLICE_START
 from barframe.schemas import INDICATORS
 from barframe.session import run_folder
 from barframe.sources import read_table
@@ -130,3 +131,16 @@ def ma_crossovers(spark: SparkSession, base: str) -> DataFrame:
 def rsi_zone_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Runs of consecutive overbought or oversold rows per ticker."""
     return ind.rsi_zone_episodes(indicator_rows(spark, base))
+
+
+def indicators_as_of(
+    spark: SparkSession, base: str, instant: dt.datetime = HISTORY_INSTANT, run_ts: dt.datetime = LOAD_RUN_TS
+) -> DataFrame:
+    """The indicator table as it would have been computed from the prices the history
+    held at ``instant``: shows how later corrections moved averages and RSI.
+
+    Versions valid at ``instant`` stand in for stored prices (two open versions
+    of a key count once, as stored duplicates do).
+    """
+    prices = history_ops.as_of(read_table(spark, base, "stock_snapshot"), instant, keep_load_ts=True)
+    return ind.indicators(prices, run_ts)

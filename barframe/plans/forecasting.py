@@ -168,3 +168,24 @@ def forecast_backtest(
 def forecast_coverage(spark: SparkSession, base: str, as_of: dt.date = COVERAGE_AS_OF) -> DataFrame:
     """Watched tickers with no stored forecast from ``as_of`` onward."""
     return fc.coverage_gaps(read_table(spark, base, "forecasts"), _watch(spark, base), as_of)
+
+
+def forecast_model_backtest(
+    spark: SparkSession,
+    base: str,
+    first_cutoff: dt.date = BACKTEST_FIRST_CUTOFF,
+    last_cutoff: dt.date = BACKTEST_LAST_CUTOFF,
+    days: int = LOOKBACK_DAYS,
+    horizon: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Both forecast methods backtested on the same month-end cutoffs, per watched ticker.
+
+    One row per (symbol, cutoff, model_name) with a fit: n_compared and mae, so
+    the straight-line trend and the damped-trend model can be compared on equal
+    terms before choosing the production model.
+    """
+    actuals = restrict(_actual_closes(spark, base), _watch(spark, base))
+    cutoffs = fc.month_ends(first_cutoff, last_cutoff)
+    trend = fc.backtest_trend(actuals, cutoffs, days, horizon).withColumn("model_name", F.lit(TREND_MODEL))
+    holt = fc.backtest_holt(actuals, cutoffs, days, horizon).withColumn("model_name", F.lit(HOLT_MODEL))
+    return trend.unionByName(holt).select("symbol", "cutoff", "model_name", "n_compared", "mae")

@@ -110,3 +110,44 @@ def test_horizon_must_be_positive(spark):
     model = spark.createDataFrame([("A", 1.0, 1.0, D(2025, 1, 1))], "symbol string, slope double, intercept double, last_date date")
     with pytest.raises(ValueError):
         fc.forecast_trend(model, 0, "trend_v1", RUN)
+
+
+def _holt_scalar(y, horizon, alphas, betas, phis):
+    """Reference: the same grid search, one parameter set at a time."""
+    best = None
+    for a in alphas:
+        for b in betas:
+            for p in phis:
+                level, trend, sse = y[0], y[1] - y[0], 0.0
+                for value in y[1:]:
+                    pred = level + p * trend
+                    sse += (value - pred) ** 2
+                    new_level = a * value + (1 - a) * pred
+                    trend = b * (new_level - level) + (1 - b) * p * trend
+                    level = new_level
+                if best is None or sse < best[0]:
+                    best = (sse, level, trend, p)
+    _, level, trend, p = best
+    return [level + sum(p**k for k in range(1, h + 1)) * trend for h in range(1, horizon + 1)]
+
+
+def test_vectorised_holt_matches_scalar_search():
+    rng = np.random.default_rng(2)
+    y = 50 + np.cumsum(rng.normal(size=60))
+    got = fc.holt_damped(y, 7)
+    want = _holt_scalar(list(y), 7, fc._ALPHAS, fc._BETAS, fc._PHIS)
+    assert list(got) == pytest.approx(want, rel=1e-12)
+
+
+def test_holt_backtest_matches_python(spark):
+    closes = {D(2024, 1, 1) + dt.timedelta(days=i): 100.0 + (i % 9) + 0.1 * i for i in range(0, 90)}
+    actuals = spark.createDataFrame([("AAA", d, c) for d, c in closes.items()], "symbol string, trade_date date, close double")
+    cutoffs = fc.month_ends(D(2024, 2, 1), D(2024, 3, 31))
+    out = {r.cutoff: r for r in fc.backtest_holt(actuals, cutoffs, days=30, horizon=5).collect()}
+    for cut in cutoffs:
+        train = sorted((d, c) for d, c in closes.items() if cut - dt.timedelta(days=30) <= d <= cut)
+        preds = fc.holt_damped(np.array([c for _, c in train]), 5)
+        last = train[-1][0]
+        errs = [abs(p - closes[last + dt.timedelta(days=h)]) for h, p in enumerate(preds, start=1) if last + dt.timedelta(days=h) in closes]
+        assert out[cut].n_compared == len(errs)
+        assert out[cut].mae == (pytest.approx(np.mean(errs)) if errs else None)
