@@ -68,12 +68,23 @@ class StreamPaths:
         return f"{self.root}/checkpoints/{name}"
 
 
-def landed_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
-    """Landed long quote files in ``landing`` matching ``pattern``, as a stream with the feed schema."""
-    reader = spark.readStream.schema(QUOTE_FEED).option("pathGlobFilter", pattern)
+def landed_stream(
+    spark: SparkSession,
+    landing: str,
+    pattern: str = "*.parquet",
+    files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Landed long quote files in ``landing`` matching ``pattern``, as a stream with the feed schema.
+
+    ``fmt`` is ``parquet``, ``csv`` (with a header) or ``json`` (one object per line).
+    """
+    reader = spark.readStream.schema(QUOTE_FEED).format(fmt).option("pathGlobFilter", pattern)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    return reader.load(landing)
 
 
 def keep_lines(batch: DataFrame, epoch_id: int, paths: StreamPaths) -> DataFrame:
@@ -225,6 +236,7 @@ def ingest_stream(
     pattern: str = "*.parquet",
     with_indicators: bool = False,
     files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ):
     """Keep the price table (and optionally the indicators) merged with landed files."""
     init_prices(spark, paths, stored)
@@ -238,7 +250,7 @@ def ingest_stream(
             refresh_indicators(spark, paths, tickers, epoch_id, run_ts)
         remove_own(spark, f"{paths.staging}/epoch-{epoch_id}")
 
-    return run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger), paths, "prices", handle)
+    return run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger, fmt), paths, "prices", handle)
 
 
 def quality_stream(spark: SparkSession, landing: str, paths: StreamPaths, pattern: str = "*.parquet", files_per_trigger: int | None = None):

@@ -102,3 +102,18 @@ def test_fill_adj_close_is_all_or_nothing(spark):
     out = {(r.symbol, r.seq): r for r in clean.fill_adj_close(lines).collect()}
     assert out[("AAA", 2)].adj_close is None and not out[("AAA", 2)].filled
     assert out[("BBB", 1)].adj_close == 20.0 and out[("BBB", 1)].filled
+
+
+def test_landed_csv_and_json_clean_like_parquet(spark, tmp_path):
+    from barframe.sources.landed import read_landed
+
+    feed = _feed_rows(spark, [r for r in _long_rows() if r[1] != 8])
+    expected = sorted(clean.clean_feed(feed).collect(), key=lambda r: tuple(str(x) for x in r))
+    for fmt in ["parquet", "csv", "json"]:
+        path = str(tmp_path / fmt)
+        writer = feed.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(path)
+        got = clean.clean_feed(read_landed(spark, path, fmt)).collect()
+        assert sorted(got, key=lambda r: tuple(str(x) for x in r)) == expected, fmt
