@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.operators import history
-from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import dedupe_stored
 from barframe.plans.defaults import HISTORY_INSTANT, LOAD_RUN_TS
 from barframe.schemas import STOCK_SNAPSHOT
 from barframe.session import run_folder
 from barframe.sources import read_table
 from barframe.sources.store import (
-    MONTH_COL,
     create_if_absent,
+    in_months,
+    month_list,
     overwrite_months,
     read_partitioned,
     remove_own,
@@ -38,12 +38,9 @@ def record_history(spark: SparkSession, target: str, source: DataFrame, run_ts:
     opens = table.where(F.col("valid_to").isNull()).select(*STOCK_SNAPSHOT.fieldNames())
     updated = stage(history.snapshot(opens, source, run_ts), f"{stage_root}/updated")
     run = F.lit(run_ts).cast("timestamp_ntz")
-    touched = updated.where((F.col("valid_to") == run) | (F.col("valid_from") == run)).select(
-        F.trunc("trade_date", "month").alias(MONTH_COL)
-    )
-    touched = bounded_broadcast(touched.distinct())
-    kept = table.where(F.col("valid_to").isNotNull()).join(touched, MONTH_COL, "left_semi").select(*STOCK_SNAPSHOT.fieldNames())
-    fresh = with_month(updated, "trade_date").join(touched, MONTH_COL, "left_semi").select(*STOCK_SNAPSHOT.fieldNames())
+    months = month_list(updated.where((F.col("valid_to") == run) | (F.col("valid_from") == run)))
+    kept = in_months(table.where(F.col("valid_to").isNotNull()), months).select(*STOCK_SNAPSHOT.fieldNames())
+    fresh = in_months(with_month(updated, "trade_date"), months).select(*STOCK_SNAPSHOT.fieldNames())
     overwrite_months(spark, target, kept.unionByName(fresh), "trade_date", stage_root)
     remove_own(spark, f"{stage_root}/updated")
 

@@ -23,8 +23,9 @@ from barframe.session import run_folder
 from barframe.sources import read_table
 from barframe.sources.landed import read_landed
 from barframe.sources.store import (
-    MONTH_COL,
     create_if_absent,
+    in_months,
+    month_list,
     overwrite_months,
     read_partitioned,
     remove_own,
@@ -57,14 +58,13 @@ def latest_deliveries(bars: DataFrame, run_ts: dt.datetime) -> DataFrame:
 def merge_prices(spark: SparkSession, target: str, source: DataFrame, stage_root: str) -> None:
     """Upsert ``source`` (stored-price rows, one per key) into the table at ``target``.
 
-    Only months named by ``source`` are read and rewritten; the month filter is
-    a join on the partition column, so untouched months are pruned at the
-    scan.
+    Only months named by ``source`` are read and rewritten; the month list is
+    a literal partition filter, so untouched months are never scanned.
     """
     source = stage(source, f"{stage_root}/incoming")
-    months = bounded_broadcast(source.select(F.trunc("trade_date", "month").alias(MONTH_COL)).distinct())
+    months = month_list(source)
     stored = spark.read.schema(with_month_schema(STOCK_PRICES)).parquet(target)
-    affected = stored.join(months, MONTH_COL, "left_semi").select(*STOCK_PRICES.fieldNames())
+    affected = in_months(stored, months).select(*STOCK_PRICES.fieldNames())
     merged = upsert(affected, source, PRICE_KEY)
     overwrite_months(spark, target, merged, "trade_date", stage_root)
     remove_own(spark, f"{stage_root}/incoming")

@@ -50,8 +50,6 @@ STOCK_PRICES = _schema(
     ("load_ts", TimestampNTZType()),
 )
 
-HISTORY_EXTRA = ["scd_id", "updated_at", "valid_from", "valid_to"]
-
 STOCK_SNAPSHOT = StructType(
     STOCK_PRICES.fields
     + [
@@ -80,19 +78,6 @@ SYMBOL_LISTS = _schema(
     ("set_at", TimestampNTZType()),
 )
 
-# Clean long bars: one row per delivery batch, ticker and trading day.
-CLEAN_BARS = _schema(
-    ("batch_id", LongType()),
-    ("symbol", StringType()),
-    ("trade_date", DateType()),
-    ("open", DoubleType()),
-    ("high", DoubleType()),
-    ("low", DoubleType()),
-    ("close", DoubleType()),
-    ("adj_close", DoubleType()),
-    ("volume", LongType()),
-)
-
 INDICATORS = _schema(
     ("trade_date", DateType()),
     ("symbol", StringType()),
@@ -112,15 +97,6 @@ PRICES_WITH_FORECAST = _schema(
     ("load_ts", TimestampNTZType()),
 )
 
-WIDE_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
-WIDE_META = _schema(
-    ("batch_id", LongType()),
-    ("seq", LongType()),
-    ("fetched_at", TimestampNTZType()),
-    ("quote_ts", StringType()),
-)
-
-
 TABLES = {
     "quote_feed": QUOTE_FEED,
     "stock_prices": STOCK_PRICES,

@@ -8,7 +8,6 @@ checkpoint folder, so tests and single-machine runs work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,11 +66,3 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job, under the shared work folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a plain local path (no-op for URIs)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    local = path[5:] if path.startswith("file:") else path
-    os.makedirs(local, exist_ok=True)

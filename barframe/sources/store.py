@@ -126,6 +126,22 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(with_month_schema(schema)).parquet(path).select(*schema.fieldNames())
 
 
+def month_list(df: DataFrame, date_col: str = "trade_date") -> list:
+    """The distinct months of ``date_col`` in ``df``, brought to the driver.
+
+    The list is bounded by the calendar (twelve per year of data), so it is
+    safe to collect; used as a literal ``IN`` filter it prunes partitions at
+    planning time.
+    """
+    rows = df.select(F.trunc(F.col(date_col), "month").alias(MONTH_COL)).distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def in_months(df: DataFrame, months: list) -> DataFrame:
+    """Rows of a month-partitioned scan in ``months`` (a partition filter)."""
+    return df.where(F.col(MONTH_COL).isin(months)) if months else df.limit(0)
+
+
 def overwrite_months(spark: SparkSession, path: str, rows: DataFrame, date_col: str, stage_root: str) -> None:
     """Replace the months present in ``rows`` with ``rows``; other months are untouched.
 

@@ -15,7 +15,17 @@ from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert_newer
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, QUOTE_FEED, STOCK_PRICES
 from barframe.sources.tables import spread
-from barframe.sources.store import MONTH_COL, exists, is_ready, mark_ready, remove_own, replace_table, stage
+from barframe.sources.store import (
+    MONTH_COL,
+    exists,
+    in_months,
+    is_ready,
+    mark_ready,
+    month_list,
+    remove_own,
+    replace_table,
+    stage,
+)
 
 LINEAGE = ["src_fetched_at", "src_batch_id"]
 EPOCH_COL = "epoch"
@@ -147,8 +157,7 @@ def merge_lines(lines: DataFrame, paths: StreamPaths, epoch_id: int, run_ts: dt.
     )
     work = f"{paths.staging}/epoch-{epoch_id}"
     source = stage(source, f"{work}/incoming")
-    months = bounded_broadcast(source.select(F.trunc("trade_date", "month").alias(MONTH_COL)).distinct())
-    stored = _read_prices(spark, paths).join(months, MONTH_COL, "left_semi").drop(MONTH_COL)
+    stored = in_months(_read_prices(spark, paths), month_list(source)).drop(MONTH_COL)
     merged = upsert_newer(stored, source, PRICE_KEY, LINEAGE).withColumn(MONTH_COL, F.trunc("trade_date", "month"))
     staged = stage(merged, f"{work}/merged")
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COL).parquet(paths.prices)
