@@ -11,11 +11,12 @@ result):
 5. volume to BIGINT when whole;
 6. per batch, ticker and day keep the line with the lowest ``seq``.
 
-Steps 3 and 6 need the lines of one ``(batch_id, symbol)`` group together.
-Both are expressed so that a single hash exchange on ``(batch_id, symbol)``
-serves them: the day-level dedupe is clustered on a superset of that key. A
-group is one fetch of one ticker, so its size is bounded by the fetch window
-even when one ticker carries a large share of all lines.
+Steps 3 and 6 are computed from one aggregate per ``(batch_id, symbol,
+trade_date)``: whether any line has an adjusted close, and the first complete
+line as ``min(struct(seq, ...))``. Spark combines it map-side, so exact copies
+of a line (rows equal in ``batch_id`` and ``seq``), however many, shrink to one
+row per task before the shuffle. The all-or-nothing fallback is then a window
+over ``(batch_id, symbol)`` on those reduced rows, one per trading day.
 """
 
 from __future__ import annotations
@@ -58,23 +59,23 @@ def usable_lines(feed: DataFrame) -> DataFrame:
 
 
 def fill_adj_close(lines: DataFrame, group=("batch_id", "symbol")) -> DataFrame:
-    """All-or-nothing adjusted-close fallback per ``group``.
+    """All-or-nothing adjusted-close fallback per ``group``, one output row per line.
 
     When no line of the group has an adjusted close, every line takes its close
     and ``filled`` is true; otherwise every line keeps its own value, NULL
     included. Expects NaN already turned into NULL.
 
-    The window is ordered by trading day and ``seq`` over the whole group, so
-    the same sort also serves the keep-first step that follows in cleaning.
+    The group flag is an aggregate (combined map-side) joined back to the
+    lines, so a group with very many lines is split across tasks by adaptive
+    skew-join handling rather than sorted in one window partition.
     """
-    w = (
-        Window.partitionBy(*group)
-        .orderBy("trade_date", "seq")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    has_adj = F.max(F.col("adj_close").isNotNull()).over(w)
-    return lines.withColumn("filled", ~has_adj).withColumn(
-        "adj_close", F.when(F.col("filled"), F.col("close")).otherwise(F.col("adj_close"))
+    group = list(group)
+    flags = lines.groupBy(*group).agg(F.max(F.col("adj_close").isNotNull()).alias("_has_adj"))
+    out = lines.join(flags, group)
+    return (
+        out.withColumn("filled", ~F.col("_has_adj"))
+        .withColumn("adj_close", F.when(F.col("filled"), F.col("close")).otherwise(F.col("adj_close")))
+        .drop("_has_adj")
     )
 
 
@@ -98,21 +99,39 @@ def first_per_key(lines: DataFrame, keys, order: str = "seq", values=()) -> Data
     return out.select(*keys, F.col(f"_first.{order}").alias(order), *[F.col(f"_first.{v}").alias(v) for v in values], "dropped")
 
 
+KEPT_VALUES = ["open", "high", "low", "close", "adj_close", "volume", "fetched_at"]
+
+
+def day_firsts(lines: DataFrame, has_adj, values=KEPT_VALUES) -> DataFrame:
+    """Per ``(batch_id, symbol, trade_date)``: the first line with a close and the adjusted-close flag.
+
+    ``has_adj`` is a boolean column telling whether a line carries an adjusted
+    close. The fallback is applied per ``(batch_id, symbol)`` over these rows;
+    keys whose lines all lack a close are dropped after it.
+    """
+    first = F.min(F.when(F.col("close").isNotNull(), F.struct("seq", *values))).alias("_first")
+    per_day = lines.groupBy("batch_id", "symbol", "trade_date").agg(F.max(has_adj).alias("_has_adj"), first)
+    fallback = ~F.max("_has_adj").over(Window.partitionBy("batch_id", "symbol"))
+    kept = per_day.withColumn("_fallback", fallback).where(F.col("_first").isNotNull())
+    adj = F.when(F.col("_fallback"), F.col("_first.close")).otherwise(F.col("_first.adj_close"))
+    return kept.select(
+        "batch_id",
+        "symbol",
+        "trade_date",
+        *[(adj if v == "adj_close" else F.col(f"_first.{v}")).alias(v) for v in values],
+        F.col("_first.seq").alias("seq"),
+    )
+
+
 def clean_lines(feed: DataFrame) -> DataFrame:
     """Clean landed long lines into bars: one row per ``(batch_id, symbol, trade_date)``.
 
     ``feed`` has the landed feed columns. The result has the columns of
     ``BAR_COLUMNS`` plus ``seq`` (the kept line) and ``fetched_at`` (one value
     per batch), which orders deliveries in merges.
-
-    One exchange on ``(batch_id, symbol)`` and one sort on
-    ``(batch_id, symbol, trade_date, seq)`` serve both the fallback and the
-    keep-first ranking.
     """
-    lines = fill_adj_close(usable_lines(feed)).where(F.col("close").isNotNull())
-    first = Window.partitionBy("batch_id", "symbol", "trade_date").orderBy("seq")
-    kept = lines.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
-    return kept.select(
+    bars = day_firsts(usable_lines(feed), F.col("adj_close").isNotNull())
+    return bars.select(
         "batch_id", "symbol", "trade_date", "open", "high", "low", "close", "adj_close",
         whole_long("volume").alias("volume"), "seq", "fetched_at",
     )
@@ -135,22 +154,43 @@ def with_batch_order(bars: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def classify_lines(feed: DataFrame) -> DataFrame:
-    """Every landed line with the first reason cleaning rejects it, NULL when kept.
+    """Landed lines with the first reason cleaning rejects them, as counted pieces.
 
     Reasons, in order: no ticker, unparseable bar time, no close, and a
     duplicate of a kept line (a lower ``seq`` of the same batch, ticker and day,
-    or an exact repeat of the kept line). Kept plus rejected lines equal all
-    lines.
+    or an exact repeat of the kept line).
+
+    Exact copies (rows equal in ``batch_id`` and ``seq``) are first combined
+    per input task into one piece with a ``copies`` count, so a line repeated
+    very many times never fills one task. Each piece carries ``kept`` (0 or 1)
+    and ``rejected`` (copies not kept) under ``reason``; kept plus rejected
+    over all pieces equals all lines.
     """
-    lines = prepare_lines(feed)
+    lines = prepare_lines(feed).withColumn("_task", F.spark_partition_id())
+    pieces = lines.groupBy("batch_id", "seq", "_task").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c, ignorenulls=False).alias(c) for c in ["raw_symbol", "quote_ts", "symbol", "trade_date", "close"]],
+    )
     complete = F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("close").isNotNull()
-    # Incomplete lines sort after complete ones, so they never push a complete line's rank up.
-    w = Window.partitionBy("batch_id", "symbol", "trade_date").orderBy((~complete).alias("incomplete"), "seq")
-    rank = F.when(complete, F.row_number().over(w))
+    # Incomplete pieces sort after complete ones, so they never push a complete line's rank up.
+    w = Window.partitionBy("batch_id", "symbol", "trade_date").orderBy((~complete).alias("incomplete"), "seq", "_task")
+    first = complete & (F.row_number().over(w) == 1)
     reason = (
         F.when(F.col("symbol").isNull(), F.lit(REASON_NO_SYMBOL))
         .when(F.col("trade_date").isNull(), F.lit(REASON_BAD_DATE))
         .when(F.col("close").isNull(), F.lit(REASON_NO_CLOSE))
-        .when(rank > 1, F.lit(REASON_DUPLICATE))
+        .otherwise(F.lit(REASON_DUPLICATE))
+    )
+    kept = F.when(first, F.lit(1)).otherwise(F.lit(0))
+    return pieces.select(
+        "batch_id", "seq", "raw_symbol", "quote_ts", "copies", reason.alias("reason"),
+        kept.cast("bigint").alias("kept"), (F.col("copies") - kept).cast("bigint").alias("rejected"),
     )
-    return lines.withColumn("reason", reason)
+
+
+def rejected_lines(feed: DataFrame) -> DataFrame:
+    """One row per rejected landed line (repeats included): batch_id, seq, raw_symbol, quote_ts, reason."""
+    pieces = classify_lines(feed).where(F.col("rejected") > 0)
+    return pieces.select(
+        "batch_id", "seq", "raw_symbol", "quote_ts", "reason", F.explode(F.sequence(F.lit(1), F.col("rejected").cast("int"))).alias("_n")
+    ).drop("_n")

@@ -83,16 +83,19 @@ def distinct_keys_per_fetch_date(lines: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def batch_quality(feed: DataFrame) -> DataFrame:
-    """Per batch: lines, kept rows and rejected lines by reason."""
-    classified = classify_lines(feed)
-    reason = F.col("reason")
-    return classified.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(reason.isNull(), True)).alias("kept"),
-        F.count(F.when(reason == REASON_NO_SYMBOL, True)).alias("no_symbol"),
-        F.count(F.when(reason == REASON_BAD_DATE, True)).alias("bad_date"),
-        F.count(F.when(reason == REASON_NO_CLOSE, True)).alias("no_close"),
-        F.count(F.when(reason == REASON_DUPLICATE, True)).alias("duplicate"),
+    """Per batch: lines, kept rows and rejected lines by reason (repeats counted)."""
+    pieces = classify_lines(feed)
+
+    def rejected(reason):
+        return F.coalesce(F.sum(F.when(F.col("reason") == reason, F.col("rejected"))), F.lit(0)).cast("bigint")
+
+    return pieces.groupBy("batch_id").agg(
+        F.sum("copies").cast("bigint").alias("lines"),
+        F.sum("kept").cast("bigint").alias("kept"),
+        rejected(REASON_NO_SYMBOL).alias("no_symbol"),
+        rejected(REASON_BAD_DATE).alias("bad_date"),
+        rejected(REASON_NO_CLOSE).alias("no_close"),
+        rejected(REASON_DUPLICATE).alias("duplicate"),
     )
 
 

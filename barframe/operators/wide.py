@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions import parse_number, parse_trade_date, whole_long
-from barframe.operators.clean import BAR_COLUMNS, first_per_key
+from barframe.operators.clean import BAR_COLUMNS, day_firsts
 
 FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 # Spellings tried for each field, in order of preference.
@@ -118,14 +118,6 @@ def clean_wide(df: DataFrame, tickers=None) -> DataFrame:
     """
     long_text = unpivot_quotes(df, tickers)
     dated = long_text.withColumn("trade_date", parse_trade_date("date_text")).where(F.col("trade_date").isNotNull())
-    group = Window.partitionBy("batch_id", "symbol")
-    has_adj = F.max(_has_value(F.col("adj_close"))).over(group)
-    dated = dated.withColumn("_fallback", ~has_adj)
-    numbers = coerce_numbers(dated.drop("date_text"))
-    numbers = numbers.withColumn(
-        "adj_close", F.when(F.col("_fallback"), F.col("close")).otherwise(F.col("adj_close"))
-    ).where(F.col("close").isNotNull())
-    kept = first_per_key(
-        numbers, ["batch_id", "symbol", "trade_date"], "seq", ["open", "high", "low", "close", "adj_close", "volume"]
-    )
+    numbers = coerce_numbers(dated.withColumn("_has_adj", _has_value(F.col("adj_close"))).drop("date_text"))
+    kept = day_firsts(numbers, F.col("_has_adj"), ["open", "high", "low", "close", "adj_close", "volume"])
     return kept.select(*BAR_COLUMNS)

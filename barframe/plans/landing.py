@@ -108,8 +108,7 @@ def batch_row_status(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_bad_quotes(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Rejected landed lines with the first reason, written to a quarantine table."""
-    rejected = clean.classify_lines(_feed(spark, base)).where(F.col("reason").isNotNull())
-    rejected = rejected.select("batch_id", "seq", "raw_symbol", "quote_ts", "reason")
+    rejected = clean.rejected_lines(_feed(spark, base))
     target = target or f"{run_folder(spark, 'quarantine')}/quote_quarantine"
     replace_table(rejected, target)
     return read_back(spark, target, rejected.schema)

@@ -86,15 +86,21 @@ def test_clean_feed_hand_worked(spark):
 
 def test_classification_covers_every_line(spark):
     feed = _feed_rows(spark, _long_rows())
-    classified = clean.classify_lines(feed)
-    kept = classified.where(F.col("reason").isNull()).count()
-    assert kept == clean.clean_feed(feed).count()
-    reasons = dict(classified.groupBy("reason").count().collect())
-    assert reasons["NO_SYMBOL"] == 2
-    assert reasons["BAD_DATE"] == 2
-    assert reasons["NO_CLOSE"] == 3
-    assert reasons["DUPLICATE"] == 2
-    assert sum(reasons.values()) == feed.count()
+    pieces = clean.classify_lines(feed)
+    totals = pieces.agg(F.sum("kept"), F.sum("rejected"), F.sum("copies")).first()
+    assert totals[0] == clean.clean_feed(feed).count()
+    assert totals[0] + totals[1] == totals[2] == feed.count()
+    reasons = {r.reason: r.n for r in clean.rejected_lines(feed).groupBy("reason").agg(F.count("*").alias("n")).collect()}
+    assert reasons == {"NO_SYMBOL": 2, "BAD_DATE": 2, "NO_CLOSE": 3, "DUPLICATE": 2}
+
+
+def test_many_copies_of_one_line(spark):
+    # Made-up feed where one line is repeated far more often than any other.
+    rows = _long_rows() + [_long_rows()[0]] * 500
+    feed = _feed_rows(spark, rows).repartition(4)
+    assert clean.clean_feed(feed).where("batch_id = 1").count() == 5
+    dup = clean.rejected_lines(feed).where("reason = 'DUPLICATE'").count()
+    assert dup == 2 + 500
 
 
 def test_fill_adj_close_is_all_or_nothing(spark):
