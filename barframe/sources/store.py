@@ -87,20 +87,23 @@ def with_month(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def ready_marker(path: str) -> str:
-    """Folder whose committed write records that the table at ``path`` was created.
+    """Empty file recording that the table at ``path`` was created.
 
     A table's own ``_SUCCESS`` file cannot serve: partition overwrites replace
-    the table's folders and do not keep it.
+    the table's folders and do not keep it. The marker sits beside the table,
+    not inside it, so table scans never see it.
     """
-    return f"{path.rstrip('/')}_ready"
+    return f"{path.rstrip('/')}.ready"
 
 
 def is_ready(spark: SparkSession, path: str) -> bool:
-    return is_complete(spark, ready_marker(path))
+    return exists(spark, ready_marker(path))
 
 
 def mark_ready(spark: SparkSession, path: str) -> None:
-    spark.range(1).write.mode("overwrite").parquet(ready_marker(path))
+    """Create the marker (written only after the table write has committed)."""
+    fs, hpath = _fs(spark, ready_marker(path))
+    fs.create(hpath, True).close()
 
 
 def create_if_absent(spark: SparkSession, path: str, seed: DataFrame, date_col: str) -> bool:
