@@ -249,17 +249,22 @@ def ingest_stream(
 ):
     """Keep the price table (and optionally the indicators) merged with landed files."""
     init_prices(spark, paths, stored)
-    if with_indicators and not is_ready(spark, paths.indicators):
-        init_indicators(spark, paths, run_ts)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         lines = keep_lines(batch, epoch_id, paths)
         tickers = merge_lines(lines, paths, epoch_id, run_ts)
         if with_indicators:
-            refresh_indicators(spark, paths, tickers, epoch_id, run_ts)
+            # The first micro-batch builds the whole table; later ones refresh their tickers.
+            if is_ready(spark, paths.indicators):
+                refresh_indicators(spark, paths, tickers, epoch_id, run_ts)
+            else:
+                init_indicators(spark, paths, run_ts)
         remove_own(spark, f"{paths.staging}/epoch-{epoch_id}")
 
-    return run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger, fmt), paths, "prices", handle)
+    query = run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger, fmt), paths, "prices", handle)
+    if with_indicators and not is_ready(spark, paths.indicators):
+        init_indicators(spark, paths, run_ts)
+    return query
 
 
 def quality_stream(spark: SparkSession, landing: str, paths: StreamPaths, pattern: str = "*.parquet", files_per_trigger: int | None = None):
