@@ -24,12 +24,23 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "barframe") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "barframe",
+    driver_memory: str | None = None,
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``driver_memory`` takes effect only when this call starts the JVM (in local
+    mode the driver runs every task, so it is the memory that matters).
+    """
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     work_dir(spark)

@@ -46,13 +46,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
 def replace_table(df: DataFrame, path: str, partition_by=None) -> None:
     """Replace a table in full (truncate-and-reload in one write).
 
-    A partitioned write is first clustered by its partition columns, so each
-    partition folder receives one file per task that holds it rather than one
-    from every task.
+    A partitioned write is first rebalanced on its partition columns: adaptive
+    execution clusters rows by partition folder (few files per folder) but
+    splits a folder too large for one task and merges small ones.
     """
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+        df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
@@ -152,7 +152,7 @@ def overwrite_months(spark: SparkSession, path: str, rows: DataFrame, date_col:
     the table it replaces.
     """
     staged_path = f"{stage_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
-    staged = stage(with_month(rows, date_col).repartition(MONTH_COL), staged_path)
+    staged = stage(with_month(rows, date_col).hint("rebalance", MONTH_COL), staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
