@@ -7,7 +7,7 @@ from barframe.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    return build_session("local[*]", shuffle_partitions=8, app="barframe-tests")
+    return build_session("local[*]", shuffle_partitions=8, app="barframe-tests", driver_memory="4g")
 
 
 @pytest.fixture(scope="session")
