@@ -23,7 +23,9 @@ from barframe.session import run_folder
 from barframe.sources import read_table
 from barframe.sources.landed import read_landed
 from barframe.sources.store import (
+    MONTH_COL,
     create_if_absent,
+    ensure_table,
     in_months,
     month_list,
     overwrite_months,
@@ -76,11 +78,20 @@ def load_into_prices(
     bars: DataFrame,
     run_ts: dt.datetime,
     target: str | None = None,
+    replace: bool = False,
 ) -> LoadResult:
-    """Create the price table if absent, merge clean ``bars`` (with fetch order) into it, report counts."""
+    """Create the price table if absent, merge clean ``bars`` (with fetch order) into it, report counts.
+
+    With ``replace`` the table is recreated empty first, so only this load's
+    rows remain (a run that refetches its whole lookback every day); by default
+    earlier loads are kept, which is what the merge is for.
+    """
     work = run_folder(spark, "load")
     target = target or f"{work}/stock_prices"
-    create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
+    if replace:
+        ensure_table(spark, target, with_month_schema(STOCK_PRICES), MONTH_COL, replace=True)
+    else:
+        create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
     # Clean rows are counted while the merge runs, not by a second pass.
     loaded = Observation("rows_loaded")
     source = latest_deliveries(bars.observe(loaded, F.count(F.lit(1)).alias("rows")), run_ts)

@@ -94,3 +94,13 @@ def test_daily_chain_skips_forecasting_when_gate_stops(spark, tmp_path):
     final = daily.daily_chain(spark, folder, run_ts=RUN, root=str(tmp_path / "run"))
     rows = final.collect()
     assert [(r.symbol, r.source, r.model_name) for r in rows] == [("AAA", "FORECAST", "fast_auto")]
+
+
+def test_replace_keeps_only_the_load(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    feed = loads.read_landed(spark, loads.table_path(base, "quote_feed"))
+    bars = loads.clean.clean_feed_ordered(feed)
+    result = loads.load_into_prices(spark, base, bars, RUN, str(tmp_path / "p"), replace=True)
+    keys = bars.select("symbol", "trade_date").distinct().count()
+    assert result.total_rows == keys == result.table.count()
+    assert result.rows_loaded == bars.count()
