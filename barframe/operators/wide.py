@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions import parse_number, parse_trade_date, whole_long
+from barframe.functions.text import strip_space
 from barframe.operators.clean import BAR_COLUMNS, day_firsts
 
 FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -103,8 +104,8 @@ def coerce_numbers(long_text: DataFrame) -> DataFrame:
 
 
 def _has_value(text_col):
-    """A cell other than NULL, blank or NaN (any case); junk still counts as present."""
-    trimmed = F.trim(text_col)
+    """A cell other than NULL, blank (white space only) or NaN (any case); junk still counts as present."""
+    trimmed = strip_space(text_col)
     return text_col.isNotNull() & (trimmed != "") & (F.lower(trimmed) != "nan")
 
 

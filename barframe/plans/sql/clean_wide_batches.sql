@@ -11,7 +11,7 @@ WITH u AS (
 ),
 dated AS (SELECT *, CASE WHEN regexp_matches(regexp_replace(date_text, '^\s+|\s+$', '', 'g'), '^\d{4}-\d{2}-\d{2}$') THEN try_cast(regexp_replace(date_text, '^\s+|\s+$', '', 'g') AS DATE) WHEN regexp_matches(regexp_replace(date_text, '^\s+|\s+$', '', 'g'), '^\d{4}-\d{2}-\d{2}[T ]') THEN CAST(try_cast(regexp_replace(replace(regexp_replace(date_text, '^\s+|\s+$', '', 'g'), 'T', ' '), '(Z|[+-]\d{2}(:?\d{2})?)$', '') AS TIMESTAMP) AS DATE) END AS trade_date FROM u),
 fb AS (
-  SELECT *, NOT bool_or((adj_close IS NOT NULL AND trim(adj_close) <> '' AND lower(trim(adj_close)) <> 'nan')) OVER (PARTITION BY batch_id, symbol) AS fallback FROM dated WHERE trade_date IS NOT NULL
+  SELECT *, NOT bool_or((adj_close IS NOT NULL AND regexp_replace(adj_close, '^\s+|\s+$', '', 'g') <> '' AND lower(regexp_replace(adj_close, '^\s+|\s+$', '', 'g')) <> 'nan')) OVER (PARTITION BY batch_id, symbol) AS fallback FROM dated WHERE trade_date IS NOT NULL
 ),
 num AS (
   SELECT batch_id, seq, fetched_at, symbol, trade_date, CASE WHEN regexp_matches(regexp_replace(open, '^\s+|\s+$', '', 'g'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN try_cast(regexp_replace(open, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS open, CASE WHEN regexp_matches(regexp_replace(high, '^\s+|\s+$', '', 'g'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN try_cast(regexp_replace(high, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS high, CASE WHEN regexp_matches(regexp_replace(low, '^\s+|\s+$', '', 'g'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN try_cast(regexp_replace(low, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS low,
