@@ -73,12 +73,28 @@ def symbol_row_skew(lines: DataFrame, total_lines: int) -> DataFrame:
     return per.select("symbol", "lines", (F.col("lines") / F.lit(float(max(total_lines, 1)))).alias("share"), "batches")
 
 
-def distinct_keys_per_fetch_date(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per fetch date: exact line count and an estimate (HyperLogLog++) of distinct ticker-days."""
+def distinct_keys_per_fetch_date(lines: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per fetch date: exact line count and the number of distinct ticker-days.
+
+    By default the distinct count is exact: lines are first reduced to distinct
+    (fetch date, ticker, day) keys, combined map-side, and then counted, so the
+    shuffle carries at most one row per key and task. On a day the key space is
+    bounded by tickers times trading days, which keeps that cheap. With ``rsd``
+    a HyperLogLog++ sketch of that relative standard deviation is used instead,
+    for key spaces too large to shuffle; a sketch can miss by a key or more on
+    small counts.
+    """
     usable = lines.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
-    return usable.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct(F.struct("symbol", "trade_date"), rsd).alias("distinct_keys"),
+    fetch_date = F.to_date("fetched_at").alias("fetch_date")
+    if rsd is not None:
+        return usable.groupBy(fetch_date).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.approx_count_distinct(F.struct("symbol", "trade_date"), rsd).alias("distinct_keys"),
+        )
+    per_key = usable.groupBy(fetch_date, "symbol", "trade_date").agg(F.count(F.lit(1)).alias("_lines"))
+    return per_key.groupBy("fetch_date").agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_keys"),
     )
 
 

@@ -134,5 +134,5 @@ def symbol_row_skew(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_keys_per_day(spark: SparkSession, base: str) -> DataFrame:
-    """Per fetch date, exact lines and an estimate of distinct ticker-days."""
+    """Per fetch date, lines and distinct ticker-days delivered (exact; see the operator for a sketch)."""
     return deliveries.distinct_keys_per_fetch_date(clean.prepare_lines(_feed(spark, base)))
