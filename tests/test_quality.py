@@ -79,6 +79,9 @@ def test_pairwise_correlation_matches_numpy(spark):
     rows += [("EEE", d, 0.01) for d in days]  # constant returns: zero variance
     df = spark.createDataFrame(rows, "symbol string, trade_date date, ret double")
     out = {(r.symbol_a, r.symbol_b): r for r in returns.pairwise_correlation(df, tickers + ["EEE"], 20).collect()}
+    tiled = {(r.symbol_a, r.symbol_b): r.corr for r in returns.pairwise_correlation(df, tickers + ["EEE"], 20, tile=2).collect()}
+    assert tiled.keys() == out.keys()
+    assert all(tiled[k] == pytest.approx(out[k].corr, abs=1e-12) for k in out)
     assert not any("EEE" in k for k in out)
     for i, a in enumerate(tickers):
         for b in tickers[i + 1 :]:
