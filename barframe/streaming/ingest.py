@@ -13,7 +13,7 @@ from barframe.operators import clean, deliveries
 from barframe.operators import indicators as ind
 from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert_newer
-from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, QUOTE_FEED, STOCK_PRICES
+from barframe.schemas import INDICATORS, PRICE_KEY, PRICE_VALUE_COLUMNS, QUOTE_FEED, STOCK_PRICES
 from barframe.sources.tables import spread
 from barframe.sources.store import (
     MONTH_COL,
@@ -283,8 +283,6 @@ def streamed_prices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def streamed_indicators(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    from barframe.schemas import INDICATORS
-
     if not exists(spark, paths.indicators):
         return spark.createDataFrame([], INDICATORS)
     return spark.read.parquet(paths.indicators).select(*INDICATORS.fieldNames())
