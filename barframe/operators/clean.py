@@ -147,6 +147,12 @@ def clean_feed_ordered(feed: DataFrame) -> DataFrame:
     return clean_lines(feed).select(*BAR_COLUMNS, "fetched_at")
 
 
+def with_batch_list(bars: DataFrame, feed: DataFrame) -> DataFrame:
+    """Attach each batch's ``list_id`` (the watchlist the fetch served) to clean bars."""
+    lists = feed.groupBy("batch_id").agg(F.max("list_id").alias("list_id"))
+    return bars.join(lists, "batch_id")
+
+
 def with_batch_order(bars: DataFrame, feed: DataFrame) -> DataFrame:
     """Attach each batch's ``fetched_at`` to clean bars (one value per batch)."""
     fetch = feed.groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))

@@ -59,6 +59,29 @@ def late_deliveries(bars: DataFrame, late_after_days: int = 3) -> DataFrame:
     )
 
 
+def latency_by_list(bars: DataFrame, late_after_days: int = 3) -> DataFrame:
+    """Per watchlist: how long its clean bars take to first arrive after the trading day.
+
+    ``bars`` are clean bars with ``fetched_at`` and ``list_id``. For each list
+    and key the first arrival is the earliest fetch among that list's batches;
+    lag = days from the trading day to that fetch date. One row per list:
+    keys, late_keys (lag above ``late_after_days``), mean_lag_days and
+    max_lag_days. Two map-side-combined aggregates, no window.
+    """
+    first = bars.groupBy("list_id", "symbol", "trade_date").agg(F.min("fetched_at").alias("first_fetch"))
+    lag = F.datediff(F.to_date("first_fetch"), F.col("trade_date"))
+    return (
+        first.withColumn("lag_days", lag)
+        .groupBy("list_id")
+        .agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.count(F.when(F.col("lag_days") > late_after_days, True)).alias("late_keys"),
+            F.avg("lag_days").alias("mean_lag_days"),
+            F.max("lag_days").cast("int").alias("max_lag_days"),
+        )
+    )
+
+
 def symbol_row_skew(lines: DataFrame, total_lines: int) -> DataFrame:
     """Lines per normalised ticker, their share of ``total_lines``, and batches.
 

@@ -133,3 +133,9 @@ def symbol_row_skew(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_keys_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Per fetch date, lines and distinct ticker-days delivered (exact; see the operator for a sketch)."""
     return deliveries.distinct_keys_per_fetch_date(clean.prepare_lines(_feed(spark, base)))
+
+
+def load_latency_by_list(spark: SparkSession, base: str) -> DataFrame:
+    """Per ingest watchlist, delay from trading day to the first clean delivery, to size the daily schedule."""
+    feed = _feed(spark, base)
+    return deliveries.latency_by_list(clean.with_batch_list(clean.clean_feed_ordered(feed), feed))
