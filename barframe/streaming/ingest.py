@@ -267,7 +267,14 @@ def ingest_stream(
     return query
 
 
-def quality_stream(spark: SparkSession, landing: str, paths: StreamPaths, pattern: str = "*.parquet", files_per_trigger: int | None = None):
+def quality_stream(
+    spark: SparkSession,
+    landing: str,
+    paths: StreamPaths,
+    pattern: str = "*.parquet",
+    files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+):
     """Keep per-batch quality counts current as landed files arrive."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -275,7 +282,7 @@ def quality_stream(spark: SparkSession, landing: str, paths: StreamPaths, patter
         refresh_quality(lines, paths, epoch_id)
         remove_own(spark, f"{paths.staging}/epoch-{epoch_id}")
 
-    return run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger), paths, "quality", handle)
+    return run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger, fmt), paths, "quality", handle)
 
 
 def streamed_prices(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -56,3 +56,14 @@ def test_ensure_table_and_gate(spark, tmp_path):
     with pytest.raises(quality.QualityGateError):
         quality.require_pass(spark.createDataFrame([(0, 0, "STOP_EMPTY")], ok.schema))
     assert isinstance(STOCK_PRICES, StructType)
+
+
+def test_command_line_finds_jobs():
+    from barframe.plans import analytics
+    from barframe.run import find_job
+
+    assert find_job("rsi_zones") is analytics.rsi_zones
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    with pytest.raises(SystemExit):
+        find_job("read_table")
