@@ -136,8 +136,9 @@ def rsi_zone_episodes(spark: SparkSession, base: str) -> DataFrame:
 def indicators_as_of(
     spark: SparkSession, base: str, instant: dt.datetime = HISTORY_INSTANT, run_ts: dt.datetime = LOAD_RUN_TS
 ) -> DataFrame:
-    """The indicator table as it would have been computed from the prices the history
-    held at ``instant``: shows how later corrections moved averages and RSI.
+    """The indicator table recomputed from the prices the history held at ``instant``.
+
+    Shows how later corrections moved averages, momentum and RSI.
 
     Versions valid at ``instant`` stand in for stored prices (two open versions
     of a key count once, as stored duplicates do).
