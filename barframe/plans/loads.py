@@ -19,7 +19,7 @@ from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert
 from barframe.plans.defaults import LOAD_RUN_TS
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, STOCK_PRICES
-from barframe.session import run_folder
+from barframe.session import run_folder, work_dir
 from barframe.sources import read_table
 from barframe.sources.landed import read_landed
 from barframe.sources.store import (
@@ -143,6 +143,7 @@ def ingest_wide_batches(spark: SparkSession, base: str, run_ts: dt.datetime = LO
 
 def load_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per batch: lines delivered, clean rows, new keys, and stored rows after the load up to it."""
+    work_dir(spark)  # the per-batch table is checkpointed into the shared folder
     feed = read_table(spark, base, "quote_feed")
     bars = clean.clean_feed_ordered(feed)
     return deliveries.load_summary(feed, bars, read_table(spark, base, "stock_prices"))
