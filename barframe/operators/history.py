@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barframe.operators.joins import bounded_broadcast
 from barframe.schemas import STOCK_PRICES, STOCK_SNAPSHOT
 
 KEY = ["symbol", "trade_date"]
@@ -124,8 +125,8 @@ def version_checks(history: DataFrame) -> DataFrame:
     non-empty interval contributes a start (+1) and, when closed, an end (-1);
     ordered by time with ends first (intervals are half-open), the number of
     intervals already open at each start is the number of earlier versions it
-    overlaps. Repeated ids are counted over the whole table by a grouped count
-    joined back on the id.
+    overlaps. Repeated ids are counted over the whole table by a grouped count;
+    only the repeated ones are joined back.
     """
     good = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
     starts = history.where(good).select(*KEY, F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_delta"))
@@ -142,14 +143,17 @@ def version_checks(history: DataFrame) -> DataFrame:
         .agg(F.sum("_active").cast("bigint").alias("overlaps"))
     )
 
+    # Only ids held by several rows matter. They are few, so they are broadcast
+    # (after a size check) and the history is never shuffled by id.
     id_counts = history.groupBy("scd_id").agg(F.count(F.lit(1)).alias("_id_rows"))
+    repeated = bounded_broadcast(id_counts.where(F.col("_id_rows") > 1).select("scd_id", F.lit(True).alias("_repeated")))
     per_key = (
-        history.join(id_counts, "scd_id", "left")
+        history.join(repeated, "scd_id", "left")
         .groupBy(*KEY)
         .agg(
             F.count(F.when(F.col("valid_to").isNull(), True)).alias("open_versions"),
             F.count(F.when(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from")), True)).alias("bad_intervals"),
-            F.count(F.when(F.col("_id_rows") > 1, True)).alias("repeated_ids"),
+            F.count(F.when(F.col("_repeated"), True)).alias("repeated_ids"),
         )
     )
     out = per_key.join(overlaps, KEY, "left").withColumn("overlaps", F.coalesce("overlaps", F.lit(0)).cast("bigint"))
