@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.operators import indicators as ind
+from barframe.operators.shaping import sort_series
 from barframe.operators import history as history_ops
 from barframe.plans.defaults import HISTORY_INSTANT, LOAD_RUN_TS, SLICE_END, SLICE_START
 from barframe.schemas import INDICATORS
@@ -34,7 +35,9 @@ def build_stock_analytics(
     means) per ticker and trading day with a close.
     """
     target = target or f"{run_folder(spark, 'indicators')}/stock_analytics"
-    replace_table(indicator_rows(spark, base, run_ts), target)
+    # Files sorted by ticker and day let ticker filters skip row groups; the
+    # windows already deliver that order, so the sort costs nothing.
+    replace_table(sort_series(indicator_rows(spark, base, run_ts), within_partitions=True), target)
     return read_back(spark, target, INDICATORS)
 
 
