@@ -106,6 +106,12 @@ def mark_ready(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def _ticker_order(df: DataFrame, date_col: str) -> DataFrame:
+    """Sort rows by ticker and day inside each task (no shuffle), so every written
+    file carries tight ticker ranges for row-group skipping."""
+    return df.sortWithinPartitions("symbol", date_col) if "symbol" in df.columns else df
+
+
 def create_if_absent(spark: SparkSession, path: str, seed: DataFrame, date_col: str) -> bool:
     """Create a month-partitioned table from ``seed`` unless it was created before; True if created.
 
@@ -114,7 +120,8 @@ def create_if_absent(spark: SparkSession, path: str, seed: DataFrame, date_col:
     """
     if is_ready(spark, path):
         return False
-    replace_table(with_month(seed, date_col), path, MONTH_COL)
+    rows = with_month(seed, date_col).hint("rebalance", MONTH_COL)
+    _ticker_order(rows, date_col).write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
     mark_ready(spark, path)
     return True
 
@@ -152,7 +159,7 @@ def overwrite_months(spark: SparkSession, path: str, rows: DataFrame, date_col:
     the table it replaces.
     """
     staged_path = f"{stage_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
-    staged = stage(with_month(rows, date_col).hint("rebalance", MONTH_COL), staged_path)
+    staged = stage(_ticker_order(with_month(rows, date_col).hint("rebalance", MONTH_COL), date_col), staged_path)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
