@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.llm import byte_pairs
+from barframe.llm.decontaminate import covered_words, find_benchmark_items
+from barframe.llm.line_dedup import drop_repeated_passages
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -29,3 +31,24 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Words and benchmark items that each document shares in passages of ten words."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    found = find_benchmark_items(docs, table(spark, base, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda hit: hit["item"])))
+    found = found.select("doc_id", "n_words", covered_words(F.col("hits")).alias("n_hit"), items.alias("items"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return drop_repeated_passages(table(spark, base, "documents").select("doc_id", "text"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # A batch is cut into runs of rows with about this much text; one longer text is a run of its own.
 RUN_BYTES = 2_000_000
@@ -97,7 +98,7 @@ def hash_words(texts: pa.Array, is_word: np.ndarray) -> Words:
 def runs(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of bounded text, so that a task's memory does not follow the batch size."""
     for batch in batches:
-        sizes = np.asarray(pa.compute.binary_length(batch.column(text)).fill_null(0), np.int64)
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), np.int64)
         first, held = 0, 0
         for i, size in enumerate(sizes.tolist()):
             if held and held + size > RUN_BYTES:
