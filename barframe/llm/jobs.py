@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from barframe.llm import byte_pairs
 from barframe.llm.decontaminate import covered_words, find_benchmark_items
+from barframe.llm.html_text import extract_main_text
 from barframe.llm.line_dedup import drop_repeated_passages
+from barframe.llm.near_duplicates import near_duplicates
+from barframe.llm.pii import replace_personal_data
+from barframe.llm.quality_model import fit_quality_model, score_quality
+from barframe.llm.quality_rules import apply_quality_rules
+from barframe.llm.secret_scan import find_secrets
+from barframe.llm.url_trust import judge_urls
+
+# Verdicts on hosts and the start of their paths.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -52,3 +62,59 @@ def benchmark_hits(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return drop_repeated_passages(table(spark, base, "documents").select("doc_id", "text"))
+
+
+def replaced_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and the spans replaced."""
+    return replace_personal_data(table(spark, base, "documents").select("doc_id", "text"), key="corpus")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extract_main_text(table(spark, base, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def bad_labels(labels: DataFrame) -> DataFrame:
+    """Documents labelled as of low quality or toxic are bad."""
+    bad = (F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)
+    return labels.select("doc_id", bad.cast("int").alias("bad"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is bad, and whether it is kept."""
+    docs = table(spark, base, "documents")
+    model = fit_quality_model(docs, bad_labels(table(spark, base, "labels")))
+    return score_quality(docs, model).select("doc_id", "bad_score", "kept")
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, rule and verdict for the URL of every page."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    judged = judge_urls(table(spark, base, "pages").select("page_id", "url", "html"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Group of near-duplicates of every document, named by its smallest id."""
+    return near_duplicates(table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def quality_rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, distances and verdict of the quality rules for every document."""
+    return apply_quality_rules(table(spark, base, "documents").select("doc_id", "text", "lang")).drop("lang")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Number and places of secrets in every document."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    found = find_secrets(docs, vocabulary(spark), byte_pairs.SPLIT_PATTERN)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base_spans = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *(number(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(base_spans).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -73,8 +73,11 @@ class Words:
         return mix(total[at]), at
 
 
-def hash_words(texts: pa.Array, is_word: np.ndarray) -> Words:
-    """Words of the texts with A to Z in lower case; a null text has none."""
+def hash_words(texts: pa.Array, is_word: np.ndarray, longest: int | None = None) -> Words:
+    """Words of the texts with A to Z in lower case; a null text has none.
+
+    With ``longest``, only that many of a word's first bytes count for its hash.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
@@ -88,10 +91,12 @@ def hash_words(texts: pa.Array, is_word: np.ndarray) -> Words:
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | edge))
     ends = np.flatnonzero(before & (~inside | edge))
+    bounds = np.searchsorted(starts, offsets)
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[LOWER[data]] * powers(BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data) + 1)[starts])
-    bounds = np.searchsorted(starts, offsets)
     return Words(hashes, np.repeat(np.arange(len(texts)), np.diff(bounds)), bounds)
 
 
