@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.llm.expressions import let
+from barframe.session import run_folder
+from barframe.sources.store import stage
 
 SPACE = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]+"
 COMMON_WORDS = 20
 # Languages with a reference of their own; the rest share the reference of all documents.
 LANGUAGES = 500
@@ -27,7 +29,10 @@ POSITION_BITS = 28
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(text, SPACE), lambda w: w != "")
+    """Runs of anything but ASCII white space. Splitting at one plain character is much faster than at a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def repeated_words(words: Column) -> Column:
@@ -39,16 +44,14 @@ def repeated_words(words: Column) -> Column:
     low = 2**POSITION_BITS - 1
 
     def of(hashes: Column) -> Column:
-        packed = F.array_sort(F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+        packed = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
 
         def covered(ordered: Column) -> Column:
+            high = lambda x: F.shiftright(x, POSITION_BITS)
             full = lambda x: F.get(hashes, x.bitwiseAND(F.lit(low)).cast("int"))
-            again = F.filter(
-                ordered,
-                lambda x, i: F.coalesce(full(x) == full(F.get(ordered, i - 1)), F.lit(False))
-                | F.coalesce(full(x) == full(F.get(ordered, i + 1)), F.lit(False)),
-            )
-            starts = F.array_sort(F.transform(again, lambda x: x.bitwiseAND(F.lit(low))))
+            same = lambda x, y: F.coalesce((high(x) == high(y)) & (full(x) == full(y)), F.lit(False))
+            again = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
+            starts = F.sort_array(F.transform(again, lambda x: x.bitwiseAND(F.lit(low))))
             return F.aggregate(
                 starts,
                 F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
@@ -68,10 +71,17 @@ def repeated_words(words: Column) -> Column:
 
 
 def character_classes(text: Column) -> Column:
-    """Number of capitals, digits, white space, other marks, and the remaining characters."""
-    size = F.length(text)
-    counts = [size - F.length(F.regexp_replace(text, p, "")) for p in (r"\p{Lu}+", r"\p{N}+", r"\s+", r"[^\p{L}\p{N}\s]+")]
-    return let(F.array(*counts), lambda c: F.concat(c, F.array(size - sum(F.get(c, k) for k in range(len(counts))))).cast("array<double>"))
+    """Number of small letters and spaces, capitals, digits, marks, and the remaining characters.
+
+    Most of a text is of the first class, so the others are counted in what is left without it.
+    """
+
+    def of(rest: Column) -> Column:
+        counts = [F.length(rest) - F.length(F.regexp_replace(rest, p, "")) for p in (r"\p{Lu}+", r"\p{N}+", r"[^\p{L}\p{N}\s]+")]
+        others = F.length(rest) - sum(counts[1:], counts[0])
+        return F.array(F.length(text) - F.length(rest), *counts, others).cast("array<double>")
+
+    return let(F.regexp_replace(text, r"[\p{Ll}\x20]+", ""), of)
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -84,8 +94,10 @@ def distance(p: Column, q: Column) -> Column:
         terms = F.zip_with(a, b, lambda x, y: part(x, (x + y) / 2) + part(y, (x + y) / 2))
         return F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0)))
 
-    both = let(total(p), lambda n: let(total(q), lambda m: F.when((n > 0) & (m > 0), of(shares(p, n), shares(q, m)))))
-    return both
+    def shared(a: Column, b: Column) -> Column:
+        return let(total(a), lambda n: let(total(b), lambda m: F.when((n > 0) & (m > 0), of(shares(a, n), shares(b, m)))))
+
+    return let(p, lambda a: let(q, lambda b: shared(a, b)))
 
 
 def language_references(docs: DataFrame, text: str, lang: str, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -95,9 +107,11 @@ def language_references(docs: DataFrame, text: str, lang: str, common_words: int
     """
     parts = docs.select(F.coalesce(lang, F.lit("")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     classes = parts.select("lang", F.posexplode(character_classes(F.col("text"))).alias("k", "n"))
-    classes = classes.groupBy("lang", "k").agg(F.sum("n").alias("n"))
+    spark = docs.sparkSession
+    classes = stage(classes.groupBy("lang", "k").agg(F.sum("n").alias("n")), run_folder(spark, "character-classes"))
     largest = classes.groupBy("lang").agg(F.sum("n").alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES).select("lang")
-    words = parts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").agg(F.count("*").cast("double").alias("n"))
+    words = parts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    words = stage(words.groupBy("lang", "word").agg(F.count("*").cast("double").alias("n")), run_folder(spark, "word-counts"))
 
     def reference(classes: DataFrame, words: DataFrame) -> DataFrame:
         order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
@@ -141,10 +155,10 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang")
     def counts(words: Column) -> Column:
         def word_shares(common: Column) -> Column:
             def shares(found: Column) -> Column:
-                each = F.transform(common, lambda c: F.size(F.filter(found, lambda w: w == c)).cast("double"))
-                return F.concat(each, F.array((F.size(words) - F.size(found)).cast("double")))
+                each = F.transform(common, lambda _, k: F.size(found) - F.size(F.array_remove(found, (k + 1).cast("long"))))
+                return F.concat(each, F.array(F.size(words) - F.size(found))).cast("array<double>")
 
-            return let(F.filter(words, lambda w: F.array_contains(common, w)), shares)
+            return let(F.array_remove(F.transform(words, lambda w: F.array_position(common, w)), F.lit(0).cast("long")), shares)
 
         judged = F.size(words) >= MIN_JUDGED_WORDS
         return F.struct(
@@ -158,7 +172,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang")
         *rest,
         let(words_of(F.col("_text")), counts).alias("_c"),
         F.length(F.regexp_replace("_text", SPACE, "")).cast("long").alias("word_chars"),
-        (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length("_text") - F.length(F.regexp_replace("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
     ).select(*rest, "_c.*", "word_chars", "n_symbols", "n_dup_lines")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
