@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barframe.functions.text import normalize_symbol
+from barframe.functions.text import normalize_symbol, strip_space
 
 
 def watchlist_items(c) -> Column:
     """``array<string>`` of distinct normalised tickers named by a setting text.
 
-    NULL, empty text and ``[]`` give an empty array.
+    NULL, empty text and ``[]`` give an empty array; items of a JSON array that
+    are not strings name no ticker.
     """
     text = F.col(c) if isinstance(c, str) else c
-    trimmed = F.trim(text)
-    as_json = F.when(trimmed.startswith("["), F.from_json(trimmed, "array<string>"))
+    trimmed = strip_space(text)
+    values = F.from_json(F.when(trimmed.startswith("["), trimmed), "array<variant>")
+    strings = F.filter(values, lambda item: F.schema_of_variant(item) == "STRING")
+    as_json = F.transform(strings, lambda item: item.cast("string"))
     items = F.coalesce(as_json, F.split(F.coalesce(text, F.lit("")), ","))
     cleaned = F.transform(items, lambda item: normalize_symbol(item))
     return F.array_distinct(F.filter(cleaned, lambda item: item.isNotNull()))

@@ -17,7 +17,7 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     The check runs a count over ``small`` alone (a watchlist or a key list),
     never over the large side of the join.
     """
-    rows = small.limit(limit + 1).count()
+    rows = small.count()
     return F.broadcast(small) if rows <= limit else small
 
 

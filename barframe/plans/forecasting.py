@@ -26,7 +26,7 @@ from barframe.plans.defaults import (
 from barframe.schemas import FORECASTS, PRICES_WITH_FORECAST
 from barframe.session import run_folder
 from barframe.sources import read_table
-from barframe.sources.store import read_back, replace_table, stage
+from barframe.sources.store import is_complete, read_back, replace_table, stage
 
 FORECAST_KEY = ["symbol", "ts", "model_name"]
 
@@ -109,20 +109,22 @@ def train_and_forecast(
     Skips the run when the training set is empty and the merge when the
     forecast is empty. The fitted model (one parameter row per ticker) replaces
     the previous one, and forecasts are made from the written model, so the
-    emptiness checks and the merge never refit. Returns the whole forecast
-    table after the merge.
+    emptiness checks and the merge never refit. The table at ``target`` starts
+    with the stored forecasts; later runs merge into what it holds, so a shorter
+    horizon keeps an earlier run's further days. Returns the whole table.
     """
     work = run_folder(spark, "forecast")
     target = target or f"{work}/forecasts"
-    stored = read_table(spark, base, "forecasts")
+    if not is_complete(spark, target):
+        replace_table(read_table(spark, base, "forecasts"), target)
     rows = _training(spark, base, as_of, days)
     if rows.isEmpty():
-        replace_table(stored, target)
         return read_back(spark, target, FORECASTS)
-    model = stage(fc.fit_trend(rows), f"{work}/model")
+    model = stage(fc.fit_trend(rows), f"{target.rstrip('/')}_model")
     predicted = fc.forecast_trend(model, horizon, TREND_MODEL, run_ts)
-    merged = stored if predicted.isEmpty() else upsert(stored, predicted, FORECAST_KEY)
-    replace_table(merged, target)
+    if not predicted.isEmpty():
+        merged = upsert(read_back(spark, target, FORECASTS), predicted, FORECAST_KEY)
+        replace_table(stage(merged, f"{work}/merged"), target)
     return read_back(spark, target, FORECASTS)
 
 
@@ -142,9 +144,8 @@ def build_final_price_forecast(
 
 
 def _actual_closes(spark, base):
-    return dedupe_stored(read_table(spark, base, "stock_prices"), require="close", cluster_by=None).select(
-        "symbol", "trade_date", "close"
-    )
+    prices = read_table(spark, base, "stock_prices").select("symbol", "trade_date", "close", "load_ts")
+    return dedupe_stored(prices, require="close", cluster_by=None).select("symbol", "trade_date", "close")
 
 
 def forecast_vs_actual(spark: SparkSession, base: str) -> DataFrame:

@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -48,11 +53,13 @@ def replace_table(df: DataFrame, path: str, partition_by=None) -> None:
 
     A partitioned write is first rebalanced on its partition columns: adaptive
     execution clusters rows by partition folder (few files per folder) but
-    splits a folder too large for one task and merges small ones.
+    splits a folder too large for one task and merges small ones. The overwrite
+    is static, so partitions that ``df`` does not have go too.
     """
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+        writer = df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*cols).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 

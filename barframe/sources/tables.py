@@ -11,37 +11,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-# Landed line tables: every line is parsed (tickers, bar times, numbers), so
-# their scans are spread over all cores when the files give fewer splits.
-# The value is the pair of columns that identifies a landed line.
-LANDED_TABLES = {"quote_feed": ("batch_id", "seq")}
-
-
-def spread(df: DataFrame, by=("batch_id", "seq")) -> DataFrame:
-    """Spread a scan over at least as many tasks as the session has cores.
-
-    Large inputs already arrive in many splits and pass through unchanged; a
-    landing of a few unsplittable files would otherwise be parsed by a few
-    tasks while the other cores wait. Lines are hashed on their identifying
-    columns, which needs no sort (unlike a round-robin split) and places a
-    re-sent line deterministically.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *by)
-    return df
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan a named table with its declared schema.
 
     Filters and projections applied afterwards reach the Parquet scan, so a
     two-column query reads two columns.
     """
-    df = spark.read.schema(TABLES[name]).parquet(table_path(base, name))
-    return spread(df, LANDED_TABLES[name]) if name in LANDED_TABLES else df
+    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
 def read_wide(spark: SparkSession, base: str, name: str = "quote_wide") -> DataFrame:
-    """Scan a wide quote table; its columns differ by ticker, so they come from the file footers."""
-    return spark.read.parquet(table_path(base, name))
+    """Scan a wide quote table; files differ in their tickers' columns, so the footers of all are merged."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(base, name))

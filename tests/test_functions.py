@@ -52,3 +52,11 @@ def test_watchlist_items(spark):
     values = ['["AAA","BBB"]', "AAA, bbb,,", '["aaa","AAA"]', "[]", "", None, '[" ccc ", "ddd"]']
     got = [sorted(x) for x in _one(spark, values, watchlist_items)]
     assert got == [["AAA", "BBB"], ["AAA", "BBB"], ["AAA"], [], [], [], ["CCC", "DDD"]]
+
+
+def test_watchlist_json_amid_white_space_and_other_items(spark):
+    from barframe.functions.watchlist import watchlist_items
+
+    texts = ['\n["AAA","bbb"]\t', "\t[]", '["A", 1, {"k": 2}, null]', "[x, y"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(watchlist_items("t")).collect()
+    assert [r[0] for r in rows] == [["AAA", "BBB"], [], ["A"], ["[X", "Y"]]

@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from barframe.operators.joins import bounded_broadcast, restrict
-from barframe.sources.tables import spread
 
 
 def _plan(df):
@@ -29,12 +28,3 @@ def test_restrict_keeps_columns_and_never_multiplies(spark):
     out = restrict(df, watch)
     assert out.columns == ["n", "symbol"]
     assert sorted(r.n for r in out.collect()) == [1, 3]
-
-
-def test_spread_only_splits_under_split_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000, numPartitions=1).withColumn("batch_id", F.col("id") % 7).withColumnRenamed("id", "seq")
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 1000, numPartitions=cores).withColumn("batch_id", F.lit(1)).withColumnRenamed("id", "seq")
-    assert spread(many) is many
-    assert sorted(r.seq for r in spread(one).collect()) == list(range(1000))

@@ -67,3 +67,20 @@ def test_command_line_finds_jobs():
         find_job("no_such_job")
     with pytest.raises(SystemExit):
         find_job("read_table")
+
+
+def test_wide_files_with_different_tickers(spark, tmp_path):
+    from barframe.sources.tables import read_wide
+
+    for n, column in enumerate(("aa_close", "bb_close")):
+        spark.createDataFrame([(n, "1.5")], f"batch_id long, {column} string").write.mode("append").parquet(str(tmp_path / "quote_wide.parquet"))
+    assert {"aa_close", "bb_close"} <= set(read_wide(spark, str(tmp_path)).columns)
+
+
+def test_replacing_a_partitioned_table_drops_its_other_partitions(spark, tmp_path):
+    from barframe.sources.store import replace_table
+
+    path = str(tmp_path / "t")
+    replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string"), path, "part")
+    replace_table(spark.createDataFrame([(3, "b")], "n int, part string"), path, "part")
+    assert [tuple(r) for r in spark.read.parquet(path).select("n", "part").collect()] == [(3, "b")]

@@ -115,3 +115,13 @@ def test_stream_quality_counts(spark, tmp_path):
     got = _sorted(streamed_quality(spark, paths))
     assert got == _sorted(deliveries.batch_quality(feed))
     assert all(r.lines == r.kept + r.no_symbol + r.bad_date + r.no_close + r.duplicate for r in got)
+
+
+def test_jobs_read_a_feed_of_one_file_or_many(spark, data_root, tmp_path):
+    """The streams read the landed quotes whether they are one file or a folder of part files."""
+    from barframe.streaming.jobs import stream_batch_quality
+
+    base = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{base}/quote_feed.parquet").repartition(4, "batch_id").write.parquet(str(tmp_path / "quote_feed.parquet"))
+    one, many = (sorted(map(str, stream_batch_quality(spark, folder).collect())) for folder in (base, str(tmp_path)))
+    assert one and one == many
