@@ -33,7 +33,8 @@ PERCENT = 80
 # Shingles are counted in this many hashed buckets to tell the very common ones.
 COUNT_BITS = 16
 LEVEL_BITS = 6
-SIGNATURE_BYTES = 128
+# A bitmap has at least this many bits for each shingle of its set.
+BITS_PER_SHINGLE = 2
 # Classes on each side of a tile.
 TILE = 2_000
 SPREAD = 32
@@ -115,22 +116,41 @@ def keyed(levels: np.ndarray, size: int, percent: int, key: str, text: str) -> C
     return run
 
 
+def bitmap(values: np.ndarray) -> bytes:
+    """A set's shingles hashed to single bits; the number of bits is a power of two."""
+    bits = max(64, 1 << int(BITS_PER_SHINGLE * len(values) - 1).bit_length())
+    marks = np.zeros(bits, bool)
+    marks[(values % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def bitmaps(maps: list[bytes]) -> dict[int, np.ndarray]:
+    """For each length of bitmap, a row for every bitmap of that length, and of twice that length folded in half."""
+    length, found = np.array([len(x) for x in maps]), {}
+    for size in np.unique(length).tolist():
+        rows = np.zeros((len(maps), size), np.uint8)
+        own, double = np.flatnonzero(length == size), np.flatnonzero(length == 2 * size)
+        rows[own] = np.frombuffer(b"".join(maps[i] for i in own), np.uint8).reshape(-1, size)
+        if len(double):
+            halves = np.frombuffer(b"".join(maps[i] for i in double), np.uint8).reshape(-1, 2, size)
+            rows[double] = halves[:, 0] | halves[:, 1]
+        found[size] = rows.view(np.uint64)
+    return found
+
+
 def full_sets(levels: np.ndarray, size: int, text: str) -> Callable:
     """Task function: class, size, bitmap and sorted shingles of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, text):
             values, bounds = shingle_sets(batch.column(text), size, levels)
-            n, bits = np.diff(bounds), 8 * SIGNATURE_BYTES
-            maps = np.zeros((len(batch), bits), bool)
-            maps[np.repeat(np.arange(len(batch)), n), (values % np.uint64(bits)).astype(np.int64)] = True
-            packed = np.packbits(maps, 1)
+            sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     signed(set_keys(values, bounds)),
-                    pa.array(n),
-                    pa.array([x.tobytes() for x in packed], pa.binary()),
-                    pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+                    pa.array(np.diff(bounds)),
+                    pa.array([bitmap(x) for x in sets], pa.binary()),
+                    pa.array([x.tobytes() for x in sets], pa.binary()),
                 ],
                 names=["class", "n", "bits", "shingles"],
             )
@@ -160,13 +180,15 @@ def tile_candidates(percent: int) -> Callable:
         tile = tile.sort_by("n")
         n, component, side = (np.asarray(tile[c]) for c in ("n", "component", "side"))
         keys = np.asarray(tile["class"])
-        bits = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(n), -1)
+        maps = tile["bits"].to_pylist()
+        by_size = bitmaps(maps)
         a, b = [], []
         for i in range(len(n)):
             # sizes ascend: partners from here on, up to the largest that can be similar
             last = np.searchsorted(n, 100 * n[i] // percent, "right")
             at = np.arange(i + 1, last)
             at = at[(component[at] != component[i]) & ((side[at] != side[i]) | (side[i] == 2))]
+            bits = by_size[len(maps[i])]
             most = np.minimum(
                 n[i] - np.bitwise_count(bits[i] & ~bits[at]).sum(1, dtype=np.int64),
                 n[at] - np.bitwise_count(bits[at] & ~bits[i]).sum(1, dtype=np.int64),
@@ -238,7 +260,11 @@ def near_duplicates(
     keys = classes.select("class", F.explode("firsts").alias("shingle"))
     # Very common shingles are dealt out, so that no task gets all classes that have one.
     salt = F.when(F.shiftrightunsigned("shingle", 64 - LEVEL_BITS) > 0, F.pmod("class", F.lit(SPREAD))).otherwise(0)
-    shared = keys.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    shared = keys.groupBy("shingle").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("mark")
+    )
+    # The shingles of a passage mostly have the same classes; one of them stands for all.
+    shared = shared.where("low != high").groupBy("low", "high", "n", "mark").agg(F.min("shingle").alias("shingle"))
     met = stage(keys.join(shared.select("shingle"), "shingle", "left_semi"), run_folder(spark, "shared-keys"))
 
     chosen = members.join(met.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("id").alias("id"))
