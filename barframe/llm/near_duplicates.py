@@ -239,6 +239,18 @@ def tiles(met: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.join(sets.select("class", "n", "bits"), "class")
 
 
+def meeting(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose shingle several classes have.
+
+    The shingles of a passage mostly have the same classes; one of them stands for all.
+    """
+    shared = keys.groupBy("shingle").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("mark")
+    )
+    shared = shared.where("low != high").groupBy("low", "high", "n", "mark").agg(F.min("shingle").alias("shingle"))
+    return keys.join(shared.select("shingle"), "shingle", "left_semi")
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -258,14 +270,12 @@ def near_duplicates(
     members = stage(members, run_folder(spark, "shingle-keys"))
     classes = members.where("n > 0").dropDuplicates(["class"])
     keys = classes.select("class", F.explode("firsts").alias("shingle"))
-    # Very common shingles are dealt out, so that no task gets all classes that have one.
-    salt = F.when(F.shiftrightunsigned("shingle", 64 - LEVEL_BITS) > 0, F.pmod("class", F.lit(SPREAD))).otherwise(0)
-    shared = keys.groupBy("shingle").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("mark")
-    )
-    # The shingles of a passage mostly have the same classes; one of them stands for all.
-    shared = shared.where("low != high").groupBy("low", "high", "n", "mark").agg(F.min("shingle").alias("shingle"))
-    met = stage(keys.join(shared.select("shingle"), "shingle", "left_semi"), run_folder(spark, "shared-keys"))
+    common = F.shiftrightunsigned("shingle", 64 - LEVEL_BITS) > 0
+    # Rare keys move to their task once; very common ones are summed up before they move.
+    met = meeting(keys.where(~common).repartition("shingle")).union(meeting(keys.where(common)))
+    met = stage(met, run_folder(spark, "shared-keys"))
+    # Common ones are also dealt out, so that no task gets all classes that have one.
+    salt = F.when(common, F.pmod("class", F.lit(SPREAD))).otherwise(0)
 
     chosen = members.join(met.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("id").alias("id"))
     wanted = chosen.select("id").distinct()
