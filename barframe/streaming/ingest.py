@@ -277,7 +277,7 @@ def quality_stream(
     """Keep per-batch quality counts current as landed files arrive."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        lines = keep_lines(batch, epoch_id, paths)
+        lines = keep_lines(batch, epoch_id, StreamPaths(f"{paths.root}/quality"))
         refresh_quality(lines, paths, epoch_id)
         remove_own(spark, f"{paths.staging}/epoch-{epoch_id}")
 
