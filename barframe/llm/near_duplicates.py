@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from barframe.llm.components import connected_components
 from barframe.llm.words import SPACED, hash_words, mix, runs
+from barframe.operators.joins import bounded_broadcast
 from barframe.session import run_folder
 from barframe.sources.store import stage
 
@@ -99,7 +100,7 @@ def set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def keyed(levels: np.ndarray, size: int, percent: int, key: str, text: str) -> Callable:
-    """Task function: each document's set size, class, and the shingles under which it must meet similar ones."""
+    """Task function: each document's set size, class, bitmap, and the shingles under which it must meet similar ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(batches, text):
@@ -109,8 +110,10 @@ def keyed(levels: np.ndarray, size: int, percent: int, key: str, text: str) -> C
             ends = np.cumsum(length)
             at = np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends + length, length)
             firsts = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), signed(values[at]))
+            bits = pa.array([bitmap(values[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(n), signed(set_keys(values, bounds)), firsts], names=["id", "n", "class", "firsts"]
+                [batch.column(key), batch.column("ref"), pa.array(n), signed(set_keys(values, bounds)), bits, firsts],
+                names=["id", "ref", "n", "class", "bits", "firsts"],
             )
 
     return run
@@ -138,34 +141,35 @@ def bitmaps(maps: list[bytes]) -> dict[int, np.ndarray]:
     return found
 
 
-def full_sets(levels: np.ndarray, size: int, text: str) -> Callable:
-    """Task function: class, size, bitmap and sorted shingles of each document."""
+def possible_pairs(percent: int) -> Callable:
+    """Task function: the pairs whose sizes and bitmaps allow the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in runs(batches, text):
-            values, bounds = shingle_sets(batch.column(text), size, levels)
-            sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    signed(set_keys(values, bounds)),
-                    pa.array(np.diff(bounds)),
-                    pa.array([bitmap(x) for x in sets], pa.binary()),
-                    pa.array([x.tobytes() for x in sets], pa.binary()),
-                ],
-                names=["class", "n", "bits", "shingles"],
-            )
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b")), strict=True):
+                if 100 * min(n, m) < percent * max(n, m):
+                    keep.append(False)
+                    continue
+                folded = bitmaps([x, y])[min(len(x), len(y))]
+                most = int(most_shared(n, folded[0], m, folded[1:])[0])
+                keep.append(100 * most >= percent * (n + m - most))
+            yield batch.select(["a", "b", "ref_a", "ref_b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def similar_pairs(percent: int) -> Callable:
-    """Task function: the pairs whose sorted sets overlap enough."""
+def similar_pairs(percent: int, size: int) -> Callable:
+    """Task function: the pairs whose texts ``x`` and ``y`` have sorted sets that overlap enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in runs(batches, "x"):
+            values, bounds = shingle_sets(batch.column("x"), size)
+            _, first, place = np.unique(np.asarray(batch.column("b")), return_index=True, return_inverse=True)
+            others, ends = shingle_sets(batch.column("y").take(pa.array(first)), size)
             keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for i, j in enumerate(place.tolist()):
+                x, y = values[bounds[i] : bounds[i + 1]], others[ends[j] : ends[j + 1]]
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -173,6 +177,14 @@ def similar_pairs(percent: int) -> Callable:
     return run
 
 
+def most_shared(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    """Upper bound on the shingles that a set shares with each of the others: those whose bit the other side lacks are not shared."""
+    return np.minimum(
+        n - np.bitwise_count(bits & ~other_bits).sum(1, dtype=np.int64),
+        others - np.bitwise_count(other_bits & ~bits).sum(1, dtype=np.int64),
+    )
+
+
 def tile_candidates(percent: int) -> Callable:
     """Task function for one tile: pairs of different components whose sizes and bitmaps allow the similarity."""
 
@@ -189,10 +201,7 @@ def tile_candidates(percent: int) -> Callable:
             at = np.arange(i + 1, last)
             at = at[(component[at] != component[i]) & ((side[at] != side[i]) | (side[i] == 2))]
             bits = by_size[len(maps[i])]
-            most = np.minimum(
-                n[i] - np.bitwise_count(bits[i] & ~bits[at]).sum(1, dtype=np.int64),
-                n[at] - np.bitwise_count(bits[at] & ~bits[i]).sum(1, dtype=np.int64),
-            )
+            most = most_shared(n[i], bits[i], n[at], bits[at])
             at = at[100 * most >= percent * (n[i] + n[at] - most)]
             a.append(np.full(len(at), keys[i]))
             b.append(keys[at])
@@ -201,11 +210,25 @@ def tile_candidates(percent: int) -> Callable:
     return run
 
 
-def link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes (``a``, ``b``) that are similar."""
-    x = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(similar_pairs(percent), "a long, b long")
+def link(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of classes (``a``, ``b``) that are similar.
+
+    Only pairs that the bitmaps allow get their texts. A class with many
+    partners is dealt out to several tasks.
+    """
+    spark = texts.sparkSession
+    side = lambda name: profiles.select(*(F.col(c).alias(f"{c}_{name}" if c != "class" else name) for c in profiles.columns))
+    possible = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ref_a", "ref_b", "n_a", "n_b", "bits_a", "bits_b")
+    possible = possible.mapInArrow(possible_pairs(percent), "a long, b long, ref_a long, ref_b long")
+    possible = stage(possible, run_folder(spark, "possible-pairs"))
+    blocks = possible.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
+    dealt = possible.join(blocks, "b").withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")))
+    dealt = stage(dealt.drop("blocks"), run_folder(spark, "possible-pairs"))
+    own = bounded_broadcast(dealt.select(F.col("ref_a").alias("ref"), "a", "b", "block"))
+    other = bounded_broadcast(dealt.select(F.col("ref_b").alias("ref"), "b", "block").distinct())
+    x = texts.join(own, "ref").select("a", "b", "block", F.col("text").alias("x"))
+    y = texts.join(other, "ref").select("b", "block", F.col("text").alias("y")).dropDuplicates(["b", "block"])
+    return x.join(y, ["b", "block"]).select("a", "b", "x", "y").mapInArrow(similar_pairs(percent, size), "a long, b long")
 
 
 def with_component(rows: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -223,7 +246,7 @@ def star_pairs(met: DataFrame, salt: Column) -> DataFrame:
     return pairs.groupBy(F.col("class").alias("a")).agg(F.min("centre.class").alias("b"))
 
 
-def tiles(met: DataFrame, sets: DataFrame) -> DataFrame:
+def tiles(met: DataFrame, profiles: DataFrame) -> DataFrame:
     """Classes under keys that still hold several components, dealt out to pairs of blocks."""
     open_keys = met.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("classes")
@@ -236,7 +259,7 @@ def tiles(met: DataFrame, sets: DataFrame) -> DataFrame:
     rows = rows.select(
         "shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), side.alias("side"), "class", "component"
     )
-    return rows.join(sets.select("class", "n", "bits"), "class")
+    return rows.join(profiles.select("class", "n", "bits"), "class")
 
 
 def meeting(keys: DataFrame) -> DataFrame:
@@ -262,13 +285,15 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     plain = docs.select(key, text)
+    # Names a row's text when it is read again; only repeated rows share it.
+    ref = F.xxhash64(key, text).alias("ref")
     levels = common_levels(plain, size, text)
     kind = plain.schema[key].dataType.simpleString()
-    members = plain.mapInArrow(
-        keyed(levels, size, percent, key, text), f"id {kind}, n long, class long, firsts array<long>"
+    members = plain.select(key, text, ref).mapInArrow(
+        keyed(levels, size, percent, key, text), f"id {kind}, ref long, n long, class long, bits binary, firsts array<long>"
     )
     members = stage(members, run_folder(spark, "shingle-keys"))
-    classes = members.where("n > 0").dropDuplicates(["class"])
+    classes = members.where("n > 0").select("class", "firsts").dropDuplicates(["class"])
     keys = classes.select("class", F.explode("firsts").alias("shingle"))
     common = F.shiftrightunsigned("shingle", 64 - LEVEL_BITS) > 0
     # Rare keys move to their task once; very common ones are summed up before they move.
@@ -277,21 +302,21 @@ def near_duplicates(
     # Common ones are also dealt out, so that no task gets all classes that have one.
     salt = F.when(common, F.pmod("class", F.lit(SPREAD))).otherwise(0)
 
-    chosen = members.join(met.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("id").alias("id"))
-    wanted = chosen.select("id").distinct()
-    again = plain.join(wanted, plain[key].eqNullSafe(wanted["id"]), "left_semi")
-    sets = again.mapInArrow(full_sets(levels, size, text), "class long, n long, bits binary, shingles binary")
-    sets = stage(sets.dropDuplicates(["class"]), run_folder(spark, "shingle-sets"))
+    profiles = members.select("class", "ref", "n", "bits").join(met.select("class").distinct(), "class", "left_semi")
+    profiles = profiles.groupBy("class").agg(F.min("ref").alias("ref"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+    profiles = stage(profiles, run_folder(spark, "set-profiles"))
+    texts = plain.select(ref, F.col(text).alias("text"))
 
     links, components = None, None
     for by in (salt, F.lit(0), F.lit(0)):
-        found = link(star_pairs(with_component(met, components), by), sets, percent)
+        found = link(star_pairs(with_component(met, components), by), profiles, texts, size, percent)
         links = stage(found if links is None else links.union(found), run_folder(spark, "links"))
         components = connected_components(links)
-    candidates = tiles(with_component(met, components), sets).groupBy("shingle", "i", "j").applyInArrow(
+    candidates = tiles(with_component(met, components), profiles).groupBy("shingle", "i", "j").applyInArrow(
         tile_candidates(percent), "a long, b long"
     )
-    rest = link(candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent)
+    rest = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = link(rest, profiles, texts, size, percent)
     components = connected_components(links.union(rest))
 
     grouped = with_component(members.select("id", "n", "class"), components)
