@@ -16,6 +16,7 @@ member of their key, and pairs inside a component are not looked at again.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -186,26 +187,41 @@ def most_shared(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.nda
 
 
 def tile_candidates(percent: int) -> Callable:
-    """Task function for one tile: pairs of different components whose sizes and bitmaps allow the similarity."""
-
-    def run(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("n")
-        n, component, side = (np.asarray(tile[c]) for c in ("n", "component", "side"))
-        keys = np.asarray(tile["class"])
-        maps = tile["bits"].to_pylist()
-        by_size = bitmaps(maps)
-        a, b = [], []
-        for i in range(len(n)):
-            # sizes ascend: partners from here on, up to the largest that can be similar
-            last = np.searchsorted(n, 100 * n[i] // percent, "right")
-            at = np.arange(i + 1, last)
-            at = at[(component[at] != component[i]) & ((side[at] != side[i]) | (side[i] == 2))]
-            bits = by_size[len(maps[i])]
-            most = most_shared(n[i], bits[i], n[at], bits[at])
-            at = at[100 * most >= percent * (n[i] + n[at] - most)]
-            a.append(np.full(len(at), keys[i]))
-            b.append(keys[at])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+    """Task function for whole tiles, one after the other and by size: pairs of different components that may be similar."""
+
+    def compare(tiles: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+        sizes, components, sides, classes = (np.asarray(tiles[c]) for c in ("n", "component", "side", "class"))
+        every = tiles["bits"].to_pylist()
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for first, end in itertools.pairwise(bounds.tolist()):
+            n, component, side, keys, maps = (x[first:end] for x in (sizes, components, sides, classes, every))
+            by_size = bitmaps(maps)
+            # sizes ascend: partners of each class follow it, up to the largest that can be similar
+            for i, last in enumerate(np.searchsorted(n, 100 * n // percent, "right").tolist()):
+                at = np.arange(i + 1, last)
+                at = at[(component[at] != component[i]) & ((side[at] != side[i]) | (side[i] == 2))]
+                if not len(at):
+                    continue
+                bits = by_size[len(maps[i])]
+                most = most_shared(n[i], bits[i], n[at], bits[at])
+                at = at[100 * most >= percent * (n[i] + n[at] - most)]
+                a.append(np.full(len(at), keys[i]))
+                b.append(keys[at])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last tile so far may go on in the next batch.
+        rest = []
+        for batch in batches:
+            rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+            new = np.zeros(max(len(rows) - 1, 0), bool)
+            for tile in (np.asarray(rows[c]) for c in ("shingle", "i", "j")):
+                new |= tile[1:] != tile[:-1]
+            bounds = np.append(0, np.flatnonzero(new) + 1)
+            yield compare(rows, bounds)
+            rest = [rows.slice(bounds[-1])]
+        for rows in rest:
+            yield compare(rows, np.array([0, len(rows)]))
 
     return run
 
@@ -259,7 +275,8 @@ def tiles(met: DataFrame, profiles: DataFrame) -> DataFrame:
     rows = rows.select(
         "shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), side.alias("side"), "class", "component"
     )
-    return rows.join(profiles.select("class", "n", "bits"), "class")
+    rows = rows.join(profiles.select("class", "n", "bits"), "class")
+    return rows.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "n")
 
 
 def meeting(keys: DataFrame) -> DataFrame:
@@ -312,9 +329,7 @@ def near_duplicates(
         found = link(star_pairs(with_component(met, components), by), profiles, texts, size, percent)
         links = stage(found if links is None else links.union(found), run_folder(spark, "links"))
         components = connected_components(links)
-    candidates = tiles(with_component(met, components), profiles).groupBy("shingle", "i", "j").applyInArrow(
-        tile_candidates(percent), "a long, b long"
-    )
+    candidates = tiles(with_component(met, components), profiles).mapInArrow(tile_candidates(percent), "a long, b long")
     rest = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = link(rest, profiles, texts, size, percent)
     components = connected_components(links.union(rest))
