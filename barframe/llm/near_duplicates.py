@@ -324,11 +324,14 @@ def near_duplicates(
     profiles = stage(profiles, run_folder(spark, "set-profiles"))
     texts = plain.select(ref, F.col(text).alias("text"))
 
-    links, components = None, None
+    links, components, known = None, None, 0
     for by in (salt, F.lit(0), F.lit(0)):
         found = link(star_pairs(with_component(met, components), by), profiles, texts, size, percent)
         links = stage(found if links is None else links.union(found), run_folder(spark, "links"))
-        components = connected_components(links)
+        count = links.count()
+        if count == known:  # the tiles compare what is left
+            break
+        components, known = connected_components(links), count
     candidates = tiles(with_component(met, components), profiles).mapInArrow(tile_candidates(percent), "a long, b long")
     rest = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = link(rest, profiles, texts, size, percent)
