@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.llm.components import connected_components
@@ -155,7 +155,7 @@ def possible_pairs(percent: int) -> Callable:
                 folded = bitmaps([x, y])[min(len(x), len(y))]
                 most = int(most_shared(n, folded[0], m, folded[1:])[0])
                 keep.append(100 * most >= percent * (n + m - most))
-            yield batch.select(["a", "b", "ref_a", "ref_b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -226,17 +226,17 @@ def tile_candidates(percent: int) -> Callable:
     return run
 
 
-def link(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of classes (``a``, ``b``) that are similar.
+def allowed(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes (``a``, ``b``) whose sizes and bitmaps allow the similarity."""
+    side = lambda name: profiles.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(possible_pairs(percent), "a long, b long")
 
-    Only pairs that the bitmaps allow get their texts. A class with many
-    partners is dealt out to several tasks.
-    """
+
+def link(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of classes (``a``, ``b``) whose texts are similar. A class with many partners is dealt out to several tasks."""
     spark = texts.sparkSession
-    side = lambda name: profiles.select(*(F.col(c).alias(f"{c}_{name}" if c != "class" else name) for c in profiles.columns))
-    possible = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ref_a", "ref_b", "n_a", "n_b", "bits_a", "bits_b")
-    possible = possible.mapInArrow(possible_pairs(percent), "a long, b long, ref_a long, ref_b long")
-    possible = stage(possible, run_folder(spark, "possible-pairs"))
+    refs = lambda name: profiles.select(F.col("class").alias(name), F.col("ref").alias(f"ref_{name}"))
+    possible = stage(pairs.join(refs("a"), "a").join(refs("b"), "b"), run_folder(spark, "possible-pairs"))
     blocks = possible.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
     dealt = possible.join(blocks, "b").withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")))
     dealt = stage(dealt.drop("blocks"), run_folder(spark, "possible-pairs"))
@@ -279,16 +279,25 @@ def tiles(met: DataFrame, profiles: DataFrame) -> DataFrame:
     return rows.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "n")
 
 
-def meeting(keys: DataFrame) -> DataFrame:
-    """The rows of ``keys`` whose shingle several classes have.
+def shared_keys(keys: DataFrame, common: Column) -> DataFrame:
+    """The rows of ``keys`` whose shingle several classes have, with ``low``, ``high``, ``n`` and ``mark`` of these classes.
 
-    The shingles of a passage mostly have the same classes; one of them stands for all.
+    Rare shingles move to their task once; very common ones are summed up before they move.
     """
-    shared = keys.groupBy("shingle").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("class")).alias("mark")
-    )
-    shared = shared.where("low != high").groupBy("low", "high", "n", "mark").agg(F.min("shingle").alias("shingle"))
-    return keys.join(shared.select("shingle"), "shingle", "left_semi")
+    of_classes = {
+        "low": F.min("class"), "high": F.max("class"), "n": F.count("class"), "mark": F.bit_xor(F.xxhash64("class"))
+    }
+    same = Window.partitionBy("shingle")
+    rare = keys.where(~common).select("class", "shingle", *(value.over(same).alias(name) for name, value in of_classes.items()))
+    often = keys.where(common)
+    sums = often.groupBy("shingle").agg(*(value.alias(name) for name, value in of_classes.items())).where("low != high")
+    return rare.where("low != high").union(often.join(sums, "shingle").select(rare.columns))
+
+
+def meeting(shared: DataFrame) -> DataFrame:
+    """Classes and the shingles under which they meet: of shingles with the same classes, as in a passage, one stands for all."""
+    chosen = shared.groupBy("low", "high", "n", "mark").agg(F.min("shingle").alias("shingle"))
+    return shared.select("class", "shingle").join(chosen.select("shingle"), "shingle", "left_semi")
 
 
 def near_duplicates(
@@ -313,9 +322,8 @@ def near_duplicates(
     classes = members.where("n > 0").select("class", "firsts").dropDuplicates(["class"])
     keys = classes.select("class", F.explode("firsts").alias("shingle"))
     common = F.shiftrightunsigned("shingle", 64 - LEVEL_BITS) > 0
-    # Rare keys move to their task once; very common ones are summed up before they move.
-    met = meeting(keys.where(~common).repartition("shingle")).union(meeting(keys.where(common)))
-    met = stage(met, run_folder(spark, "shared-keys"))
+    shared = stage(shared_keys(keys, common), run_folder(spark, "shared-keys"))
+    met = stage(meeting(shared), run_folder(spark, "meeting-keys"))
     # Common ones are also dealt out, so that no task gets all classes that have one.
     salt = F.when(common, F.pmod("class", F.lit(SPREAD))).otherwise(0)
 
@@ -326,7 +334,8 @@ def near_duplicates(
 
     links, components, known = None, None, 0
     for by in (salt, F.lit(0), F.lit(0)):
-        found = link(star_pairs(with_component(met, components), by), profiles, texts, size, percent)
+        pairs = allowed(star_pairs(with_component(met, components), by), profiles, percent)
+        found = link(pairs, profiles, texts, size, percent)
         links = stage(found if links is None else links.union(found), run_folder(spark, "links"))
         count = links.count()
         if count == known:  # the tiles compare what is left
