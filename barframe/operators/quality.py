@@ -77,7 +77,7 @@ def quality_gate(tests: DataFrame) -> DataFrame:
 
 
 def ohlc_violations(prices: DataFrame) -> DataFrame:
-    """Stored rows breaking a bar rule, first rule that applies; NULL values, and rows without any price, never break one."""
+    """Stored rows breaking a bar rule, first rule that applies; a NULL value never breaks one."""
     prices_cols = ["open", "high", "low", "close", "adj_close"]
 
     def known(cond):
@@ -92,7 +92,7 @@ def ohlc_violations(prices: DataFrame) -> DataFrame:
         F.when(non_positive, F.lit("NON_POSITIVE"))
         .when(high_low, F.lit("HIGH_TOO_LOW"))
         .when(low_high, F.lit("LOW_TOO_HIGH"))
-        .when(known(F.col("volume") < 0) & F.coalesce(*prices_cols).isNotNull(), F.lit("NEGATIVE_VOLUME"))
+        .when(known(F.col("volume") < 0), F.lit("NEGATIVE_VOLUME"))
     )
     return prices.select("symbol", "trade_date", "load_ts", rule.alias("rule")).where(F.col("rule").isNotNull())
 

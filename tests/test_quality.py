@@ -59,10 +59,11 @@ def test_ohlc_rules_in_order(spark):
         ("D", 3.0, 5.0, 1.0, 2.0, 2.0, -5),
         ("E", None, None, None, None, None, None),
         ("F", 3.0, 5.0, 1.0, 2.0, 2.0, 10),
+        ("G", None, None, None, None, None, -5),
     ]
     data = [(D(2025, 1, 2), s, o, h, lo, c, a, v, LOAD) for s, o, h, lo, c, a, v in rows]
     out = {r.symbol: r.rule for r in quality.ohlc_violations(spark.createDataFrame(data, STOCK_PRICES)).collect()}
-    assert out == {"A": "NON_POSITIVE", "B": "HIGH_TOO_LOW", "C": "LOW_TOO_HIGH", "D": "NEGATIVE_VOLUME"}
+    assert out == {"A": "NON_POSITIVE", "B": "HIGH_TOO_LOW", "C": "LOW_TOO_HIGH", "D": "NEGATIVE_VOLUME", "G": "NEGATIVE_VOLUME"}
 
 
 def test_pairwise_correlation_matches_numpy(spark):
