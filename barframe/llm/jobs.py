@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from barframe.llm.quality_model import fit_quality_model, score_quality
 from barframe.llm.quality_rules import apply_quality_rules
 from barframe.llm.secret_scan import find_secrets
 from barframe.llm.url_trust import judge_urls
+from barframe.llm.vector_codes import encode_vectors, fit_codebooks
+from barframe.operators.joins import bounded_broadcast
+from barframe.session import run_folder
+from barframe.sources.store import stage
 
 # Verdicts on hosts and the start of their paths.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -118,3 +123,19 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(listed(base_spans).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Code and error of every vector, its label's total error, and a digest of the codebooks."""
+    vectors = table(spark, base, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors)
+    codes = stage(encode_vectors(vectors, books), run_folder(spark, "vector-codes"))
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    numbers = [] if books is None else books.ravel().tolist()
+    return codes.join(bounded_broadcast(totals), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
