@@ -17,6 +17,7 @@ from barframe.llm.pii import replace_personal_data
 from barframe.llm.quality_model import fit_quality_model, score_quality
 from barframe.llm.quality_rules import apply_quality_rules
 from barframe.llm.secret_scan import find_secrets
+from barframe.llm.toxicity import fit_toxicity, score_toxicity
 from barframe.llm.url_trust import judge_urls
 from barframe.llm.vector_codes import encode_vectors, fit_codebooks
 from barframe.operators.joins import bounded_broadcast
@@ -139,3 +140,13 @@ def vector_codes(spark: SparkSession, base: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, table(spark, base, "labels").where(~held_out).select("doc_id", "toxic"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
