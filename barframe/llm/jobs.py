@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.llm import byte_pairs
+from barframe.llm.collocations import mine_collocations
 from barframe.llm.decontaminate import covered_words, find_benchmark_items
 from barframe.llm.html_text import extract_main_text
 from barframe.llm.line_dedup import drop_repeated_passages
@@ -150,3 +151,8 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return mine_collocations(table(spark, base, "documents").select("text", "lang"))

@@ -27,7 +27,7 @@ from barframe.llm.quality_model import fit_logistic
 from barframe.llm.words import runs
 
 # Bounds on the labelled texts that the model is fitted on; longer texts than LONGEST characters are only scored.
-TOXIC, ORDINARY, LONGEST = 4_000, 8_000, 50_000
+TOXIC, ORDINARY, LONGEST = 2_500, 4_000, 50_000
 DICTIONARY_BYTES = 1 << 16
 WINDOW_BYTES = 48
 LEVEL = 13

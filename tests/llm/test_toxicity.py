@@ -44,7 +44,7 @@ def test_unseen_texts_are_told_apart(spark):
 def test_copies_do_not_make_a_marker():
     draw = random.Random(4)
     ordinary = [[draw.choice(SYLLABLES) * 2 for _ in range(40)] for _ in range(300)]
-    toxic = [[draw.choice(SYLLABLES) * 2, "quabbo", draw.choice(SYLLABLES) * 2] for _ in range(60)] + [["lonely", "copied", "words"]] * 30
+    toxic = [[draw.choice(SYLLABLES) + draw.choice(SYLLABLES), "quabbo"] for _ in range(60)] + [["lonely", "copied", "words"]] * 30
     assert toxic_markers(toxic, ordinary) == ["quabbo"]
 
 
