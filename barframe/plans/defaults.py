@@ -31,3 +31,6 @@ STALE_DAYS = 5
 COVERAGE_AS_OF = dt.date(2024, 12, 28)
 BACKTEST_FIRST_CUTOFF = dt.date(2023, 6, 30)
 BACKTEST_LAST_CUTOFF = dt.date(2024, 11, 30)
+
+# Tickers that the wide deliveries are fetched for.
+WIDE_TICKERS = ("IDXA", "IDXB", "IDXC", "IDXD", "IDXE")

@@ -26,7 +26,7 @@ from barframe.plans.defaults import (
 from barframe.schemas import FORECASTS, PRICES_WITH_FORECAST
 from barframe.session import run_folder
 from barframe.sources import read_table
-from barframe.sources.store import is_complete, read_back, replace_table, stage
+from barframe.sources.store import finish_overwrites, is_ready, mark_ready, overwrite_parts, read_back, replace_table, stage
 
 FORECAST_KEY = ["symbol", "ts", "model_name"]
 
@@ -95,6 +95,16 @@ def upsert_forecasts(spark: SparkSession, base: str, run_ts: dt.datetime = FOREC
     return upsert(read_table(spark, base, "forecasts"), new, FORECAST_KEY)
 
 
+def open_forecasts(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """The lasting forecast table at ``target``: created from the stored forecasts once, repaired after a stopped run."""
+    if is_ready(spark, target):
+        finish_overwrites(spark, target)
+    else:
+        replace_table(read_table(spark, base, "forecasts"), target)
+        mark_ready(spark, target)
+    return read_back(spark, target, FORECASTS)
+
+
 def train_and_forecast(
     spark: SparkSession,
     base: str,
@@ -115,8 +125,7 @@ def train_and_forecast(
     """
     work = run_folder(spark, "forecast")
     target = target or f"{work}/forecasts"
-    if not is_complete(spark, target):
-        replace_table(read_table(spark, base, "forecasts"), target)
+    open_forecasts(spark, base, target)
     rows = _training(spark, base, as_of, days)
     if rows.isEmpty():
         return read_back(spark, target, FORECASTS)
@@ -124,7 +133,7 @@ def train_and_forecast(
     predicted = fc.forecast_trend(model, horizon, TREND_MODEL, run_ts)
     if not predicted.isEmpty():
         merged = upsert(read_back(spark, target, FORECASTS), predicted, FORECAST_KEY)
-        replace_table(stage(merged, f"{work}/merged"), target)
+        overwrite_parts(merged, target)
     return read_back(spark, target, FORECASTS)
 
 

@@ -41,7 +41,7 @@ def record_history(spark: SparkSession, target: str, source: DataFrame, run_ts:
     months = month_list(updated.where((F.col("valid_to") == run) | (F.col("valid_from") == run)))
     kept = in_months(table.where(F.col("valid_to").isNotNull()), months).select(*STOCK_SNAPSHOT.fieldNames())
     fresh = in_months(with_month(updated, "trade_date"), months).select(*STOCK_SNAPSHOT.fieldNames())
-    overwrite_months(spark, target, kept.unionByName(fresh), "trade_date", stage_root)
+    overwrite_months(target, kept.unionByName(fresh), "trade_date")
     remove_own(spark, f"{stage_root}/updated")
 
 

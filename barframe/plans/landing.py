@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barframe.functions import normalize_symbol, parse_trade_date
 from barframe.operators import clean, deliveries, wide
 from barframe.operators import watchlists as wl
-from barframe.plans.defaults import LANDED_AS_OF, LOOKBACK_DAYS
+from barframe.plans.defaults import LANDED_AS_OF, LOOKBACK_DAYS, WIDE_TICKERS
 from barframe.session import run_folder
 from barframe.sources import read_table
 from barframe.sources.landed import read_landed, read_quotes
@@ -46,13 +46,13 @@ def normalize_symbols(spark: SparkSession, base: str) -> DataFrame:
 
 def unpivot_wide_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Wide frames as one raw text row per line and ticker."""
-    out = wide.unpivot_quotes(read_wide(spark, base))
+    out = wide.unpivot_quotes(read_wide(spark, base), WIDE_TICKERS)
     return out.drop("fetched_at")
 
 
 def coerce_wide_numbers(spark: SparkSession, base: str) -> DataFrame:
     """Wide text cells as numbers, junk as NULL, volume whole or NULL."""
-    out = wide.coerce_numbers(wide.unpivot_quotes(read_wide(spark, base)))
+    out = wide.coerce_numbers(wide.unpivot_quotes(read_wide(spark, base), WIDE_TICKERS))
     return out.select("batch_id", "seq", "symbol", "open", "high", "low", "close", "adj_close", "volume")
 
 
@@ -85,7 +85,7 @@ def clean_feed_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_wide_batches(spark: SparkSession, base: str) -> DataFrame:
     """Every landed wide frame cleaned into long typed bars."""
-    return wide.clean_wide(read_wide(spark, base))
+    return wide.clean_wide(read_wide(spark, base), WIDE_TICKERS)
 
 
 def read_landed_quotes(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barframe.operators import clean, deliveries, wide
 from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert
-from barframe.plans.defaults import LOAD_RUN_TS
+from barframe.plans.defaults import LOAD_RUN_TS, WIDE_TICKERS
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, STOCK_PRICES
 from barframe.session import run_folder, work_dir
 from barframe.sources import read_table
@@ -68,7 +68,7 @@ def merge_prices(spark: SparkSession, target: str, source: DataFrame, stage_root
     stored = spark.read.schema(with_month_schema(STOCK_PRICES)).parquet(target)
     affected = in_months(stored, months).select(*STOCK_PRICES.fieldNames())
     merged = upsert(affected, source, PRICE_KEY)
-    overwrite_months(spark, target, merged, "trade_date", stage_root)
+    overwrite_months(target, merged, "trade_date")
     remove_own(spark, f"{stage_root}/incoming")
 
 
@@ -136,7 +136,7 @@ def load_latest_batch(spark: SparkSession, base: str, run_ts: dt.datetime = LOAD
 def ingest_wide_batches(spark: SparkSession, base: str, run_ts: dt.datetime = LOAD_RUN_TS, target: str | None = None) -> DataFrame:
     """Clean every landed wide frame to long bars and merge them, oldest first, into the price table."""
     frames = read_wide(spark, base)
-    bars = wide.clean_wide(frames)
+    bars = wide.clean_wide(frames, WIDE_TICKERS)
     fetch = frames.groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))
     return load_into_prices(spark, base, bars.join(fetch, "batch_id"), run_ts, target).table
 

@@ -1,12 +1,12 @@
 """Writing job output: replace, reload, stage and merge into Parquet tables.
 
 Plain Parquet has no ``MERGE``. A merge here computes the new content of the
-partitions it touches, writes that to a staged copy, and then overwrites just
-those partitions from the staged copy (dynamic partition overwrite). Reading a
-table while overwriting it in the same plan would destroy it, which is why the
-staged copy exists; it is removed only after the overwrite succeeds. Tables
-that merge are partitioned by month, so a daily load rewrites a few months, not
-the whole history.
+partitions it touches, writes that to a staged copy beside the table, and then
+overwrites just those partitions from it (dynamic partition overwrite). The
+staged copy goes only after the overwrite has succeeded. If a run stops in
+between, the next one repeats the overwrite (:func:`finish_overwrites`) before
+it reads the table, so no row is lost. Tables that merge are partitioned by
+month, so a daily load rewrites a few months, not the whole history.
 """
 
 from __future__ import annotations
@@ -113,22 +113,68 @@ def mark_ready(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def _ticker_order(df: DataFrame, date_col: str) -> DataFrame:
-    """Sort rows by ticker and day inside each task (no shuffle), so every written
-    file carries tight ticker ranges for row-group skipping."""
-    return df.sortWithinPartitions("symbol", date_col) if "symbol" in df.columns else df
+def _file_order(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Sort rows inside each task (no shuffle), so that every file has tight ticker ranges for row-group skipping.
+
+    The partition column comes first: a partitioned write sorts by it, and keeps
+    the rows' order only if they have it already.
+    """
+    day = next((c for c in ("trade_date", "ts") if c in df.columns), None)
+    if "symbol" not in df.columns or day is None:
+        return df
+    return df.sortWithinPartitions(*([partition_by] if partition_by else []), "symbol", day)
+
+
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}.pending"
+
+
+def _put(staged: DataFrame, path: str, partition_by: str | None) -> None:
+    writer = _file_order(staged, partition_by).write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(path)
+
+
+def overwrite_parts(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the partitions that ``rows`` has (the whole table without ``partition_by``); others stay.
+
+    ``rows`` may be computed from the table itself.
+    """
+    spark = rows.sparkSession
+    folder = f"{_pending(path)}/{uuid.uuid4().hex[:12]}"
+    _put(stage(rows.hint("rebalance", partition_by) if partition_by else rows, folder), path, partition_by)
+    remove_own(spark, folder)
+
+
+def finish_overwrites(spark: SparkSession, path: str, partition_by: str | None = None) -> int:
+    """Repeat overwrites of the table at ``path`` that an earlier run staged in full but did not finish; their number.
+
+    Call it before reading a table that is about to be merged into. The old run's
+    copy stays where it is, with a marker that it was applied.
+    """
+    fs, folder = _fs(spark, _pending(path))
+    names = [f.getPath().toString() for f in fs.listStatus(folder) if f.isDirectory()] if fs.exists(folder) else []
+    todo = [n for n in names if is_complete(spark, n) and not exists(spark, f"{n}.applied")]
+    for name in todo:
+        _put(spark.read.parquet(name), path, partition_by)
+        marker_fs, marker = _fs(spark, f"{name}.applied")
+        marker_fs.create(marker, True).close()
+    return len(todo)
 
 
 def create_if_absent(spark: SparkSession, path: str, seed: DataFrame, date_col: str) -> bool:
     """Create a month-partitioned table from ``seed`` unless it was created before; True if created.
 
     The table is written first and marked ready afterwards, so a crash in
-    between only repeats the creation.
+    between only repeats the creation. An existing table is repaired first if
+    an earlier run stopped while writing to it.
     """
     if is_ready(spark, path):
+        finish_overwrites(spark, path, MONTH_COL)
         return False
     rows = with_month(seed, date_col).hint("rebalance", MONTH_COL)
-    _ticker_order(rows, date_col).write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
+    _file_order(rows, MONTH_COL).write.mode("overwrite").partitionBy(MONTH_COL).parquet(path)
     mark_ready(spark, path)
     return True
 
@@ -159,18 +205,6 @@ def in_months(df: DataFrame, months: list) -> DataFrame:
     return df.where(F.col(MONTH_COL).isin(months)) if months else df.limit(0)
 
 
-def overwrite_months(spark: SparkSession, path: str, rows: DataFrame, date_col: str, stage_root: str) -> None:
-    """Replace the months present in ``rows`` with ``rows``; other months are untouched.
-
-    ``rows`` is staged under ``stage_root`` first, so it may be computed from
-    the table it replaces.
-    """
-    staged_path = f"{stage_root.rstrip('/')}/staged-{uuid.uuid4().hex[:12]}"
-    staged = stage(_ticker_order(with_month(rows, date_col).hint("rebalance", MONTH_COL), date_col), staged_path)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COL)
-        .parquet(path)
-    )
-    remove_own(spark, staged_path)
+def overwrite_months(path: str, rows: DataFrame, date_col: str) -> None:
+    """Replace the months present in ``rows`` with ``rows``; other months are untouched."""
+    overwrite_parts(with_month(rows, date_col), path, MONTH_COL)

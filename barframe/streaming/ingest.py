@@ -17,10 +17,12 @@ from barframe.schemas import INDICATORS, PRICE_KEY, PRICE_VALUE_COLUMNS, QUOTE_F
 from barframe.sources.store import (
     MONTH_COL,
     exists,
+    finish_overwrites,
     in_months,
     is_ready,
     mark_ready,
     month_list,
+    overwrite_parts,
     remove_own,
     replace_table,
     stage,
@@ -129,6 +131,7 @@ def _read_prices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def init_prices(spark: SparkSession, paths: StreamPaths, stored: DataFrame) -> None:
     """Create the streamed price table from the stored prices (no lineage) unless it exists."""
     if is_ready(spark, paths.prices):
+        finish_overwrites(spark, paths.prices, MONTH_COL)
         return
     seeded = stored.select(
         *STOCK_PRICES.fieldNames(),
@@ -158,13 +161,12 @@ def merge_lines(lines: DataFrame, paths: StreamPaths, epoch_id: int, run_ts: dt.
     source = stage(source, f"{work}/incoming")
     stored = in_months(_read_prices(spark, paths), month_list(source)).drop(MONTH_COL)
     merged = upsert_newer(stored, source, PRICE_KEY, LINEAGE).withColumn(MONTH_COL, F.trunc("trade_date", "month"))
-    staged = stage(merged, f"{work}/merged")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COL).parquet(paths.prices)
+    overwrite_parts(merged, paths.prices, MONTH_COL)
     tickers = source.select("symbol").distinct()
     return tickers
 
 
-def refresh_indicators(spark: SparkSession, paths: StreamPaths, tickers: DataFrame, epoch_id: int, run_ts: dt.datetime) -> None:
+def refresh_indicators(spark: SparkSession, paths: StreamPaths, tickers: DataFrame, run_ts: dt.datetime) -> None:
     """Recompute the indicators of ``tickers`` over their full price history and replace
     their ticker buckets in the indicator table. A late trading day thus updates the
     indicators of every later day of its ticker."""
@@ -173,8 +175,7 @@ def refresh_indicators(spark: SparkSession, paths: StreamPaths, tickers: DataFra
     prices = _read_prices(spark, paths).drop(MONTH_COL).withColumn(BUCKET_COL, bucket)
     prices = prices.join(touched, BUCKET_COL, "left_semi").select(*STOCK_PRICES.fieldNames())
     rows = ind.indicators(prices, run_ts).withColumn(BUCKET_COL, bucket)
-    staged = stage(rows, f"{paths.staging}/epoch-{epoch_id}/indicators")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(paths.indicators)
+    overwrite_parts(rows, paths.indicators, BUCKET_COL)
 
 
 def init_indicators(spark: SparkSession, paths: StreamPaths, run_ts: dt.datetime) -> None:
@@ -200,7 +201,7 @@ QUALITY_SCHEMA = StructType(
 QUALITY_BUCKETS = 64
 
 
-def refresh_quality(lines: DataFrame, paths: StreamPaths, epoch_id: int) -> None:
+def refresh_quality(lines: DataFrame, paths: StreamPaths) -> None:
     """Recount the touched delivery batches from all their lines and replace their rows."""
     counts = deliveries.batch_quality(lines)
     bucket = F.pmod(F.hash("batch_id"), F.lit(QUALITY_BUCKETS))
@@ -211,8 +212,7 @@ def refresh_quality(lines: DataFrame, paths: StreamPaths, epoch_id: int) -> None
         kept = spark.read.schema(QUALITY_SCHEMA).parquet(paths.quality).join(touched, BUCKET_COL, "left_semi")
         kept = kept.join(counts.select("batch_id"), "batch_id", "left_anti")
         counts = kept.unionByName(counts)
-    staged = stage(counts.select(*QUALITY_SCHEMA.fieldNames()), f"{paths.staging}/epoch-{epoch_id}/quality")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(paths.quality)
+    overwrite_parts(counts.select(*QUALITY_SCHEMA.fieldNames()), paths.quality, BUCKET_COL)
     if not is_ready(spark, paths.quality):
         mark_ready(spark, paths.quality)
 
@@ -248,6 +248,8 @@ def ingest_stream(
 ):
     """Keep the price table (and optionally the indicators) merged with landed files."""
     init_prices(spark, paths, stored)
+    if with_indicators and is_ready(spark, paths.indicators):
+        finish_overwrites(spark, paths.indicators, BUCKET_COL)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         lines = keep_lines(batch, epoch_id, paths)
@@ -255,7 +257,7 @@ def ingest_stream(
         if with_indicators:
             # The first micro-batch builds the whole table; later ones refresh their tickers.
             if is_ready(spark, paths.indicators):
-                refresh_indicators(spark, paths, tickers, epoch_id, run_ts)
+                refresh_indicators(spark, paths, tickers, run_ts)
             else:
                 init_indicators(spark, paths, run_ts)
         remove_own(spark, f"{paths.staging}/epoch-{epoch_id}")
@@ -277,10 +279,10 @@ def quality_stream(
     """Keep per-batch quality counts current as landed files arrive."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        lines = keep_lines(batch, epoch_id, StreamPaths(f"{paths.root}/quality"))
-        refresh_quality(lines, paths, epoch_id)
-        remove_own(spark, f"{paths.staging}/epoch-{epoch_id}")
+        refresh_quality(keep_lines(batch, epoch_id, StreamPaths(f"{paths.root}/quality")), paths)
 
+    if is_ready(spark, paths.quality):
+        finish_overwrites(spark, paths.quality, BUCKET_COL)
     return run_stream(spark, landed_stream(spark, landing, pattern, files_per_trigger, fmt), paths, "quality", handle)
 
 
