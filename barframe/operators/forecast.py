@@ -16,7 +16,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -335,3 +335,86 @@ def with_forecast(prices: DataFrame, forecasts: DataFrame, watchlist: DataFrame,
         run.alias("load_ts"),
     )
     return actual.unionByName(predicted)
+
+
+def rolling_trends(rows: DataFrame, runs: list[dt.date], days: int = 365) -> DataFrame:
+    """The trend of every ticker at each run date, fitted on ``[run - days, run)``: one scan for any number of runs.
+
+    Least squares needs only a few sums. They are added up per trading day, and
+    a running total along each ticker's days is read off where a run's window
+    begins and where it ends; the difference is the window's sums. Output as of
+    :func:`fit_trend`, with ``run``; windows of fewer than two dates are left out.
+    """
+    origin = runs[len(runs) // 2]
+    x, y = F.datediff("trade_date", F.lit(origin)).cast("double"), F.col("close")
+    products = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    daily = rows.groupBy("symbol", F.col("trade_date").alias("day")).agg(*(F.sum(v).alias(c) for c, v in products.items()))
+    daily = daily.select("symbol", "day", F.lit(None).cast("date").alias("run"), F.lit(0).alias("side"), *products, F.lit(1).alias("dates"))
+    ends = [F.struct(F.lit(at).alias("day"), F.lit(run).alias("run"), F.lit(side).alias("side"))
+            for run in runs for at, side in ((run - dt.timedelta(days=days), -1), (run, 1))]
+    marks = rows.select("symbol").distinct().select("symbol", F.inline(F.array(*ends)))
+    marks = marks.select("symbol", "day", "run", "side", *(F.lit(0.0).alias(c) for c in products), F.lit(0).alias("dates"))
+    # A mark stands before the rows of its own day, so both ends are open to the left and closed to the right.
+    before = Window.partitionBy("symbol").orderBy("day", (F.col("side") == 0).cast("int")).rowsBetween(Window.unboundedPreceding, 0)
+    totals = daily.unionByName(marks).select(
+        "symbol",
+        "run",
+        "side",
+        *(F.sum(c).over(before).alias(c) for c in [*products, "dates"]),
+        F.max(F.when(F.col("side") == 0, F.col("day"))).over(before).alias("last_date"),
+    )
+    window = totals.where("side != 0").groupBy("symbol", "run").agg(
+        *(F.sum(F.col(c) * F.col("side")).alias(c) for c in [*products, "dates"]), F.max("last_date").alias("last_date")
+    )
+    n = F.col("n")
+    slope = (F.col("xy") - F.col("x") * F.col("y") / n) / (F.col("xx") - F.col("x") * F.col("x") / n)
+    fitted = window.where(F.col("dates") >= 2).withColumn("slope", slope)
+    last = F.datediff("last_date", F.lit(origin))
+    intercept = F.col("y") / n + F.col("slope") * (last - F.col("x") / n)
+    return fitted.select("symbol", "run", "slope", intercept.alias("intercept"), n.cast("bigint").alias("n_points"), "last_date")
+
+
+def best_models(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """For each ticker the model to publish: the one that has forecast it best.
+
+    Models compare on equal terms, by their mean error over the days that all of
+    a ticker's models have forecast and that have a close since. Without such
+    days the model trained last is taken. Ties go to the first name.
+    ``forecasts`` has each (symbol, ts, model_name) once, ``actuals`` each
+    (symbol, ts) with its close.
+    """
+    models = forecasts.groupBy("symbol", "model_name").agg(F.max("trained_at").alias("trained_at"))
+    number = models.groupBy("symbol").agg(F.count(F.lit(1)).alias("models"))
+    scored = forecasts.join(actuals.where(F.col("close").isNotNull()).select("symbol", "ts", "close"), ["symbol", "ts"])
+    shared = scored.groupBy("symbol", "ts").agg(F.count(F.lit(1)).alias("have"))
+    shared = shared.join(number, "symbol").where(F.col("have") == F.col("models")).select("symbol", "ts")
+    error = F.round(F.avg(F.abs(F.col("predicted_close") - F.col("close"))), 6).alias("error")
+    errors = scored.join(shared, ["symbol", "ts"], "left_semi").groupBy("symbol", "model_name").agg(error)
+    rank = F.struct(
+        F.coalesce("error", F.lit(0.0)).alias("error"),
+        F.when(F.col("error").isNull(), -F.unix_micros(F.col("trained_at").cast("timestamp"))).alias("age"),
+        "model_name",
+    )
+    # A ticker has an error for all of its models or for none, so the two never compare.
+    return models.join(errors, ["symbol", "model_name"], "left").groupBy("symbol").agg(F.min(rank)["model_name"].alias("model_name"))
+
+
+def skill_by_lead(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per model and days ahead: mean relative error, that of the last close known on the run day, and the skill.
+
+    ``forecasts`` has each (symbol, ts, model_name) once, ``closes`` each
+    (symbol, trade_date). The last close is looked up by running along each
+    ticker's closes and run days together, not by pairing them.
+    """
+    runs = forecasts.withColumn("run_day", F.to_date("trained_at")).where(F.col("ts") > F.col("run_day"))
+    marks = runs.select("symbol", F.col("run_day").alias("day")).distinct().withColumn("close", F.lit(None).cast("double"))
+    both = closes.select("symbol", F.col("trade_date").alias("day"), "close", F.lit(0).alias("mark")).unionByName(marks.withColumn("mark", F.lit(1)))
+    known = F.last("close", ignorenulls=True).over(Window.partitionBy("symbol").orderBy("day", "mark"))
+    naive = both.select("symbol", F.col("day").alias("run_day"), "mark", known.alias("naive")).where("mark = 1 and naive is not null").drop("mark")
+    actual = closes.where(F.col("close") > 0).select("symbol", F.col("trade_date").alias("ts"), F.col("close").alias("actual"))
+    rows = runs.join(naive, ["symbol", "run_day"]).join(actual, ["symbol", "ts"])
+    off = lambda column: F.avg(F.abs(F.col(column) - F.col("actual")) / F.col("actual"))
+    scores = rows.groupBy("model_name", F.datediff("ts", "run_day").alias("lead_d")).agg(
+        F.count(F.lit(1)).alias("n"), off("predicted_close").alias("error"), off("naive").alias("naive_error")
+    )
+    return scores.withColumn("skill", 1 - F.col("error") / F.when(F.col("naive_error") != 0, F.col("naive_error")))

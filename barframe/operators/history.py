@@ -186,3 +186,29 @@ def reconcile(prices: DataFrame, history: DataFrame) -> DataFrame:
     return j.select(
         "symbol", "trade_date", issue.alias("issue"), "price_close", "history_close", "price_volume", "history_volume"
     ).where(F.col("issue").isNotNull())
+
+
+def versions_from_deliveries(bars: DataFrame, check_cols=("close", "volume")) -> DataFrame:
+    """The history that a snapshot after every delivery would have left, in one pass.
+
+    ``bars`` are clean bars with ``batch_id`` and ``fetched_at``; of batches
+    fetched at the same instant the one with the greatest id counts. A key's
+    deliveries are lined up by fetch time, and each that differs from the one
+    before in a checked column (NULL equal to NULL) opens a version, which ends
+    where the next one begins. A key's window holds one row per delivery of one
+    trading day, so a ticker delivered very often is spread over its days.
+    """
+    values = [c for c in PRICE_COLUMNS if c not in (*KEY, "load_ts")]
+    latest = F.max(F.struct("batch_id", *values)).alias("_row")
+    rows = bars.groupBy(*KEY, "fetched_at").agg(latest).select(*KEY, "fetched_at", *[F.col(f"_row.{c}").alias(c) for c in values])
+    order = Window.partitionBy(*KEY).orderBy("fetched_at")
+    checked = F.struct(*check_cols)
+    opened = rows.withColumn("_before", F.lag(checked).over(order)).where(~checked.eqNullSafe(F.col("_before")) | F.col("_before").isNull())
+    start = F.col("fetched_at")
+    return opened.select(
+        *[start.alias(c) if c == "load_ts" else F.col(c) for c in PRICE_COLUMNS],
+        F.md5(F.concat("symbol", F.lit("-"), F.col("trade_date").cast("string"), F.lit("|"), start.cast("string"))).alias("scd_id"),
+        start.alias("updated_at"),
+        start.alias("valid_from"),
+        F.lead("fetched_at").over(order).alias("valid_to"),
+    )

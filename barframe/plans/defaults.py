@@ -34,3 +34,9 @@ BACKTEST_LAST_CUTOFF = dt.date(2024, 11, 30)
 
 # Tickers that the wide deliveries are fetched for.
 WIDE_TICKERS = ("IDXA", "IDXB", "IDXC", "IDXD", "IDXE")
+
+# The indicator model learns from closes before this day and forecasts from it on.
+INDICATOR_MODEL_SPLIT = dt.date(2024, 10, 1)
+# Fridays whose weekly forecast runs were missed while the 2025 deliveries arrived.
+CATCH_UP_FIRST = dt.date(2025, 1, 3)
+CATCH_UP_LAST = dt.date(2025, 12, 26)

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barframe.operators import history
+from barframe.operators.clean import clean_feed_ordered
+from barframe.operators.history import versions_from_deliveries
 from barframe.operators.merge import dedupe_stored
 from barframe.plans.defaults import HISTORY_INSTANT, LOAD_RUN_TS
 from barframe.schemas import STOCK_SNAPSHOT
 from barframe.session import run_folder
 from barframe.sources import read_table
 from barframe.sources.store import (
+    MONTH_COL,
     create_if_absent,
     in_months,
+    mark_ready,
     month_list,
     overwrite_months,
     read_partitioned,
     remove_own,
+    replace_table,
     stage,
     with_month,
     with_month_schema,
@@ -80,3 +85,16 @@ def reconcile_prices_history(spark: SparkSession, base: str) -> DataFrame:
     """Keys where stored prices and the open history version disagree or exist on one side only."""
     prices = dedupe_stored(read_table(spark, base, "stock_prices"), cluster_by=None)
     return history.reconcile(prices, read_table(spark, base, "stock_snapshot"))
+
+
+def rebuild_price_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Rebuild the whole history from the landed deliveries, as if a snapshot had followed each of them.
+
+    The stored history is not read: this is how to get one back that was lost,
+    or that missed snapshots.
+    """
+    target = target or f"{run_folder(spark, 'history')}/stock_snapshot"
+    versions = versions_from_deliveries(clean_feed_ordered(read_table(spark, base, "quote_feed")))
+    replace_table(with_month(versions, "trade_date"), target, MONTH_COL)
+    mark_ready(spark, target)
+    return read_partitioned(spark, target, STOCK_SNAPSHOT)
