@@ -40,3 +40,6 @@ INDICATOR_MODEL_SPLIT = dt.date(2024, 10, 1)
 # Fridays whose weekly forecast runs were missed while the 2025 deliveries arrived.
 CATCH_UP_FIRST = dt.date(2025, 1, 3)
 CATCH_UP_LAST = dt.date(2025, 12, 26)
+# The recurring load runs on the first of each month, from the month after the first deliveries until all are in.
+MONTHLY_FIRST = dt.date(2025, 2, 1)
+MONTHLY_RUNS = 13

@@ -31,23 +31,26 @@ from barframe.sources.store import (
 )
 
 
-def record_history(spark: SparkSession, target: str, source: DataFrame, run_ts: dt.datetime, stage_root: str) -> None:
-    """Record ``source`` (one row per key) in the month-partitioned history at ``target``.
+def record_history(spark: SparkSession, target: str, source: DataFrame, run_ts: dt.datetime, stage_root: str) -> int:
+    """Record ``source`` (one row per key) in the month-partitioned history at ``target``; the number of versions opened or closed.
 
-    Only open versions can change, so only they are read against the source.
-    The months in which a version was closed or opened are rewritten (closed
-    versions of those months plus their updated open versions); every other
-    month is left as it is.
+    Only open versions can change, so only they are read against the source, and
+    only the versions that close or open are staged. The months that these lie
+    in are rewritten; every other month is left as it is.
     """
     table = spark.read.schema(with_month_schema(STOCK_SNAPSHOT)).parquet(target)
-    opens = table.where(F.col("valid_to").isNull()).select(*STOCK_SNAPSHOT.fieldNames())
-    updated = stage(history.snapshot(opens, source, run_ts), f"{stage_root}/updated")
-    run = F.lit(run_ts).cast("timestamp_ntz")
-    months = month_list(updated.where((F.col("valid_to") == run) | (F.col("valid_from") == run)))
-    kept = in_months(table.where(F.col("valid_to").isNotNull()), months).select(*STOCK_SNAPSHOT.fieldNames())
-    fresh = in_months(with_month(updated, "trade_date"), months).select(*STOCK_SNAPSHOT.fieldNames())
-    overwrite_months(target, kept.unionByName(fresh), "trade_date")
-    remove_own(spark, f"{stage_root}/updated")
+    columns, run = STOCK_SNAPSHOT.fieldNames(), F.lit(run_ts).cast("timestamp_ntz")
+    after = history.snapshot(table.where(F.col("valid_to").isNull()).select(*columns), source, run_ts)
+    changes = stage(after.where((F.col("valid_to") == run) | (F.col("valid_from") == run)), f"{stage_root}/changes")
+    months = month_list(changes)
+    if months:
+        old = in_months(table, months).select(*columns)
+        still_open = old.where(F.col("valid_to").isNull()).join(changes.select(*history.KEY).distinct(), history.KEY, "left_anti")
+        kept = old.where(F.col("valid_to").isNotNull()).unionByName(still_open)
+        overwrite_months(target, kept.unionByName(changes), "trade_date")
+    count = changes.count()
+    remove_own(spark, f"{stage_root}/changes")
+    return count
 
 
 def snapshot_price_history(

@@ -9,15 +9,19 @@ join, and rewrites only the months it touches.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from barframe.functions import normalize_symbol, parse_trade_date
 from barframe.operators import clean, deliveries, wide
 from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert
-from barframe.plans.defaults import LOAD_RUN_TS, WIDE_TICKERS
+from barframe.operators.shaping import concat_quotes, lookback, sort_series
+from barframe.operators.watchlists import INGEST_KIND, watched
+from barframe.plans.defaults import LANDED_AS_OF, LOAD_RUN_TS, LOOKBACK_DAYS, MONTHLY_FIRST, MONTHLY_RUNS, WIDE_TICKERS
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, STOCK_PRICES
 from barframe.session import run_folder, work_dir
 from barframe.sources import read_table
@@ -25,7 +29,9 @@ from barframe.sources.landed import read_landed
 from barframe.sources.store import (
     MONTH_COL,
     create_if_absent,
+    create_named_table,
     ensure_table,
+    exists,
     in_months,
     month_list,
     overwrite_months,
@@ -37,6 +43,9 @@ from barframe.sources.store import (
 from barframe.sources.tables import read_wide, table_path
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class LoadResult:
     table: DataFrame
@@ -44,13 +53,18 @@ class LoadResult:
     total_rows: int
 
 
-def latest_deliveries(bars: DataFrame, run_ts: dt.datetime) -> DataFrame:
+DELIVERY_ORDER = ("fetched_at", "batch_id")
+LOADED_BATCHES = "kind string, batch_id long, fetched_at timestamp_ntz, loaded_at timestamp_ntz"
+LOADS = "loaded_at timestamp_ntz, rows_loaded long, total_rows long"
+
+
+def latest_deliveries(bars: DataFrame, run_ts: dt.datetime, order=DELIVERY_ORDER) -> DataFrame:
     """Per (symbol, trade_date), the clean values of the latest delivery, stamped ``run_ts``.
 
-    ``bars`` carry ``fetched_at`` and ``batch_id``; later fetches win, then
+    ``bars`` carry the ``order`` columns; by default later fetches win, then
     larger batch ids.
     """
-    latest = latest_per_key(bars, PRICE_KEY, ["fetched_at", "batch_id"], PRICE_VALUE_COLUMNS)
+    latest = latest_per_key(bars, PRICE_KEY, order, PRICE_VALUE_COLUMNS)
     return latest.select(
         *[F.col(f.name) for f in STOCK_PRICES.fields if f.name != "load_ts"],
         F.lit(run_ts).cast("timestamp_ntz").alias("load_ts"),
@@ -79,6 +93,7 @@ def load_into_prices(
     run_ts: dt.datetime,
     target: str | None = None,
     replace: bool = False,
+    order=DELIVERY_ORDER,
 ) -> LoadResult:
     """Create the price table if absent, merge clean ``bars`` (with fetch order) into it, report counts.
 
@@ -94,10 +109,28 @@ def load_into_prices(
         create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
     # Clean rows are counted while the merge runs, not by a second pass.
     loaded = Observation("rows_loaded")
-    source = latest_deliveries(bars.observe(loaded, F.count(F.lit(1)).alias("rows")), run_ts)
+    source = latest_deliveries(bars.observe(loaded, F.count(F.lit(1)).alias("rows")), run_ts, order)
     merge_prices(spark, target, source, f"{work}/staging")
     table = read_partitioned(spark, target, STOCK_PRICES)
-    return LoadResult(table, int(loaded.get.get("rows", 0)), table.count())
+    result = LoadResult(table, int(loaded.get.get("rows", 0)), table.count())
+    report_load(spark, target, run_ts, result)
+    return result
+
+
+def report_load(spark: SparkSession, target: str, run_ts: dt.datetime, result: LoadResult) -> None:
+    """Log a load's counts and add them to the table's list of loads."""
+    log.info("%s: %d rows loaded, %d rows in all", target, result.rows_loaded, result.total_rows)
+    row = spark.createDataFrame([(run_ts, result.rows_loaded, result.total_rows)], LOADS)
+    row.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_loads")
+
+
+def past_loads(spark: SparkSession, target: str) -> DataFrame:
+    """Every load into the price table at ``target``: when, rows loaded, and rows in all."""
+    return _read_list(spark, f"{target.rstrip('/')}_loads", LOADS)
+
+
+def _read_list(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def ingest_feed(spark: SparkSession, base: str, run_ts: dt.datetime = LOAD_RUN_TS, target: str | None = None) -> LoadResult:
@@ -147,3 +180,84 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
     feed = read_table(spark, base, "quote_feed")
     bars = clean.clean_feed_ordered(feed)
     return deliveries.load_summary(feed, bars, read_table(spark, base, "stock_prices"))
+
+
+def load_new(spark: SparkSession, base: str, run_ts: dt.datetime, target: str, kinds=("long", "wide")) -> LoadResult | None:
+    """Clean and merge the batches fetched before ``run_ts`` that no earlier run has taken; null if there are none.
+
+    ``<target>_batches`` lists the batches taken. It is extended after the merge,
+    so a run that stops in between is repeated with the same result. Without new
+    batches only the batch ids and fetch times are read, and nothing is written.
+    Deliveries fetched at the same instant apply long ones first.
+    """
+    sources = {"long": lambda: read_table(spark, base, "quote_feed"), "wide": lambda: read_wide(spark, base)}
+    create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
+    taken = _read_list(spark, f"{target.rstrip('/')}_batches", LOADED_BATCHES)
+    start, bars, batches = F.lit(run_ts).cast("timestamp_ntz"), [], []
+    for place, kind in enumerate(kinds):
+        lines = sources[kind]().where(F.col("fetched_at") < start)
+        ids = lines.groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))
+        ids = ids.join(taken.where(F.col("kind") == kind), "batch_id", "left_anti")
+        ids = stage(ids, f"{run_folder(spark, 'new-batches')}/{kind}")
+        oldest = ids.agg(F.min("fetched_at")).first()[0]
+        if oldest is None:
+            continue
+        # The fetch time lets the scan skip files and row groups of earlier loads.
+        lines = lines.where(F.col("fetched_at") >= F.lit(oldest)).join(bounded_broadcast(ids.select("batch_id")), "batch_id", "left_semi")
+        if kind == "long":
+            clean_bars = clean.clean_feed_ordered(lines)
+        else:
+            clean_bars = wide.clean_wide(lines, WIDE_TICKERS).join(bounded_broadcast(ids), "batch_id")
+        bars.append(clean_bars.select(*PRICE_KEY, *PRICE_VALUE_COLUMNS, "fetched_at", F.lit(place).alias("kind"), "batch_id"))
+        batches.append(ids.select(F.lit(kind).alias("kind"), "batch_id", "fetched_at", start.alias("loaded_at")))
+    if not batches:
+        return None
+    result = load_into_prices(spark, base, concat_quotes(bars), run_ts, target, order=("fetched_at", "kind", "batch_id"))
+    concat_quotes(batches).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_batches")
+    return result
+
+
+def load_new_batches(
+    spark: SparkSession, base: str, first: dt.date = MONTHLY_FIRST, runs: int = MONTHLY_RUNS, target: str | None = None
+) -> DataFrame:
+    """The recurring load, started at midnight on the first day of each month; returns the price table after the last run.
+
+    Each run takes only deliveries, long and wide, that none has taken before.
+    """
+    target = target or f"{run_folder(spark, 'recurring-load')}/stock_prices"
+    for k in range(runs):
+        month = first.month - 1 + k
+        load_new(spark, base, dt.datetime(first.year + month // 12, month % 12 + 1, 1), target)
+    return read_partitioned(spark, target, STOCK_PRICES)
+
+
+def reload_price_table(
+    spark: SparkSession,
+    base: str,
+    as_of: dt.date = LANDED_AS_OF,
+    days: int = LOOKBACK_DAYS,
+    run_ts: dt.datetime = LOAD_RUN_TS,
+    table: str = "raw.stock_prices",
+) -> DataFrame:
+    """Recreate the named price table and fill it with the last ``days`` days of every ingest ticker.
+
+    The schema is created if absent. Only lines of these tickers and days are
+    cleaned, so what lies outside them has no say in the adjusted-close
+    fallback. The clean rows are staged, merged into the empty table, counted,
+    and the stage is dropped. Nothing that the table held before is left, even
+    if no line is taken.
+    """
+    work = run_folder(spark, "reload")
+    feed = read_table(spark, base, "quote_feed")
+    lists = read_table(spark, base, "symbol_lists")
+    tickers = watched(lists, INGEST_KIND).select(F.col("symbol").alias("_ticker"))
+    wanted = lookback(feed.withColumn("trade_date", parse_trade_date("quote_ts")), as_of, days, as_of).drop("trade_date")
+    wanted = wanted.withColumn("_ticker", normalize_symbol("symbol")).join(bounded_broadcast(tickers), "_ticker", "left_semi")
+    staged = stage(clean.clean_feed_ordered(wanted.select(feed.columns)), f"{work}/staged")
+    create_named_table(spark, table, f"{work}/stock_prices", STOCK_PRICES)
+    rows = latest_deliveries(staged, run_ts)
+    sort_series(rows.repartition("symbol"), within_partitions=True).write.insertInto(table)
+    result = LoadResult(spark.table(table), staged.count(), spark.table(table).count())
+    report_load(spark, f"{work}/stock_prices", run_ts, result)
+    remove_own(spark, f"{work}/staged")
+    return result.table

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from barframe.session import work_dir
+
 MONTH_COL = "month"
 
 
@@ -76,6 +78,17 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     return True
 
 
+def create_named_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Create the schema of ``<schema>.<table>`` if absent, and the table, empty and stored at ``path``, in place of any old one.
+
+    ``path`` must be a folder of this run: files of the old table stay where they are, unnamed.
+    """
+    database = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{work_dir(spark)}/{database}.db'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
