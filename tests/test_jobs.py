@@ -92,8 +92,59 @@ def test_daily_chain_skips_forecasting_when_gate_stops(spark, tmp_path):
     _write(spark, folder, "forecasts", stored_fc, FORECASTS)
     _write(spark, folder, "symbol_lists", [(1, "main", "forecast", "AAA", dt.datetime(2025, 1, 1))], SYMBOL_LISTS)
     final = daily.daily_chain(spark, folder, run_ts=RUN, root=str(tmp_path / "run"))
-    rows = final.collect()
-    assert [(r.symbol, r.source, r.model_name) for r in rows] == [("AAA", "FORECAST", "fast_auto")]
+    assert final.collect() == [] and final.columns[0] == "symbol"  # the reporting table was never built
+    assert not os.path.exists(tmp_path / "run" / "forecasts")
+
+
+def test_daily_report_and_a_second_run(spark, tmp_path, monkeypatch):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    os.makedirs(folder)
+    _tables(spark, folder)
+    run = lambda ts: [tuple(r) for r in daily.daily_run_report(spark, folder, ts, 30, 5, root).collect()]
+    first = run(RUN)
+    assert [r[:2] for r in first] == list(enumerate(["load", "snapshot", "indicators", "tests", "forecast", "report_table"], 1))
+    assert [r[2:] for r in first] == [(85, "DONE"), (87, "DONE"), (85, "DONE"), (0, "PASS"), (10, "DONE"), (95, "DONE")]
+
+    # No new batch: neither prices nor history are written.
+    files = lambda: {n: sorted(os.listdir(os.path.join(root, n, m))) for n in ("stock_prices", "stock_snapshot") for m in os.listdir(os.path.join(root, n)) if "=" in m}
+    before = files()
+    again = run(RUN + dt.timedelta(days=1))
+    assert files() == before
+    assert [r[3] for r in again] == ["EMPTY", "DONE", "DONE", "PASS", "DONE", "DONE"]
+
+    # A failed test blocks forecasting; its tables stay as they were.
+    report = sorted(os.listdir(os.path.join(root, "prices_with_forecast")))
+    real = daily.ind.indicators
+    monkeypatch.setattr(daily.ind, "indicators", lambda prices, ts: real(prices, ts).withColumn("rsi_14", F.lit(None).cast("double")))
+    failed = run(RUN + dt.timedelta(days=2))
+    assert [r[2:] for r in failed[3:]] == [(1, "FAIL"), (None, "SKIPPED"), (None, "SKIPPED")]
+    assert sorted(os.listdir(os.path.join(root, "prices_with_forecast"))) == report
+
+
+def test_recurring_load_takes_each_batch_once(spark, data_root, tmp_path, monkeypatch):
+    base, target = os.path.join(data_root, "sf0.001"), str(tmp_path / "prices")
+    first = loads.load_new(spark, base, dt.datetime(2025, 6, 1), target)
+    rows = sorted(map(str, first.table.collect()))
+    assert loads.load_new(spark, base, dt.datetime(2025, 6, 1), target) is None
+    second = loads.load_new(spark, base, dt.datetime(2025, 7, 1), target)
+    assert second.rows_loaded > 0
+    taken = spark.read.parquet(f"{target}_batches")
+    assert taken.count() == taken.select("kind", "batch_id").distinct().count()
+    assert {r.loaded_at.month for r in taken.select("loaded_at").distinct().collect()} == {6, 7}
+    assert [r.rows_loaded for r in loads.past_loads(spark, target).orderBy("loaded_at").collect()] == [first.rows_loaded, second.rows_loaded]
+    assert sorted(map(str, second.table.collect())) != rows
+
+
+def test_named_table_keeps_nothing_old(spark, tmp_path):
+    day = "2025-12-31"
+    line = lambda symbol: (1, 1, 1, dt.datetime(2025, 12, 31), symbol, day, None, None, None, 2.0, None, 1.0)
+    for name, tickers in (("some", "AAA"), ("none", "[]")):
+        os.makedirs(tmp_path / name)
+        _write(spark, str(tmp_path / name), "quote_feed", [line("aaa "), line("BBB")], QUOTE_FEED)
+        _write(spark, str(tmp_path / name), "symbol_lists", [(1, "l", "ingest", tickers, RUN)], SYMBOL_LISTS)
+    load = lambda name: loads.reload_price_table(spark, str(tmp_path / name), table="trial.prices")
+    assert [(r.symbol, r.adj_close) for r in load("some").collect()] == [("AAA", 2.0)]
+    assert load("none").collect() == [] and spark.table("trial.prices").count() == 0
 
 
 def test_replace_keeps_only_the_load(spark, data_root, tmp_path):
