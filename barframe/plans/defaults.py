@@ -43,3 +43,6 @@ CATCH_UP_LAST = dt.date(2025, 12, 26)
 # The recurring load runs on the first of each month, from the month after the first deliveries until all are in.
 MONTHLY_FIRST = dt.date(2025, 2, 1)
 MONTHLY_RUNS = 13
+# Deliveries fetched in October 2025 turned out faulty and are withdrawn after the load.
+FAULTY_START, FAULTY_END = dt.date(2025, 10, 1), dt.date(2025, 11, 1)
+WITHDRAW_RUN_TS = dt.datetime(2026, 1, 2, 7, 0, 0)

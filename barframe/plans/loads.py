@@ -21,7 +21,17 @@ from barframe.operators.joins import bounded_broadcast
 from barframe.operators.merge import latest_per_key, upsert
 from barframe.operators.shaping import concat_quotes, lookback, sort_series
 from barframe.operators.watchlists import INGEST_KIND, watched
-from barframe.plans.defaults import LANDED_AS_OF, LOAD_RUN_TS, LOOKBACK_DAYS, MONTHLY_FIRST, MONTHLY_RUNS, WIDE_TICKERS
+from barframe.plans.defaults import (
+    FAULTY_END,
+    FAULTY_START,
+    LANDED_AS_OF,
+    LOAD_RUN_TS,
+    LOOKBACK_DAYS,
+    MONTHLY_FIRST,
+    MONTHLY_RUNS,
+    WIDE_TICKERS,
+    WITHDRAW_RUN_TS,
+)
 from barframe.schemas import PRICE_KEY, PRICE_VALUE_COLUMNS, STOCK_PRICES
 from barframe.session import run_folder, work_dir
 from barframe.sources import read_table
@@ -33,6 +43,7 @@ from barframe.sources.store import (
     ensure_table,
     exists,
     in_months,
+    is_ready,
     month_list,
     overwrite_months,
     read_partitioned,
@@ -182,8 +193,17 @@ def load_summary(spark: SparkSession, base: str) -> DataFrame:
     return deliveries.load_summary(feed, bars, read_table(spark, base, "stock_prices"))
 
 
-def load_new(spark: SparkSession, base: str, run_ts: dt.datetime, target: str, kinds=("long", "wide")) -> LoadResult | None:
-    """Clean and merge the batches fetched before ``run_ts`` that no earlier run has taken; null if there are none.
+def load_new(
+    spark: SparkSession,
+    base: str,
+    run_ts: dt.datetime,
+    target: str,
+    kinds=("long", "wide"),
+    before: dt.datetime | None = None,
+) -> LoadResult | None:
+    """Clean and merge the batches that no earlier run has taken (only those fetched ``before`` a time, if given).
+
+    Null if there are none.
 
     ``<target>_batches`` lists the batches taken. It is extended after the merge,
     so a run that stops in between is repeated with the same result. Without new
@@ -195,7 +215,9 @@ def load_new(spark: SparkSession, base: str, run_ts: dt.datetime, target: str, k
     taken = _read_list(spark, f"{target.rstrip('/')}_batches", LOADED_BATCHES)
     start, bars, batches = F.lit(run_ts).cast("timestamp_ntz"), [], []
     for place, kind in enumerate(kinds):
-        lines = sources[kind]().where(F.col("fetched_at") < start)
+        lines = sources[kind]()
+        if before:
+            lines = lines.where(F.col("fetched_at") < F.lit(before).cast("timestamp_ntz"))
         ids = lines.groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))
         ids = ids.join(taken.where(F.col("kind") == kind), "batch_id", "left_anti")
         ids = stage(ids, f"{run_folder(spark, 'new-batches')}/{kind}")
@@ -227,7 +249,8 @@ def load_new_batches(
     target = target or f"{run_folder(spark, 'recurring-load')}/stock_prices"
     for k in range(runs):
         month = first.month - 1 + k
-        load_new(spark, base, dt.datetime(first.year + month // 12, month % 12 + 1, 1), target)
+        start = dt.datetime(first.year + month // 12, month % 12 + 1, 1)
+        load_new(spark, base, start, target, before=start)
     return read_partitioned(spark, target, STOCK_PRICES)
 
 
@@ -261,3 +284,62 @@ def reload_price_table(
     report_load(spark, f"{work}/stock_prices", run_ts, result)
     remove_own(spark, f"{work}/staged")
     return result.table
+
+
+def withdraw(spark: SparkSession, base: str, batches: DataFrame, run_ts: dt.datetime, target: str) -> int:
+    """Take long deliveries back out of the price table at ``target``; the number of keys that change.
+
+    ``batches`` has their ``batch_id``. A key whose latest clean row is theirs
+    takes the latest row of the other deliveries, stamped ``run_ts``, or gets its
+    first stored rows back if there is no other. They join the lists of withdrawn
+    and of taken batches, so later loads leave them alone and withdrawing them
+    again does nothing.
+    """
+    gone_path = f"{target.rstrip('/')}_withdrawn"
+    gone = _read_list(spark, gone_path, "batch_id long, withdrawn_at timestamp_ntz")
+    now = F.lit(run_ts).cast("timestamp_ntz")
+    new = stage(batches.select("batch_id").distinct().join(gone, "batch_id", "left_anti"), f"{run_folder(spark, 'withdraw')}/batches")
+    if new.isEmpty():
+        return 0
+    work = run_folder(spark, "withdraw")
+    feed = read_table(spark, base, "quote_feed")
+    bars = clean.clean_feed_ordered(feed).join(bounded_broadcast(gone.select("batch_id").distinct()), "batch_id", "left_anti")
+    bars = bars.join(bounded_broadcast(new.withColumn("_faulty", F.lit(True))), "batch_id", "left")
+    row = F.struct(*DELIVERY_ORDER, *PRICE_VALUE_COLUMNS)
+    keys = bars.groupBy(*PRICE_KEY).agg(
+        F.max(F.when(F.col("_faulty"), F.struct(*DELIVERY_ORDER))).alias("faulty"), F.max(F.when(F.col("_faulty").isNull(), row)).alias("other")
+    )
+    latest = F.struct(*(F.col(f"other.{c}") for c in DELIVERY_ORDER))
+    changed = stage(keys.where(F.col("faulty").isNotNull() & (F.col("other").isNull() | (F.col("faulty") > latest))), f"{work}/changed")
+    months = month_list(changed)
+    if months:
+        columns = STOCK_PRICES.fieldNames()
+        old = in_months(spark.read.schema(with_month_schema(STOCK_PRICES)).parquet(target), months).select(*columns)
+        other = changed.where(F.col("other").isNotNull()).select(*PRICE_KEY, "other.*").withColumn("load_ts", now).select(*columns)
+        alone = changed.where(F.col("other").isNull()).select(*PRICE_KEY)
+        first = read_table(spark, base, "stock_prices").join(alone, PRICE_KEY, "left_semi").select(*columns)
+        overwrite_months(target, upsert(old.join(alone, PRICE_KEY, "left_anti"), other, PRICE_KEY).unionByName(first), "trade_date")
+    ids = feed.join(bounded_broadcast(new), "batch_id", "left_semi").groupBy("batch_id").agg(F.max("fetched_at").alias("fetched_at"))
+    taken = _read_list(spark, f"{target.rstrip('/')}_batches", LOADED_BATCHES).where("kind = 'long'")
+    ids = stage(ids.join(taken, "batch_id", "left_anti").select(F.lit("long").alias("kind"), "batch_id", "fetched_at", now.alias("loaded_at")), f"{work}/taken")
+    ids.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_batches")
+    new.withColumn("withdrawn_at", now).coalesce(1).write.mode("append").parquet(gone_path)
+    return changed.count()
+
+
+def withdraw_deliveries(
+    spark: SparkSession,
+    base: str,
+    start: dt.date = FAULTY_START,
+    end: dt.date = FAULTY_END,
+    run_ts: dt.datetime = WITHDRAW_RUN_TS,
+    target: str | None = None,
+) -> DataFrame:
+    """Undo the deliveries fetched in ``[start, end)``; returns the price table, which is loaded first if it is new."""
+    target = target or f"{run_folder(spark, 'withdraw')}/stock_prices"
+    if not is_ready(spark, target):
+        load_new(spark, base, LOAD_RUN_TS, target, kinds=("long",))
+    create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
+    feed = read_table(spark, base, "quote_feed").where((F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("fetched_at") < F.lit(end).cast("timestamp_ntz")))
+    withdraw(spark, base, feed.select("batch_id"), run_ts, target)
+    return read_partitioned(spark, target, STOCK_PRICES)

@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from barframe.plans import analytics, checks, daily, forecasting, history, landing, loads, returns
+from barframe.plans import analytics, checks, daily, files, forecasting, history, landing, loads, returns
 from barframe.session import build_session
 from barframe.streaming import jobs as streaming_jobs
 
-MODULES = [analytics, landing, loads, checks, history, forecasting, returns, streaming_jobs, daily]
+MODULES = [analytics, landing, loads, checks, history, forecasting, returns, streaming_jobs, daily, files]
 
 
 def find_job(name: str):

@@ -123,10 +123,10 @@ def test_daily_report_and_a_second_run(spark, tmp_path, monkeypatch):
 
 def test_recurring_load_takes_each_batch_once(spark, data_root, tmp_path, monkeypatch):
     base, target = os.path.join(data_root, "sf0.001"), str(tmp_path / "prices")
-    first = loads.load_new(spark, base, dt.datetime(2025, 6, 1), target)
+    first = loads.load_new(spark, base, dt.datetime(2025, 6, 1), target, before=dt.datetime(2025, 6, 1))
     rows = sorted(map(str, first.table.collect()))
-    assert loads.load_new(spark, base, dt.datetime(2025, 6, 1), target) is None
-    second = loads.load_new(spark, base, dt.datetime(2025, 7, 1), target)
+    assert loads.load_new(spark, base, dt.datetime(2025, 6, 1), target, before=dt.datetime(2025, 6, 1)) is None
+    second = loads.load_new(spark, base, dt.datetime(2025, 7, 1), target, before=dt.datetime(2025, 7, 1))
     assert second.rows_loaded > 0
     taken = spark.read.parquet(f"{target}_batches")
     assert taken.count() == taken.select("kind", "batch_id").distinct().count()
