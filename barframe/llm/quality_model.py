@@ -12,6 +12,7 @@ documents at most; scoring reads every document.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from barframe.llm.boosting import Trees, fit_trees, sigmoid
 from barframe.llm.words import ALPHANUMERIC, hash_words, runs
 
 WORD_BITS = 18
+BLOCK_WORDS = 1 << 20
 # The text view also sees how words begin, which covers forms of a word that no labelled document has.
 STEM_BYTES = 5
 LABELLED = 12_000
@@ -50,17 +52,31 @@ class Bags:
     words: np.ndarray
     bounds: np.ndarray
 
+    def blocks(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Runs of documents with a bounded number of words, so that what is computed for each word stays small."""
+        cuts = np.unique(np.append(np.searchsorted(self.bounds, np.arange(0, self.bounds[-1], BLOCK_WORDS)), len(self.bounds) - 1))
+        for first, end in itertools.pairwise(np.unique(np.append(0, cuts)).tolist()):
+            bounds = self.bounds[first : end + 1]
+            yield first, end, self.words[bounds[0] : bounds[-1]], bounds - bounds[0]
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        total = np.append(0, np.cumsum(weights[self.words]))
-        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+        found = np.zeros(len(self.bounds) - 1)
+        for first, end, words, bounds in self.blocks():
+            total = np.append(0, np.cumsum(weights[words]))
+            found[first:end] = total[bounds[1:]] - total[bounds[:-1]]
+        return found
 
     def sums(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.words, np.repeat(per_row, np.diff(self.bounds)), 1 << WORD_BITS)
+        found = np.zeros(1 << WORD_BITS)
+        for first, end, words, bounds in self.blocks():
+            found += np.bincount(words, np.repeat(per_row[first:end], np.diff(bounds)), 1 << WORD_BITS)
+        return found
 
     def take(self, rows: np.ndarray) -> Bags:
         lengths = np.diff(self.bounds)[rows]
         ends = np.cumsum(lengths)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.bounds[rows] - ends + lengths, lengths)
+        at = np.repeat((self.bounds[rows] - ends + lengths).astype(np.int32), lengths)
+        at += np.arange(len(at), dtype=np.int32)
         return Bags(self.words[at], np.append(0, ends))
 
 
