@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,14 +30,13 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-BUCKETS = 65536
 NO_RANK = 2**31 - 1
 # Bound on the words sent to every task (about 30 bytes each).
-TABLE_WORDS = 1_000_000
-# Longer words are merged with a queue, whose time does not grow with the square of their length.
-FOLD_BYTES = 64
-# Documents whose words a task looks up together.
-ROWS_AT_ONCE = 500
+TABLE_WORDS = 500_000
+# The fold takes time in the square of a word's length: days for a word of megabytes. Such words are merged with a queue.
+FOLD_BYTES = 4096
+# Words that a task looks up together.
+WORDS_AT_ONCE = 2_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -48,71 +46,77 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: hashed buckets of maps, as Spark searches a map from its start.
+    """The merges as one literal struct: from two ids that may stand side by side to the id of both together.
 
-    Pieces are strings with one character per byte.
+    The pair (a, b) is at ``place[a] + b`` of ``merged``, if ``owner`` names a
+    there. Places are chosen so that no two pairs meet. ``bytes`` has the id of
+    every single byte.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
+    partners: dict[int, dict[int, int]] = {}
     for piece, rank in ranks.items():
-        key = piece.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+        for cut in range(1, len(piece)):
+            first, second = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if first is not None and second is not None:
+                partners.setdefault(first, {})[second] = rank
+    ids = max(ranks.values()) + 1
+    place, owner, merged = [NO_RANK // 2] * ids, np.full(2 * ids, -1), np.zeros(2 * ids, int)
+    at = 0  # each search goes on where the last one ended
+    for first, pairs in sorted(partners.items(), key=lambda item: -len(item[1])):
+        seconds = np.array(list(pairs))
+        while True:
+            if at + 64 + ids > len(owner):
+                owner, merged = np.append(owner, np.full(ids, -1)), np.append(merged, np.zeros(ids, int))
+            free = np.flatnonzero((owner[at + np.arange(64)[:, None] + seconds] < 0).all(1))
+            if len(free):
+                break
+            at += 64
+        at += int(free[0])
+        place[first] = at
+        owner[at + seconds], merged[at + seconds] = first, list(pairs.values())
+    end = int(np.flatnonzero(owner >= 0).max(initial=0)) + 1
+    table = {
+        "bytes": [ranks[bytes([b])] for b in range(256)], "place": place, "owner": owner[:end].tolist(), "merged": merged[:end].tolist()
+    }
+    return F.from_json(F.lit(json.dumps(table)), ", ".join(f"{name} array<int>" for name in table))
+
+
+def fold_merges(word: Column, table: Column) -> Column:
+    """Token ids of one word: merge the adjacent pair of lowest rank until none is in the vocabulary.
+
+    ``table`` is a ``rank_map``. An id is its piece's rank, so the lowest rank is also the id of the merged pair.
+    """
+    none = F.array().cast("array<int>")
 
+    def rank(a: Column, b: Column) -> Column:
+        at = F.get(table["place"], a) + b
+        return F.when(F.get(table["owner"], at) == a, F.get(table["merged"], at)).otherwise(NO_RANK)
 
-def rank_in(table: Column) -> Callable[[Column], Column]:
-    """Lookup of a piece's rank in the literal rank map; NO_RANK if it has none."""
+    def merged(state: Column) -> Column:
+        ids, ranks = state["ids"], state["ranks"]
 
-    def lookup(piece: Column) -> Column:
-        bucket = F.get(table, (F.crc32(piece) % BUCKETS).cast("int"))
-        return F.coalesce(F.try_element_at(bucket, piece), F.lit(NO_RANK))
+        def at(k: Column, new: Column) -> Column:
+            before = F.when(k > 1, F.array(rank(F.get(ids, k - 2), new))).otherwise(none)
+            after = F.when(k < F.size(ranks), F.array(rank(new, F.get(ids, k + 1)))).otherwise(none)
+            return F.struct(
+                F.concat(F.slice(ids, F.lit(1), k - 1), F.array(new), F.slice(ids, k + 2, F.size(ids))).alias("ids"),
+                F.concat(
+                    F.slice(ranks, F.lit(1), F.greatest(k - 2, F.lit(0))), before, after, F.slice(ranks, k + 2, F.size(ranks))
+                ).alias("ranks"),
+            )
 
-    return lookup
+        def lowest(new: Column) -> Column:
+            found = let(F.array_position(ranks, new).cast("int"), lambda k: at(k, new))
+            return F.when(F.coalesce(new, F.lit(NO_RANK)) == NO_RANK, state).otherwise(found)
 
+        return let(F.array_min(ranks), lowest)
 
-def fold_merges(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Token ids of one word: merge the adjacent pair of lowest rank until none is in the vocabulary."""
-    as_bytes = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-    none = F.array().cast("array<int>")
+    def folded(ids: Column) -> Column:
+        pairs = F.transform(F.slice(ids, F.lit(1), F.size(ids) - 1), lambda a, i: rank(a, F.get(ids, i + 1)))
+        return let(pairs, lambda ranks: F.aggregate(
+            ranks, F.struct(ids.alias("ids"), ranks.alias("ranks")), lambda state, _: merged(state), lambda state: state["ids"]))
 
-    def merged(state: Column) -> Column:
-        pieces, ranks = state["pieces"], state["ranks"]
-
-        def at(k: Column) -> Column:
-            def joined(new: Column) -> Column:
-                before = F.when(k > 1, F.array(rank(F.concat(F.get(pieces, k - 2), new)))).otherwise(none)
-                after = F.when(k < F.size(ranks), F.array(rank(F.concat(new, F.get(pieces, k + 1))))).otherwise(none)
-                return F.struct(
-                    F.concat(
-                        F.slice(pieces, F.lit(1), k - 1), F.array(new), F.slice(pieces, k + 2, F.size(pieces))
-                    ).alias("pieces"),
-                    F.concat(
-                        F.slice(ranks, F.lit(1), F.greatest(k - 2, F.lit(0))),
-                        before,
-                        after,
-                        F.slice(ranks, k + 2, F.size(ranks)),
-                    ).alias("ranks"),
-                )
-
-            return let(F.concat(F.get(pieces, k - 1), F.get(pieces, k)), joined)
-
-        lowest = F.array_min(ranks)
-        return F.when(
-            F.coalesce(lowest, F.lit(NO_RANK)) == NO_RANK, state
-        ).otherwise(let(F.array_position(ranks, lowest).cast("int"), at))
-
-    def folded(pieces: Column) -> Column:
-        pairs = F.transform(
-            F.slice(pieces, F.lit(1), F.size(pieces) - 1),
-            lambda p, i: rank(F.concat(p, F.get(pieces, i + 1))),
-        )
-        start = F.struct(pieces.alias("pieces"), pairs.alias("ranks"))
-        return F.aggregate(pairs, start, lambda state, _: merged(state), lambda s: F.transform(s["pieces"], rank))
-
-    def encoded(text: Column) -> Column:
-        return let(rank(text), lambda whole: F.when(whole < NO_RANK, F.array(whole)).otherwise(
-            let(F.split(text, ""), folded)))
-
-    return let(as_bytes, encoded)
+    as_bytes = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
+    return let(F.transform(as_bytes, lambda b: F.get(table["bytes"], F.ascii(b))), folded)
 
 
 def frequent_words(words: DataFrame, limit: int) -> DataFrame:
@@ -137,9 +141,10 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def look_up(table, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function that replaces ``words`` by ``ids`` and ``rare``.
+    """Task function that replaces ``words`` by ``parts``, ``rare`` and ``order``.
 
-    Id -k stands for the k-th word in ``rare``, the document's words that are not in the table.
+    ``rare`` has the document's distinct words that are not in the table, and
+    ``order`` their places in it as they occur; ``parts`` are the ids before, between and after them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,47 +152,60 @@ def look_up(table, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
         queue = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         known, offsets, values = table.value
-        for whole in batches:
-            for first in range(0, len(whole), ROWS_AT_ONCE):
-                batch = whole.slice(first, ROWS_AT_ONCE)
-                lists = batch.column("words")
-                words, doc = lists.flatten(), np.repeat(np.arange(len(batch)), lists.value_lengths())
-                code = np.asarray(pc.fill_null(pc.index_in(words, value_set=known), -1), np.int64)
-                starts, lengths = offsets[code], offsets[code + 1] - offsets[code]
-                other = np.flatnonzero(code < 0)
-                rare: list[list[str]] = [[] for _ in range(len(batch))]
-                own, place, end = [], {}, len(values)
-                for i, d, word in zip(other, doc[other].tolist(), words.take(pa.array(other)).to_pylist(), strict=True):
-                    if (d, word) not in place:
-                        if len(word.encode()) > FOLD_BYTES:
-                            ids = queue.encode_ordinary(word)
-                        else:
-                            rare[d].append(word)
-                            ids = [-len(rare[d])]
-                        own += ids
-                        place[d, word] = end, len(ids)
-                        end += len(ids)
-                    starts[i], lengths[i] = place[d, word]
-                ids = np.append(values, np.array(own, np.int32))[ragged(starts, lengths)]
-                bounds = np.append(0, np.cumsum(np.bincount(doc, lengths, len(batch)))).astype(np.int32)
-                kept = [name for name in batch.schema.names if name != "words"]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(name) for name in kept),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids, pa.int32())),
-                        pa.array(rare, pa.list_(pa.string())),
-                    ],
-                    names=[*kept, "ids", "rare"],
-                )
+        for batch in (piece for whole in batches for piece in by_words(whole)):
+            lists = batch.column("words")
+            words, ends = lists.flatten(), np.cumsum(np.asarray(lists.value_lengths(), np.int64))
+            code = np.asarray(pc.fill_null(pc.index_in(words, value_set=known), -1), np.int64)
+            starts, lengths = offsets[code], offsets[code + 1] - offsets[code]
+            other = np.flatnonzero(code < 0)
+            rare: list[dict[str, int]] = [{} for _ in range(len(batch))]
+            order, own, folded = [], [], np.ones(len(other), bool)
+            of = np.searchsorted(ends, other, "right").tolist()
+            for k, (doc, word) in enumerate(zip(of, words.take(pa.array(other)).to_pylist(), strict=True)):
+                if len(word) > FOLD_BYTES // 4 and len(word.encode()) > FOLD_BYTES:
+                    ids = queue.encode_ordinary(word)
+                    starts[other[k]], lengths[other[k]], folded[k] = len(values) + len(own), len(ids), False
+                    own += ids
+                else:
+                    order.append(rare[doc].setdefault(word, len(rare[doc])))
+            ids = np.append(values, np.array(own, np.int32))[ragged(starts, lengths)]
+            # A part ends before every rare word and at the end of every document.
+            other = other[folded]
+            cuts = np.sort(np.append(2 * other + 1, 2 * ends)) // 2
+            inner = np.append(0, np.append(0, np.cumsum(lengths))[cuts])
+            count = np.append(0, np.cumsum(np.bincount(np.searchsorted(ends, other, "right"), minlength=len(batch))))
+            parts = pa.ListArray.from_arrays(pa.array(inner, pa.int32()), pa.array(ids, pa.int32()))
+            kept = [name for name in batch.schema.names if name != "words"]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(name) for name in kept),
+                    pa.ListArray.from_arrays(pa.array(count + np.arange(len(count)), pa.int32()), parts),
+                    pa.array([list(found) for found in rare], pa.list_(pa.string())),
+                    pa.ListArray.from_arrays(pa.array(count, pa.int32()), pa.array(order, pa.int32())),
+                ],
+                names=[*kept, "parts", "rare", "order"],
+            )
 
     return run
 
 
+def by_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``WORDS_AT_ONCE`` words; a longer document is a piece of its own."""
+    before = np.append(0, np.cumsum(np.asarray(batch.column("words").value_lengths(), np.int64)))
+    first = 0
+    while first < len(batch):
+        end = max(first + 1, int(np.searchsorted(before, before[first] + WORDS_AT_ONCE, "right")) - 1)
+        yield batch.slice(first, end - first)
+        first = end
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", table_words: int = TABLE_WORDS) -> DataFrame:
     """``docs`` with its text column replaced by ``ids``, the token ids of the whole text.
 
-    A null or empty text has no ids. Rows keep their other columns; one named
-    ``ids``, ``rare`` or ``words`` is replaced. Repeated rows stay repeated.
+    The vocabulary must be a trained one, in which merging a piece's own bytes
+    gives the piece. A null or empty text has no ids, and an empty table gives
+    an empty one. Rows keep their other columns; one named ``ids``, ``parts``,
+    ``rare``, ``order`` or ``words`` is replaced. Repeated rows stay repeated.
     """
     spark = docs.sparkSession
     split = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
@@ -195,28 +213,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", table_w
     common = frequent_words(words.where(F.octet_length("word") <= FOLD_BYTES), table_words)
     literal = rank_map(ranks)
 
-    def folded(word: Column) -> Column:
-        return let(literal, lambda table: fold_merges(word, rank_in(table)))
-
-    found = common.repartition(spark.sparkContext.defaultParallelism * 2).select("word", folded(F.col("word")).alias("ids")).toArrow()
+    folded = let(literal, lambda table: fold_merges(F.col("word"), table))
+    found = common.repartition(spark.sparkContext.defaultParallelism * 2).select("word", folded.alias("ids")).toArrow()
     ids = found["ids"].combine_chunks()
     offsets = np.append(0, np.cumsum(np.asarray(ids.value_lengths(), np.int64))).astype(np.int64)
     table = (found["word"].combine_chunks(), np.append(offsets, offsets[-1]), np.asarray(ids.flatten(), np.int32))
-    rest = [c for c in docs.columns if c not in (text, "words", "ids", "rare")]
+    rest = [c for c in docs.columns if c not in (text, "words", "ids", "parts", "rare", "order")]
     rows = docs.select(*rest, split.alias("words"))
-    schema = T.StructType(
-        [*docs.select(*rest).schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("rare", T.ArrayType(T.StringType()))]
-    )
+    added = T.StructType.fromDDL("parts array<array<int>>, rare array<string>, order array<int>")
     context = spark.sparkContext
-    found_ids = rows.mapInArrow(look_up(context.broadcast(table), context.broadcast(ranks)), schema)
-    encoded = let(
-        literal,
-        lambda ranks_: let(
-            F.transform("rare", lambda word: fold_merges(word, rank_in(ranks_))),
-            lambda own: F.flatten(F.transform("ids", lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get(own, -i - 1)))),
-        ),
+    looked_up = rows.mapInArrow(
+        look_up(context.broadcast(table), context.broadcast(ranks)), T.StructType([*docs.select(*rest).schema, *added])
     )
-    return found_ids.select(*rest, F.when(F.size("rare") == 0, F.col("ids")).otherwise(encoded).alias("ids"))
+    own = let(literal, lambda table: F.transform("rare", lambda word: fold_merges(word, table)))
+    joined = let(own, lambda own: F.flatten(F.transform(
+        "parts", lambda part, i: F.when(i < F.size("order"), F.concat(part, F.get(own, F.get("order", i)))).otherwise(part))))
+    return looked_up.select(*rest, F.when(F.size("rare") == 0, F.get("parts", F.lit(0))).otherwise(joined).alias("ids"))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
