@@ -158,6 +158,7 @@ def look_up(table, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             code = np.asarray(pc.fill_null(pc.index_in(words, value_set=known), -1), np.int64)
             starts, lengths = offsets[code], offsets[code + 1] - offsets[code]
             other = np.flatnonzero(code < 0)
+            lengths[other] = 0
             rare: list[dict[str, int]] = [{} for _ in range(len(batch))]
             order, own, folded = [], [], np.ones(len(other), bool)
             of = np.searchsorted(ends, other, "right").tolist()

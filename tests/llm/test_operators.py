@@ -26,9 +26,9 @@ def test_tokens_match_tiktoken(spark, ranks):
     import tiktoken
 
     library = tiktoken.Encoding("t", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    texts = [None, "", "  a b \n\n", "the the unseenword thethe", "été 漢字 😀 it's 12345", "x" * 5_000, "<|endoftext|>", "a  b"]
+    texts = [None, "", "  a b \n\n", "the the unseenword thethe", "été 漢字 😀 it's 12345", "x" * 5_000, "<|endoftext|>", "a  b", " often" * 9 + " seldomly" + " often"]
     docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], DOCS)
-    for table_words in (10**6, 2):
+    for table_words in (10**6, 3):
         rows = byte_pairs.encode(docs, ranks, table_words=table_words).withColumn("bytes", byte_pairs.decode(F.col("ids"), ranks)).collect()
         assert len(rows) == len(texts) + 1
         for row in rows:
