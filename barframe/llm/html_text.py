@@ -31,10 +31,11 @@ SAMPLE_PAGES = 300
 TRAINING_PAGES = 700
 
 INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style noscript template title svg math iframe object canvas audio video select textarea button".split())
+UNSEEN = set("annotation annotation-xml head script style noscript template title svg iframe object canvas audio video select textarea button".split())
 # An opening tag also closes an open element of these kinds, as their end tags may be left out.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 GROUPS = ("article main", "nav menu", "header", "footer", "aside", "form fieldset", "h1 h2 h3 h4 h5 h6", "p pre blockquote", "ul ol dl li table", "div section", "body html")

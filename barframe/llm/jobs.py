@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,12 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replaced_personal_data(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with surrogates in place of personal data, and the spans replaced."""
-    return replace_personal_data(table(spark, base, "documents").select("doc_id", "text"), key="corpus")
+    """Every document with surrogates in place of personal data, and the spans replaced.
+
+    ``$SURROGATE_KEY`` is the secret that decides them; without it, every run draws its own.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return replace_personal_data(table(spark, base, "documents").select("doc_id", "text"), key)
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -25,6 +25,9 @@ from barframe.session import run_folder
 from barframe.sources.store import stage
 
 TITLES = {"m": "Mr|Mister|Sir|Herr|Monsieur|Señor|Sr|Don|Господин", "f": "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|Sra|Doña|Госпожа"}
+# A name: a capital and letters, with further parts after hyphens or apostrophes (Lee-Marsh, O'Hara), but no final 's.
+CAPITAL, LETTER = r"[^\W\d_a-zа-яß-ÿ]", r"[^\W\d_]"
+NAME = rf"{CAPITAL}(?:{LETTER}+(?:[-'’]{CAPITAL}{LETTER}+)*|['’]{CAPITAL}{LETTER}+)"
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
@@ -32,8 +35,8 @@ PATTERNS = {
     "card": r"(?<![\dA-Za-z])[2-6]\d{3}(?:[ -]?\d{4}){3}(?![\dA-Za-z])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\dA-Za-z])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\dA-Za-z])",
-    "name_m": rf"(?<!\w)(?:{TITLES['m']})\.? ((?:[^\W\d_a-zа-яß-ÿ][^\W\d_]+)(?: [^\W\d_a-zа-яß-ÿ][^\W\d_]+)?)",
-    "name_f": rf"(?<!\w)(?:{TITLES['f']})\.? ((?:[^\W\d_a-zа-яß-ÿ][^\W\d_]+)(?: [^\W\d_a-zа-яß-ÿ][^\W\d_]+)?)",
+    "name_m": rf"(?<!\w)(?:{TITLES['m']})\.? ({NAME}(?: {NAME})?)",
+    "name_f": rf"(?<!\w)(?:{TITLES['f']})\.? ({NAME}(?: {NAME})?)",
 }
 FIND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # A text without a digit next to a mark, an at sign or a title has nothing to find.
@@ -55,7 +58,8 @@ SYLLABLES = {
 def canonical(kind: str, value: str) -> str:
     """What stays of a value when its way of writing goes: numbers become digits, e-mail and names lower case."""
     if kind in ("phone", "card", "ssn"):
-        return re.sub(r"\D", "", value)
+        digits = re.sub(r"\D", "", value)
+        return digits[-10:] if kind == "phone" else digits  # a country code may be left out
     return value.replace(" ", "").upper() if kind == "iban" else value.lower()
 
 
@@ -65,8 +69,16 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def iban_digits(iban: str) -> str:
+    """The two check digits of an account number, whatever it has in their place."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in iban[4:] + iban[:2] + '00')) % 97:02d}"
+
+
 def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
-    """An invented canonical value in place of another of the same kind, script and length."""
+    """An invented canonical value in place of another of the same kind, script and length.
+
+    Later attempts make e-mail addresses and names longer, so that free ones never run out.
+    """
     seed = hmac.new(key.encode(), f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha512).digest()
     number = int.from_bytes(seed, "big")
 
@@ -81,9 +93,11 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         return ".".join(str(1 + take(254)) for _ in range(4))
     if kind.startswith("name"):
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        family = "".join(SYLLABLES[script][take(len(SYLLABLES[script]))] for _ in range(4))
+        family = "".join(SYLLABLES[script][take(len(SYLLABLES[script]))] for _ in range(4 + attempt // 2))
         return f"{GIVEN[script, kind[-1]][take(len(GIVEN[script, kind[-1]]))].lower()} {family}" if " " in value else family
-    fixed = {"iban": 2, "card": 1, "email": 0, "phone": max(0, len(value) - 10), "ssn": 0}[kind]
+    if kind == "email":
+        value = "a" * (attempt // 2) + value
+    fixed = {"iban": 2, "card": 1, "email": 0, "phone": 0, "ssn": 0}[kind]
     ending = value.rfind(".") if kind == "email" else len(value)
     out = [
         c if i < fixed or i >= ending else str(take(9) + 1) if c.isdigit() else chr((65 if c.isupper() else 97) + take(26)) if c.isalpha() else c
@@ -91,6 +105,8 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
     ]
     if kind == "card" and luhn_digit(value[:-1]) == value[-1]:
         out[-1] = luhn_digit("".join(out[:-1]))
+    if kind == "iban" and iban_digits(value) == value[2:4]:
+        out[2:4] = iban_digits("".join(out))
     return "".join(out)
 
 
@@ -99,7 +115,8 @@ def written_like(value: str, new: str, kind: str) -> str:
     if kind.startswith("name"):
         return new.upper() if value.isupper() else new.title()
     if kind in ("phone", "card", "ssn", "iban"):
-        left = iter(new)
+        size = sum(c.isalnum() for c in value)
+        left = iter("".join(c for c in value if c.isalnum())[: size - len(new)] + new)
         return "".join(next(left) if c.isalnum() else c for c in value)
     if kind == "email" and len(value) == len(new):
         return "".join(n.upper() if c.isupper() else n for c, n in zip(value, new, strict=True))

@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barframe.llm.expressions import let
+from barframe.operators.joins import bounded_broadcast
 from barframe.session import run_folder
 from barframe.sources.store import stage
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 COMMON_WORDS = 20
-# Languages with a reference of their own; the rest share the reference of all documents.
-LANGUAGES = 500
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Words below which a document is not judged by distance, and the largest distances that are kept.
@@ -101,34 +100,25 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame, text: str, lang: str, common_words: int = COMMON_WORDS) -> DataFrame:
-    """For each language: character classes and most common words of all its documents.
-
-    Its size is bounded: ``LANGUAGES`` rows and one, named null, for all documents together.
-    """
+    """For each language that has words: character classes and most common words of all its documents."""
     parts = docs.select(F.coalesce(lang, F.lit("")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     classes = parts.select("lang", F.posexplode(character_classes(F.col("text"))).alias("k", "n"))
     spark = docs.sparkSession
     classes = stage(classes.groupBy("lang", "k").agg(F.sum("n").alias("n")), run_folder(spark, "character-classes"))
-    largest = classes.groupBy("lang").agg(F.sum("n").alias("size")).orderBy(F.desc("size"), "lang").limit(LANGUAGES).select("lang")
     words = parts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
     words = stage(words.groupBy("lang", "word").agg(F.count("*").cast("double").alias("n")), run_folder(spark, "word-counts"))
 
-    def reference(classes: DataFrame, words: DataFrame) -> DataFrame:
-        order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-        top = words.withColumn("place", F.row_number().over(order)).where(F.col("place") <= common_words)
-        top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
-        sums = words.groupBy("lang").agg(F.sum("n").alias("words"))
-        shape = classes.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("k", "n"))).alias("classes"))
-        return shape.join(top, "lang").join(sums, "lang").select(
-            "lang",
-            F.col("classes.n").alias("reference_classes"),
-            F.col("top.word").alias("common"),
-            F.concat("top.n", F.array(F.col("words") - F.aggregate("top.n", F.lit(0.0), lambda a, b: a + b))).alias("reference_words"),
-        )
-
-    everything = lambda x, by: x.groupBy(F.lit(None).cast("string").alias("lang"), by).agg(F.sum("n").alias("n"))
-    own = reference(classes.join(F.broadcast(largest), "lang", "left_semi"), words.join(F.broadcast(largest), "lang", "left_semi"))
-    return own.union(reference(everything(classes, "k"), everything(words, "word")))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = words.withColumn("place", F.row_number().over(order)).where(F.col("place") <= common_words)
+    top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
+    sums = words.groupBy("lang").agg(F.sum("n").alias("words"))
+    shape = classes.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("k", "n"))).alias("classes"))
+    return shape.join(top, "lang").join(sums, "lang").select(
+        "lang",
+        F.col("classes.n").alias("reference_classes"),
+        F.col("top.word").alias("common"),
+        F.concat("top.n", F.array(F.col("words") - F.aggregate("top.n", F.lit(0.0), lambda a, b: a + b))).alias("reference_words"),
+    )
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -145,11 +135,11 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang")
     rest = [c for c in docs.columns if c != text and c not in added]
     whole = F.coalesce(text, F.lit(""))
     references = language_references(docs, text, lang)
-    own = F.broadcast(references.where("lang is not null").withColumnRenamed("lang", "_lang"))
-    everything = F.broadcast(references.where("lang is null").select(F.struct(*references.columns[1:]).alias("_all")))
+    own = references.select(F.col("lang").alias("_lang"), F.struct(*references.columns[1:]).alias("_reference"))
+    own = bounded_broadcast(stage(own, run_folder(docs.sparkSession, "language-references")))
     joined = docs.select(*rest, F.coalesce(lang, F.lit("")).alias("_own"), whole.alias("_text"))
-    joined = joined.join(own, F.col("_own") == F.col("_lang"), "left").join(everything, F.lit(True), "left")
-    use = lambda name: F.coalesce(name, F.col(f"_all.{name}"))
+    joined = joined.join(own, F.col("_own") == F.col("_lang"), "left")
+    use = lambda name: F.col(f"_reference.{name}")
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def counts(words: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barframe.llm import byte_pairs, jobs
 from barframe.llm.html_text import extract_main_text
-from barframe.llm.pii import assign_surrogates, luhn_digit, replace_personal_data
+from barframe.llm.pii import assign_surrogates, iban_digits, luhn_digit, replace_personal_data
 from barframe.llm.quality_model import fit_quality_model, score_quality
 from barframe.llm.quality_rules import apply_quality_rules
 from barframe.llm.secret_scan import find_secrets
@@ -67,6 +67,35 @@ def test_surrogates_are_distinct(spark):
     assert len(found) == len(originals) == len({r.new for r in found}) and not originals & {r.new for r in found}
 
 
+def test_surrogates_of_few_possible_values_end(spark):
+    # All personal data here is made up.
+    every = [f"{a}@{b}.de" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    found = assign_surrogates(spark.createDataFrame([("email", v) for v in every], "kind string, canonical string"), "k").collect()
+    assert len({r.new for r in found}) == len(every) and not {r.new for r in found} & set(every)
+
+
+def test_surrogates_cover_whole_names_and_keep_checksums(spark):
+    # All personal data here is made up.
+    text = "Herr Möller-Lindenau, Mr O'Hara's dog, +1 (386) 555-3733 or 386-555-3733, DE89 3704 0044 0532 0130 00."
+    new = replace_personal_data(spark.createDataFrame([(1, text)], DOCS), key="k").first().text
+    match = re.fullmatch(r"Herr (\w+), Mr (\w+)'s dog, \+1 \((\d{3})\) ([\d-]{8}) or (\d{3})-([\d-]{8}), (DE[\d ]+)\.", new)
+    assert match and match[3] == match[5] and match[4] == match[6] and match[4] != "555-3733"
+    iban = match[7].replace(" ", "")
+    assert iban != "DE89370400440532013000" and iban_digits(iban) == iban[2:4]
+
+
+def test_main_text_keeps_formulas(spark):
+    formula = "<math><mi>A</mi><mo>=</mo><mi>π</mi><msup><mi>r</mi><mn>2</mn></msup></math>"
+    page = f"<html><body><article><h1>Circles</h1><p>The area is {formula} for every circle.</p></article></body></html>"
+    assert "The area is A=πr2 for every circle." in extract_main_text(spark.createDataFrame([(1, page)], "page_id long, html string")).first().text
+
+
+def test_every_language_has_its_own_reference(spark):
+    docs = [(i, f"w{i} " * 30 + f"v{i} " * 30, f"l{i}") for i in range(600)]
+    rows = apply_quality_rules(spark.createDataFrame(docs, DOCS + ", lang string")).collect()
+    assert len(rows) == 600 and all(r.word_distance < 1e-6 for r in rows)
+
+
 def test_main_text(spark):
     article = "<h1>Title</h1><p>First &amp; long text,\n with words.</p><p>Second <b>part</b>.</p>"
     page = f"<html><nav><ul><li><a href=/a>Menu</a></li></ul></nav><article>{article}<div class='comments'><p>Nice.</p></div></article><footer>End</footer>"
