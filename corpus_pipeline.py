@@ -34,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id. Of repeated rows, one stays."""
+    """One document of each group of near-duplicates: that with the smallest id. Rows that repeat an id stay together."""
     groups = near_duplicates(docs)
     gone = groups.where("n_shingles > 0 and id != component_id").select(F.col("id").alias("doc_id"))
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
