@@ -1,18 +1,18 @@
 """Byte-level BPE: texts to token ids and back, with the ranks of a public vocabulary.
 
-Encoding folds ranked merges over the bytes of each distinct word. The words
-are those the split pattern finds. A bounded table of the most frequent words
-of the whole corpus is encoded once and sent to every task; the words outside
-it are encoded where they occur, once per document. Texts never move between
-tasks, and the result does not depend on which words the table holds.
+The split pattern finds the words of a text. Each task takes the distinct words
+of many documents together and applies the ranked merges to all of them at
+once, one merge a word in every step. Texts never move between tasks, and no
+task needs to know another's words.
 """
 
 from __future__ import annotations
 
 import base64
+import itertools
 import json
-import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barframe.llm.expressions import let
-from barframe.session import run_folder
-from barframe.sources.store import stage
 
 # White space as Unicode defines it; Java's own \s covers ASCII only.
 SPACE = r"\t-\r\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -31,14 +29,11 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-BUCKETS = 65536
 NO_RANK = 2**31 - 1
-# Bound on the words sent to every task (about 30 bytes each).
-TABLE_WORDS = 1_000_000
+# Bound on the words that a task takes together; one longer document is taken by itself.
+TABLE_WORDS = 500_000
 # Longer words are merged with a queue, whose time does not grow with the square of their length.
-FOLD_BYTES = 64
-# Documents whose words a task looks up together.
-ROWS_AT_ONCE = 500
+QUEUE_BYTES = 64
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -47,87 +42,74 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in (r[0].split() for r in rows if r[0].strip())}
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: hashed buckets of maps, as Spark searches a map from its start.
+@dataclass
+class Merges:
+    """A vocabulary as arrays: ids of single bytes, and of every pair of pieces that makes a piece (``keys`` ascend)."""
 
-    Pieces are strings with one character per byte.
+    single: np.ndarray
+    base: int
+    keys: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: dict[bytes, int]) -> Merges:
+        base = max(ranks.values()) + 1
+        pairs = {}
+        for piece, rank in ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left * base + right] = rank
+        keys = np.array(sorted(pairs), np.int64)
+        single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        return cls(single, base, keys, np.array([pairs[k] for k in keys.tolist()], np.int64))
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each joined pair; NO_RANK if it is no piece."""
+        wanted = left * self.base + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ids[at], NO_RANK)
+
+
+def merge_words(words: pa.Array, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all words, one word after the other, and how many each has.
+
+    In every step each word joins its leftmost pair of lowest rank; words without such a pair are done.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for piece, rank in ranks.items():
-        key = piece.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-
-
-def rank_in(table: Column) -> Callable[[Column], Column]:
-    """Lookup of a piece's rank in the literal rank map; NO_RANK if it has none."""
-
-    def lookup(piece: Column) -> Column:
-        bucket = F.get(table, (F.crc32(piece) % BUCKETS).cast("int"))
-        return F.coalesce(F.try_element_at(bucket, piece), F.lit(NO_RANK))
-
-    return lookup
-
-
-def fold_merges(word: Column, rank: Callable[[Column], Column]) -> Column:
-    """Token ids of one word: merge the adjacent pair of lowest rank until none is in the vocabulary."""
-    as_bytes = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-    none = F.array().cast("array<int>")
-
-    def merged(state: Column) -> Column:
-        pieces, ranks = state["pieces"], state["ranks"]
-
-        def at(k: Column) -> Column:
-            def joined(new: Column) -> Column:
-                before = F.when(k > 1, F.array(rank(F.concat(F.get(pieces, k - 2), new)))).otherwise(none)
-                after = F.when(k < F.size(ranks), F.array(rank(F.concat(new, F.get(pieces, k + 1))))).otherwise(none)
-                return F.struct(
-                    F.concat(
-                        F.slice(pieces, F.lit(1), k - 1), F.array(new), F.slice(pieces, k + 2, F.size(pieces))
-                    ).alias("pieces"),
-                    F.concat(
-                        F.slice(ranks, F.lit(1), F.greatest(k - 2, F.lit(0))),
-                        before,
-                        after,
-                        F.slice(ranks, k + 2, F.size(ranks)),
-                    ).alias("ranks"),
-                )
-
-            return let(F.concat(F.get(pieces, k - 1), F.get(pieces, k)), joined)
-
-        lowest = F.array_min(ranks)
-        return F.when(
-            F.coalesce(lowest, F.lit(NO_RANK)) == NO_RANK, state
-        ).otherwise(let(F.array_position(ranks, lowest).cast("int"), at))
-
-    def folded(pieces: Column) -> Column:
-        pairs = F.transform(
-            F.slice(pieces, F.lit(1), F.size(pieces) - 1),
-            lambda p, i: rank(F.concat(p, F.get(pieces, i + 1))),
-        )
-        start = F.struct(pieces.alias("pieces"), pairs.alias("ranks"))
-        return F.aggregate(pairs, start, lambda state, _: merged(state), lambda s: F.transform(s["pieces"], rank))
-
-    def encoded(text: Column) -> Column:
-        return let(rank(text), lambda whole: F.when(whole < NO_RANK, F.array(whole)).otherwise(
-            let(F.split(text, ""), folded)))
-
-    return let(as_bytes, encoded)
-
-
-def frequent_words(words: DataFrame, limit: int) -> DataFrame:
-    """The most frequent of all rows' ``word``: those above the least count that at most ``limit`` words reach."""
-    spark = words.sparkSession
-    counts = stage(words.groupBy("word").count(), run_folder(spark, "word-counts"))
-    top = 100_000  # larger counts are alike here; it bounds what the driver gets
-    sizes = dict(counts.groupBy(F.least("count", F.lit(top))).agg(F.count("*")).collect())
-    least, total = top + 1, 0
-    for size in sorted(sizes, reverse=True):
-        total += sizes[size]
-        if total > limit:
-            break
-        least = size
-    return counts.where(F.col("count") >= least).select("word")
+    words = words.cast(pa.large_string())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    ids = merges.single[np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]]
+    word = np.repeat(np.arange(len(words)), np.diff(offsets))
+    ranks = np.full(len(ids), NO_RANK, np.int64)
+    inner = np.flatnonzero(word[1:] == word[:-1])
+    ranks[inner] = merges.rank(ids[inner], ids[inner + 1])
+    done = [(word[:0], ids[:0])]
+    while len(ids):
+        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(ids))))
+        ended = lowest == NO_RANK
+        done.append((word[ended], ids[ended]))
+        word, ids, ranks, lowest = (x[~ended] for x in (word, ids, ranks, lowest))
+        at = np.flatnonzero(ranks == lowest)
+        at = at[np.append(True, word[at[1:]] != word[at[:-1]])[: len(at)]]
+        ids[at] = ranks[at]
+        kept = np.ones(len(ids), bool)
+        kept[at + 1] = False
+        word, ids, ranks = word[kept], ids[kept], ranks[kept]
+        at -= np.arange(len(at))
+        ranks[at] = NO_RANK
+        for left in (at[at > 0] - 1, at[at + 1 < len(ids)]):
+            left = left[word[left] == word[left + 1]]
+            ranks[left] = merges.rank(ids[left], ids[left + 1])
+    word, ids = (np.concatenate(x) for x in zip(*done, strict=True))
+    return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+
+
+def whole_words(ranks: dict[bytes, int]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces that are texts by themselves, and their ids: a word equal to one has just that id."""
+    # A piece that is cut inside a character changes when it is decoded and encoded again.
+    texts = {piece.decode(errors="ignore"): rank for piece, rank in ranks.items() if piece.decode(errors="ignore").encode() == piece}
+    return pa.array(list(texts), pa.string()), np.array(list(texts.values()), np.int64)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -136,49 +118,47 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def look_up(table, ranks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function that replaces ``words`` by ``ids`` and ``rare``.
-
-    Id -k stands for the k-th word in ``rare``, the document's words that are not in the table.
-    """
+def encode_words(merges, ranks, table_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task function that replaces ``words``, the words of each document, by ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        queue = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        known, offsets, values = table.value
-        for whole in batches:
-            for first in range(0, len(whole), ROWS_AT_ONCE):
-                batch = whole.slice(first, ROWS_AT_ONCE)
-                lists = batch.column("words")
-                words, doc = lists.flatten(), np.repeat(np.arange(len(batch)), lists.value_lengths())
-                code = np.asarray(pc.fill_null(pc.index_in(words, value_set=known), -1), np.int64)
-                starts, lengths = offsets[code], offsets[code + 1] - offsets[code]
-                other = np.flatnonzero(code < 0)
-                rare: list[list[str]] = [[] for _ in range(len(batch))]
-                own, place, end = [], {}, len(values)
-                for i, d, word in zip(other, doc[other].tolist(), words.take(pa.array(other)).to_pylist(), strict=True):
-                    if (d, word) not in place:
-                        if len(word.encode()) > FOLD_BYTES:
-                            ids = queue.encode_ordinary(word)
-                        else:
-                            rare[d].append(word)
-                            ids = [-len(rare[d])]
-                        own += ids
-                        place[d, word] = end, len(ids)
-                        end += len(ids)
-                    starts[i], lengths[i] = place[d, word]
-                ids = np.append(values, np.array(own, np.int32))[ragged(starts, lengths)]
-                bounds = np.append(0, np.cumsum(np.bincount(doc, lengths, len(batch)))).astype(np.int32)
+        queue = None
+        whole, whole_ids = whole_words(ranks.value)
+
+        def encoded(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """All ids of distinct words, and where each word's begin and how many they are."""
+            nonlocal queue
+            found = np.asarray(pc.fill_null(pc.index_in(words, value_set=whole), -1), np.int64)
+            long = np.asarray(pc.binary_length(words)) > QUEUE_BYTES
+            short = np.flatnonzero((found < 0) & ~long)
+            merged, counts = merge_words(words.take(pa.array(short)), merges.value)
+            starts, lengths = found.copy(), np.ones(len(words), np.int64)
+            starts[short], lengths[short] = len(whole_ids) + np.cumsum(counts) - counts, counts
+            others, end = [], len(whole_ids) + len(merged)
+            for i in np.flatnonzero(long).tolist():
+                queue = queue or tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+                ids = queue.encode_ordinary(words[i].as_py())
+                starts[i], lengths[i] = end, len(ids)
+                others += ids
+                end += len(ids)
+            return np.concatenate([whole_ids, merged, np.array(others, np.int64)]).astype(np.int32), starts, lengths
+
+        for whole_batch in batches:
+            counts = np.asarray(whole_batch.column("words").value_lengths(), np.int64)
+            block = (np.cumsum(counts) - counts) // table_words
+            bounds = [*np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)]).tolist(), len(block)]
+            for first, end in itertools.pairwise(bounds):
+                batch = whole_batch.slice(first, end - first)
+                words = batch.column("words").flatten().dictionary_encode()
+                place = np.asarray(words.indices, np.int64)
+                values, starts, lengths = encoded(words.dictionary)
+                sizes = lengths[place]
+                ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts[first:end]))]
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[ragged(starts[place], sizes)]))
                 kept = [name for name in batch.schema.names if name != "words"]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(name) for name in kept),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids, pa.int32())),
-                        pa.array(rare, pa.list_(pa.string())),
-                    ],
-                    names=[*kept, "ids", "rare"],
-                )
+                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), ids], names=[*kept, "ids"])
 
     return run
 
@@ -187,36 +167,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", table_w
     """``docs`` with its text column replaced by ``ids``, the token ids of the whole text.
 
     A null or empty text has no ids. Rows keep their other columns; one named
-    ``ids``, ``rare`` or ``words`` is replaced. Repeated rows stay repeated.
+    ``ids`` or ``words`` is replaced. Repeated rows stay repeated.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     split = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
-    words = docs.select(F.explode(split).alias("word"))
-    common = frequent_words(words.where(F.octet_length("word") <= FOLD_BYTES), table_words)
-    literal = rank_map(ranks)
-
-    def folded(word: Column) -> Column:
-        return let(literal, lambda table: fold_merges(word, rank_in(table)))
-
-    found = common.repartition(spark.sparkContext.defaultParallelism * 2).select("word", folded(F.col("word")).alias("ids")).toArrow()
-    ids = found["ids"].combine_chunks()
-    offsets = np.append(0, np.cumsum(np.asarray(ids.value_lengths(), np.int64))).astype(np.int64)
-    table = (found["word"].combine_chunks(), np.append(offsets, offsets[-1]), np.asarray(ids.flatten(), np.int32))
-    rest = [c for c in docs.columns if c not in (text, "words", "ids", "rare")]
-    rows = docs.select(*rest, split.alias("words"))
-    schema = T.StructType(
-        [*docs.select(*rest).schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("rare", T.ArrayType(T.StringType()))]
-    )
-    context = spark.sparkContext
-    found_ids = rows.mapInArrow(look_up(context.broadcast(table), context.broadcast(ranks)), schema)
-    encoded = let(
-        literal,
-        lambda ranks_: let(
-            F.transform("rare", lambda word: fold_merges(word, rank_in(ranks_))),
-            lambda own: F.flatten(F.transform("ids", lambda i: F.when(i >= 0, F.array(i)).otherwise(F.get(own, -i - 1)))),
-        ),
-    )
-    return found_ids.select(*rest, F.when(F.size("rare") == 0, F.col("ids")).otherwise(encoded).alias("ids"))
+    rest = docs.select(*(c for c in docs.columns if c not in (text, "words", "ids")))
+    schema = T.StructType([*rest.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    run = encode_words(context.broadcast(Merges.of(ranks)), context.broadcast(ranks), table_words)
+    return docs.select(*rest.columns, split.alias("words")).mapInArrow(run, schema)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,28 @@ def test_tokens_match_tiktoken(spark, ranks):
     assert byte_pairs.encode(docs.limit(0), ranks).count() == 0
 
 
+def test_encoding_learns_nothing_from_the_texts_first(spark, ranks):
+    docs = spark.createDataFrame([(1, "some unseenwords thethe")], DOCS)
+    spark.sparkContext.setJobGroup("encode", "no job before the result is asked for")
+    try:
+        byte_pairs.encode(docs, ranks)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("encode")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_merged_words_match_tiktoken(ranks):
+    import tiktoken
+
+    library = tiktoken.Encoding("t", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+    chosen = random.Random(3)
+    words = ["".join(chosen.choices("aeinstth é漢😀-7", k=chosen.randint(1, 15))) for _ in range(3_000)]
+    words = [word for word in words if word.encode() not in ranks]
+    ids, counts = byte_pairs.merge_words(pa.array(words), byte_pairs.Merges.of(ranks))
+    ends = counts.cumsum()
+    assert [ids[e - n : e].tolist() for e, n in zip(ends, counts, strict=True)] == [library.encode_ordinary(w) for w in words]
+
+
 def test_secrets(spark, ranks):
     # All credentials here are made up.
     texts = ["password=abcdefabcdef12 and token: short", "AKIAABCDEFGHIJKLMN é 0123456789abcdef", None, "", "k9Qz7LmX2vB8nR4tY6wPq1Zs words"]
