@@ -36,55 +36,30 @@ def snapshot(history: DataFrame, source: DataFrame, run_ts: dt.datetime, check_c
     from the source stay open. Running again with the same ``run_ts`` adds
     nothing.
 
-    Only open versions can change, so only they meet the source: one full
-    outer join on the key, then a window over the key (reusing the join's
-    partitioning) decides each key's fate, and each joined row emits its
-    updated version and, once per key, the new version through one ``inline``.
-    Closed versions, which grow with every correction, pass through without a
-    shuffle.
+    Only open versions can change, so only they meet the source: both are
+    lined up under their key by one window, which decides the key's fate. An
+    open version then emits itself, closed if it changed, and the source row
+    emits the new version, if one is due. Closed versions, which grow with every
+    correction, pass through without a shuffle.
     """
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run, is_new = F.lit(run_ts).cast("timestamp_ntz"), F.col("_new")
     closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    opened = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS, F.lit(True).alias("_in_hist"))
-    src = source.select(*KEY, *[F.col(c).alias(f"_s_{c}") for c in PRICE_COLUMNS if c not in KEY], F.lit(True).alias("_in_src"))
-    joined = opened.join(src, KEY, "full_outer")
-
-    is_open = F.col("_in_hist").isNotNull()
-    same = F.lit(True)
-    for c in check_cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    differs = is_open & F.col("_in_src").isNotNull() & ~same
+    opened = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS, F.lit(False).alias("_new"))
+    fresh = source.select(*PRICE_COLUMNS, F.lit(True).alias("_new"))
     w = Window.partitionBy(*KEY)
-    staged = joined.select(
-        "*",
-        F.max(differs).over(w).alias("_changed"),
-        F.max(is_open).over(w).alias("_has_open"),
-        F.row_number().over(w.orderBy(F.col("valid_from").asc_nulls_first(), F.col("scd_id").asc_nulls_first())).alias("_rn"),
+    has_key = F.col(KEY[0]).isNotNull() & F.col(KEY[1]).isNotNull()
+    offered = F.when(has_key, F.max(F.when(is_new, F.struct(*check_cols))).over(w))
+    rows = opened.unionByName(fresh, allowMissingColumns=True).withColumn("_offered", offered)
+    differs = ~is_new & F.col("_offered").isNotNull() & ~F.struct(*check_cols).eqNullSafe(F.col("_offered"))
+    rows = rows.select("*", F.max(differs).over(w).alias("_changed"), F.max(~is_new).over(w).alias("_has_open"))
+    rows = rows.where(~is_new | F.col("_changed") | ~F.col("_has_open")).select(
+        *PRICE_COLUMNS,
+        F.when(is_new, _version_id(run_ts)).otherwise(F.col("scd_id")).alias("scd_id"),
+        F.when(is_new, run).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(is_new, run).otherwise(F.col("valid_from")).alias("valid_from"),
+        F.when(~is_new & F.col("_changed"), run).alias("valid_to"),
     )
-    needs_new = F.col("_in_src").isNotNull() & (F.col("_changed") | ~F.col("_has_open"))
-
-    old_row = F.struct(
-        *[F.col(c) for c in PRICE_COLUMNS],
-        F.col("scd_id"),
-        F.col("updated_at"),
-        F.col("valid_from"),
-        F.when(F.col("_changed"), run).otherwise(F.col("valid_to")).alias("valid_to"),
-    )
-    new_row = F.struct(
-        *[F.col(c) if c in KEY else F.col(f"_s_{c}").alias(c) for c in PRICE_COLUMNS],
-        _version_id(run_ts).alias("scd_id"),
-        run.alias("updated_at"),
-        run.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    out_rows = F.filter(
-        F.array(
-            F.when(is_open, old_row),
-            F.when(needs_new & (F.col("_rn") == 1), new_row),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    return closed.unionByName(staged.select(F.inline(out_rows)).select(*HISTORY_COLUMNS))
+    return closed.unionByName(rows)
 
 
 def as_of(history: DataFrame, instant: dt.datetime, keep_load_ts: bool = False) -> DataFrame:

@@ -183,3 +183,17 @@ def test_record_history_rewrites_only_touched_months(spark, tmp_path):
 
     record_history(spark, target, source, T2, str(tmp_path / "stage2"))
     assert _rows(read_partitioned(spark, target, STOCK_SNAPSHOT).collect()) == first
+
+
+def test_snapshot_shuffles_prices_and_open_versions_once(spark):
+    rows = history.snapshot(spark.createDataFrame([], STOCK_SNAPSHOT), _batch(spark, BATCH1, T1), T1)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_snapshot_closes_every_open_version_of_a_changed_key(spark):
+    open_row = lambda symbol, close, scd_id: (D(2025, 1, 2), symbol, None, None, None, close, None, 1, T1, scd_id, T1, T1, None)
+    stored = spark.createDataFrame([open_row("AAA", 1.0, "a"), open_row("AAA", 2.0, "b"), open_row("BBB", 1.0, "c")], STOCK_SNAPSHOT)
+    price = lambda symbol, close: (D(2025, 1, 2), symbol, None, None, None, close, None, 1, T2)
+    source = spark.createDataFrame([price("AAA", 2.0), price("BBB", 1.0), price("CCC", None)], STOCK_PRICES)
+    found = {(r.symbol, r.close, r.valid_from, r.valid_to) for r in history.snapshot(stored, source, T2).collect()}
+    assert found == {("AAA", 1.0, T1, T2), ("AAA", 2.0, T1, T2), ("AAA", 2.0, T2, None), ("BBB", 1.0, T1, None), ("CCC", None, T2, None)}
