@@ -19,6 +19,7 @@ from barframe.operators import forecast as fc
 from barframe.operators import indicators as ind
 from barframe.operators import quality
 from barframe.operators import watchlists as wl
+from barframe.operators.history import snapshot
 from barframe.operators.merge import dedupe_stored, upsert
 from barframe.operators.shaping import sort_series
 from barframe.plans.defaults import HORIZON_DAYS, LOAD_RUN_TS, LOOKBACK_DAYS, TREND_MODEL
@@ -58,9 +59,10 @@ def run_day(spark: SparkSession, base: str, run_ts: dt.datetime, days: int, hori
     done("load", loaded.total_rows if loaded else prices.count(), DONE if loaded and loaded.rows_loaded else EMPTY)
 
     history = f"{root}/stock_snapshot"
-    fresh = create_if_absent(spark, history, read_table(spark, base, "stock_snapshot"), "trade_date")
-    if loaded or fresh:
-        record_history(spark, history, dedupe_stored(prices, cluster_by=None), run_ts, f"{root}/staging")
+    current = dedupe_stored(prices, cluster_by=None)
+    first = snapshot(read_table(spark, base, "stock_snapshot"), current, run_ts)
+    if not create_if_absent(spark, history, first, "trade_date") and loaded:
+        record_history(spark, history, current, run_ts, f"{root}/staging")
     done("snapshot", read_partitioned(spark, history, STOCK_SNAPSHOT).count())
 
     replace_table(sort_series(ind.indicators(prices, run_ts), within_partitions=True), f"{root}/stock_analytics")

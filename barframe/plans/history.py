@@ -58,14 +58,16 @@ def snapshot_price_history(
 ) -> DataFrame:
     """Record the stored prices in the history at ``run_ts``; return the whole history.
 
-    The history table is created from the stored history when absent, then
-    only the months with new or closed versions are rewritten.
+    A history table that is absent is written once, from the stored history and
+    with these prices recorded; in an existing one only the months with new or
+    closed versions are rewritten.
     """
     work = run_folder(spark, "history")
     target = target or f"{work}/stock_snapshot"
-    create_if_absent(spark, target, read_table(spark, base, "stock_snapshot"), "trade_date")
     prices = dedupe_stored(read_table(spark, base, "stock_prices"), cluster_by=None)
-    record_history(spark, target, prices, run_ts, f"{work}/staging")
+    first = history.snapshot(read_table(spark, base, "stock_snapshot"), prices, run_ts)
+    if not create_if_absent(spark, target, first, "trade_date"):
+        record_history(spark, target, prices, run_ts, f"{work}/staging")
     return read_partitioned(spark, target, STOCK_SNAPSHOT)
 
 

@@ -108,6 +108,8 @@ def load_into_prices(
 ) -> LoadResult:
     """Create the price table if absent, merge clean ``bars`` (with fetch order) into it, report counts.
 
+    A new table is written once, from the stored prices with ``bars`` merged in.
+
     With ``replace`` the table is recreated empty first, so only this load's
     rows remain (a run that refetches its whole lookback every day); by default
     earlier loads are kept, which is what the merge is for.
@@ -116,12 +118,12 @@ def load_into_prices(
     target = target or f"{work}/stock_prices"
     if replace:
         ensure_table(spark, target, with_month_schema(STOCK_PRICES), MONTH_COL, replace=True)
-    else:
-        create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
     # Clean rows are counted while the merge runs, not by a second pass.
     loaded = Observation("rows_loaded")
     source = latest_deliveries(bars.observe(loaded, F.count(F.lit(1)).alias("rows")), run_ts, order)
-    merge_prices(spark, target, source, f"{work}/staging")
+    stored = read_table(spark, base, "stock_prices").select(*STOCK_PRICES.fieldNames())
+    if replace or not create_if_absent(spark, target, upsert(stored, source, PRICE_KEY), "trade_date"):
+        merge_prices(spark, target, source, f"{work}/staging")
     table = read_partitioned(spark, target, STOCK_PRICES)
     result = LoadResult(table, int(loaded.get.get("rows", 0)), table.count())
     report_load(spark, target, run_ts, result)
@@ -211,7 +213,6 @@ def load_new(
     Deliveries fetched at the same instant apply long ones first.
     """
     sources = {"long": lambda: read_table(spark, base, "quote_feed"), "wide": lambda: read_wide(spark, base)}
-    create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
     taken = _read_list(spark, f"{target.rstrip('/')}_batches", LOADED_BATCHES)
     start, bars, batches = F.lit(run_ts).cast("timestamp_ntz"), [], []
     for place, kind in enumerate(kinds):
@@ -233,6 +234,7 @@ def load_new(
         bars.append(clean_bars.select(*PRICE_KEY, *PRICE_VALUE_COLUMNS, "fetched_at", F.lit(place).alias("kind"), "batch_id"))
         batches.append(ids.select(F.lit(kind).alias("kind"), "batch_id", "fetched_at", start.alias("loaded_at")))
     if not batches:
+        create_if_absent(spark, target, read_table(spark, base, "stock_prices"), "trade_date")
         return None
     result = load_into_prices(spark, base, concat_quotes(bars), run_ts, target, order=("fetched_at", "kind", "batch_id"))
     concat_quotes(batches).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_batches")

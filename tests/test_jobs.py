@@ -104,6 +104,8 @@ def test_daily_report_and_a_second_run(spark, tmp_path, monkeypatch):
     first = run(RUN)
     assert [r[:2] for r in first] == list(enumerate(["load", "snapshot", "indicators", "tests", "forecast", "report_table"], 1))
     assert [r[2:] for r in first] == [(85, "DONE"), (87, "DONE"), (85, "DONE"), (0, "PASS"), (10, "DONE"), (95, "DONE")]
+    # New tables are written once, with this run's rows in them: nothing was overwritten from a staged copy.
+    assert not [name for name in os.listdir(root) if name.endswith(".pending") and name.startswith("stock_")]
 
     # No new batch: neither prices nor history are written.
     files = lambda: {n: sorted(os.listdir(os.path.join(root, n, m))) for n in ("stock_prices", "stock_snapshot") for m in os.listdir(os.path.join(root, n)) if "=" in m}
