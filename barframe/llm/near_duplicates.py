@@ -5,13 +5,13 @@ Documents with the same set form a class, and only classes are compared.
 * Two similar sets share one of their first few shingles in any common order,
   so classes meet under these shingles. Shingles that very many documents have
   come last in the order, which keeps them out of the keys.
-* Where a key still holds classes that are not yet in one component, they are
-  compared in tiles of bounded size. Sizes that are too different are skipped;
-  then a bitmap of hashed shingles per class bounds the overlap from above by
-  bit counts; what is left is decided by intersecting the sorted sets.
+* Under each key, sizes and a bitmap of hashed shingles per class bound the
+  overlap from above. Classes that may be similar, directly or over others,
+  form a cluster, so a similar pair is never in two of them.
+* Every class goes to its cluster once, with its text, where the sets decide.
 
-Groups of copies never become all their pairs: classes are first linked to one
-member of their key, and pairs inside a component are not looked at again.
+Both steps work in tiles of bounded size and give links that hold a group
+together, never all its pairs: a class that is reached is not looked for again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,9 @@ COUNT_BITS = 16
 LEVEL_BITS = 6
 # A bitmap has at least this many bits for each shingle of its set.
 BITS_PER_SHINGLE = 2
-# Classes on each side of a tile.
+# A block of a tile has about this many classes, or shingles where whole sets are compared.
 TILE = 2_000
-SPREAD = 32
+TILE_SHINGLES = 4_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -142,42 +143,6 @@ def bitmaps(maps: list[bytes]) -> dict[int, np.ndarray]:
     return found
 
 
-def possible_pairs(percent: int) -> Callable:
-    """Task function: the pairs whose sizes and bitmaps allow the similarity."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b")), strict=True):
-                if 100 * min(n, m) < percent * max(n, m):
-                    keep.append(False)
-                    continue
-                folded = bitmaps([x, y])[min(len(x), len(y))]
-                most = int(most_shared(n, folded[0], m, folded[1:])[0])
-                keep.append(100 * most >= percent * (n + m - most))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
-def similar_pairs(percent: int, size: int) -> Callable:
-    """Task function: the pairs whose texts ``x`` and ``y`` have sorted sets that overlap enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in runs(batches, "x"):
-            values, bounds = shingle_sets(batch.column("x"), size)
-            _, first, place = np.unique(np.asarray(batch.column("b")), return_index=True, return_inverse=True)
-            others, ends = shingle_sets(batch.column("y").take(pa.array(first)), size)
-            keep = []
-            for i, j in enumerate(place.tolist()):
-                x, y = values[bounds[i] : bounds[i + 1]], others[ends[j] : ends[j + 1]]
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
 def most_shared(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
     """Upper bound on the shingles that a set shares with each of the others: those whose bit the other side lacks are not shared."""
     return np.minimum(
@@ -186,99 +151,140 @@ def most_shared(n: int, bits: np.ndarray, others: np.ndarray, other_bits: np.nda
     )
 
 
-def tile_candidates(percent: int) -> Callable:
-    """Task function for whole tiles, one after the other and by size: pairs of different components that may be similar."""
-
-    def compare(tiles: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        sizes, components, sides, classes = (np.asarray(tiles[c]) for c in ("n", "component", "side", "class"))
-        every = tiles["bits"].to_pylist()
-        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+def reached(sizes: np.ndarray, percent: int, similar: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Links between rows, in order of size, that connect all that ``similar(row, others)`` connects."""
+    left, is_left = np.arange(len(sizes)), np.ones(len(sizes), bool)
+    a, b, queue = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+    while len(left):
+        if not queue:
+            queue, left = [left[0]], left[1:]
+        i = queue.pop()
+        low, high = np.searchsorted(sizes[left], [-(-percent * sizes[i] // 100), 100 * sizes[i] // percent + 1])
+        if low == high:
+            continue
+        found = left[low:high][similar(i, left[low:high])]
+        if len(found):
+            a.append(np.full(len(found), i))
+            b.append(found)
+            queue.extend(found)
+            is_left[found] = False
+            left = left[is_left[left]]
+    return np.concatenate(a), np.concatenate(b)
+
+
+def link_tiles(batches: Iterator[pa.RecordBatch], compare: Callable) -> Iterator[pa.RecordBatch]:
+    """Apply ``compare`` to whole tiles, which come one after the other; it gives links between the tile's rows."""
+
+    def links(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+        classes, a, b = np.asarray(rows["class"]), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for first, end in itertools.pairwise(bounds.tolist()):
-            n, component, side, keys, maps = (x[first:end] for x in (sizes, components, sides, classes, every))
-            by_size = bitmaps(maps)
-            # sizes ascend: partners of each class follow it, up to the largest that can be similar
-            for i, last in enumerate(np.searchsorted(n, 100 * n // percent, "right").tolist()):
-                at = np.arange(i + 1, last)
-                at = at[(component[at] != component[i]) & ((side[at] != side[i]) | (side[i] == 2))]
-                if not len(at):
-                    continue
-                bits = by_size[len(maps[i])]
-                most = most_shared(n[i], bits[i], n[at], bits[at])
-                at = at[100 * most >= percent * (n[i] + n[at] - most)]
-                a.append(np.full(len(at), keys[i]))
-                b.append(keys[at])
+            x, y = compare(rows.slice(first, end - first))
+            a.append(classes[first:end][x])
+            b.append(classes[first:end][y])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last tile so far may go on in the next batch.
-        rest = []
-        for batch in batches:
-            rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
-            new = np.zeros(max(len(rows) - 1, 0), bool)
-            for tile in (np.asarray(rows[c]) for c in ("shingle", "i", "j")):
-                new |= tile[1:] != tile[:-1]
-            bounds = np.append(0, np.flatnonzero(new) + 1)
-            yield compare(rows, bounds)
-            rest = [rows.slice(bounds[-1])]
-        for rows in rest:
-            yield compare(rows, np.array([0, len(rows)]))
-
-    return run
-
-
-def allowed(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes (``a``, ``b``) whose sizes and bitmaps allow the similarity."""
-    side = lambda name: profiles.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(possible_pairs(percent), "a long, b long")
-
-
-def link(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of classes (``a``, ``b``) whose texts are similar. A class with many partners is dealt out to several tasks."""
-    spark = texts.sparkSession
-    refs = lambda name: profiles.select(F.col("class").alias(name), F.col("ref").alias(f"ref_{name}"))
-    possible = stage(pairs.join(refs("a"), "a").join(refs("b"), "b"), run_folder(spark, "possible-pairs"))
-    blocks = possible.groupBy("b").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
-    dealt = possible.join(blocks, "b").withColumn("block", F.pmod(F.xxhash64("a"), F.col("blocks")))
-    dealt = stage(dealt.drop("blocks"), run_folder(spark, "possible-pairs"))
-    own = bounded_broadcast(dealt.select(F.col("ref_a").alias("ref"), "a", "b", "block"))
-    other = bounded_broadcast(dealt.select(F.col("ref_b").alias("ref"), "b", "block").distinct())
-    x = texts.join(own, "ref").select("a", "b", "block", F.col("text").alias("x"))
-    y = texts.join(other, "ref").select("b", "block", F.col("text").alias("y")).dropDuplicates(["b", "block"])
-    return x.join(y, ["b", "block"]).select("a", "b", "x", "y").mapInArrow(similar_pairs(percent, size), "a long, b long")
-
-
-def with_component(rows: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Add each class's component so far: itself when it has no link."""
-    if components is None:
-        return rows.withColumn("component", F.col("class"))
+    # The last tile so far may go on in the next batch.
+    rest = []
+    for batch in batches:
+        rows = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        new = np.zeros(max(len(rows) - 1, 0), bool)
+        for tile in (np.asarray(rows[c]) for c in ("group", "i", "j")):
+            new |= tile[1:] != tile[:-1]
+        bounds = np.append(0, np.flatnonzero(new) + 1)
+        yield links(rows, bounds)
+        rest = [rows.slice(bounds[-1])]
+    for rows in rest:
+        yield links(rows, np.array([0, len(rows)]))
+
+
+def possible_links(percent: int) -> Callable:
+    """Task function for tiles of bitmaps: links between classes that may be similar."""
+
+    def compare(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(np.asarray(tile["n"]), kind="stable")
+        n, maps = np.asarray(tile["n"])[order], tile["bits"].take(pa.array(order)).to_pylist()
+        length, by_size = np.array([len(x) for x in maps]), bitmaps(maps)
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            # Of similar sets, the larger one's bitmap is at most twice as long; the shorter length serves both.
+            most = np.empty(len(others), np.int64)
+            shorter = np.minimum(length[others], length[i])
+            for size in np.unique(shorter).tolist():
+                at = shorter == size
+                most[at] = most_shared(n[i], by_size[size][i], n[others[at]], by_size[size][others[at]])
+            return 100 * most >= percent * (n[i] + n[others] - most)
+
+        a, b = reached(n, percent, similar)
+        return order[a], order[b]
+
+    return lambda batches: link_tiles(batches, compare)
+
+
+def similar_links(percent: int, size: int) -> Callable:
+    """Task function for tiles of texts: links between classes whose sets overlap enough."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in runs(batches, "text"):
+            # Repeated rows of a class follow each other.
+            names = np.stack([np.asarray(batch.column(c), np.int64) for c in ("group", "i", "j", "class")], 1)
+            before = np.concatenate([names[:1] + 1 if last is None else last, names[:-1]])
+            batch, last = batch.filter(pa.array((names != before).any(1))), names[-1:]
+            values, bounds = shingle_sets(batch.column("text"), size)
+            shingles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("group", "i", "j", "class")), shingles], names=["group", "i", "j", "class", "set"])
+
+    def compare(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        n = np.asarray(pc.list_value_length(tile["set"]), np.int64)
+        order = np.argsort(n, kind="stable")
+        n, bounds = n[order], np.append(0, np.cumsum(n[order]))
+        distinct, places = np.unique(np.asarray(pc.list_flatten(tile["set"].take(pa.array(order)))), return_inverse=True)
+        own = np.zeros(len(distinct), np.uint8)
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            own[places[bounds[i] : bounds[i + 1]]] = 1
+            first, end = others[0], others[-1] + 1
+            if 4 * len(others) > end - first:
+                found = own[places[bounds[first] : bounds[end]]]
+                both = np.add.reduceat(found, bounds[first:end] - bounds[first], dtype=np.int64)[others - first]
+            else:
+                both = np.array([np.count_nonzero(own[places[bounds[k] : bounds[k + 1]]]) for k in others.tolist()])
+            own[places[bounds[i] : bounds[i + 1]]] = 0
+            return 100 * both >= percent * (n[i] + n[others] - both)
+
+        a, b = reached(n, percent, similar)
+        return order[a], order[b]
+
+    return lambda batches: link_tiles(sets(batches), compare)
+
+
+def link_groups(rows: DataFrame, weight: Column, limit: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (``a``, ``b``) that connect what ``compare`` connects within each ``group`` of classes.
+
+    A group above the limit is cut into blocks. Only if these do not already
+    connect it, every two of its blocks are compared as well.
+    """
+    spark = rows.sparkSession
+    blocks = rows.groupBy("group").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+    dealt = rows.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("class", "group"), F.col("blocks")).cast("int"))
+    tile = lambda rows, i, j: rows.select("group", i.alias("i"), j.alias("j"), "class")
+    links = stage(compare(tile(dealt, F.col("own"), F.col("own"))), run_folder(spark, "links"))
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    large = with_component(large, connected_components(links))
+    parted = large.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    large = large.join(parted, "group", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    across = tile(large.where("own != other"), F.least("own", "other"), F.greatest("own", "other"))
+    return stage(links.union(compare(across)), run_folder(spark, "links"))
+
+
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each class's component: itself when it has no link."""
     found = components.select(F.col("node").alias("class"), F.col("component"))
     return rows.join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
 
 
-def star_pairs(met: DataFrame, salt: Column) -> DataFrame:
-    """For each class, one class of another component that it meets: the least centre of its keys."""
-    centres = met.groupBy("shingle", salt.alias("salt")).agg(F.min(F.struct("component", "class")).alias("centre"))
-    pairs = met.withColumn("salt", salt).join(centres, ["shingle", "salt"]).where(F.col("component") != F.col("centre.component"))
-    return pairs.groupBy(F.col("class").alias("a")).agg(F.min("centre.class").alias("b"))
-
-
-def tiles(met: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Classes under keys that still hold several components, dealt out to pairs of blocks."""
-    open_keys = met.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("classes")
-    )
-    open_keys = open_keys.where("low != high").select("shingle", F.ceil(F.col("classes") / TILE).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    rows = met.join(open_keys, "shingle").withColumn("own", own)
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    rows = rows.select(
-        "shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), side.alias("side"), "class", "component"
-    )
-    rows = rows.join(profiles.select("class", "n", "bits"), "class")
-    return rows.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "n")
-
-
 def shared_keys(keys: DataFrame, common: Column) -> DataFrame:
     """The rows of ``keys`` whose shingle several classes have, with ``low``, ``high``, ``n`` and ``mark`` of these classes.
 
@@ -324,27 +330,26 @@ def near_duplicates(
     common = F.shiftrightunsigned("shingle", 64 - LEVEL_BITS) > 0
     shared = stage(shared_keys(keys, common), run_folder(spark, "shared-keys"))
     met = stage(meeting(shared), run_folder(spark, "meeting-keys"))
-    # Common ones are also dealt out, so that no task gets all classes that have one.
-    salt = F.when(common, F.pmod("class", F.lit(SPREAD))).otherwise(0)
 
     profiles = members.select("class", "ref", "n", "bits").join(met.select("class").distinct(), "class", "left_semi")
     profiles = profiles.groupBy("class").agg(F.min("ref").alias("ref"), F.first("n").alias("n"), F.first("bits").alias("bits"))
     profiles = stage(profiles, run_folder(spark, "set-profiles"))
     texts = plain.select(ref, F.col(text).alias("text"))
 
-    links, components, known = None, None, 0
-    for by in (salt, F.lit(0), F.lit(0)):
-        pairs = allowed(star_pairs(with_component(met, components), by), profiles, percent)
-        found = link(pairs, profiles, texts, size, percent)
-        links = stage(found if links is None else links.union(found), run_folder(spark, "links"))
-        count = links.count()
-        if count == known:  # the tiles compare what is left
-            break
-        components, known = connected_components(links), count
-    candidates = tiles(with_component(met, components), profiles).mapInArrow(tile_candidates(percent), "a long, b long")
-    rest = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = link(rest, profiles, texts, size, percent)
-    components = connected_components(links.union(rest))
+    in_order = lambda rows: rows.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j", "class")
+
+    def by_bitmaps(tiles: DataFrame) -> DataFrame:
+        rows = tiles.join(profiles.select("class", "n", "bits"), "class")
+        return in_order(rows).mapInArrow(possible_links(percent), "a long, b long")
+
+    def by_texts(tiles: DataFrame) -> DataFrame:
+        refs = stage(tiles.join(profiles.select("class", "ref"), "class"), run_folder(spark, "cluster-tiles"))
+        return in_order(texts.join(bounded_broadcast(refs), "ref").drop("ref")).mapInArrow(similar_links(percent, size), "a long, b long")
+
+    possible = link_groups(met.select("class", F.col("shingle").alias("group")), F.lit(1), TILE, by_bitmaps)
+    clusters = connected_components(possible).select(F.col("node").alias("class"), F.col("component").alias("group"))
+    clusters = stage(clusters.join(profiles.select("class", "n"), "class"), run_folder(spark, "clusters"))
+    components = connected_components(link_groups(clusters, F.col("n"), TILE_SHINGLES, by_texts))
 
     grouped = with_component(members.select("id", "n", "class"), components)
     least = grouped.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))

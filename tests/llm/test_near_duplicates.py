@@ -69,3 +69,23 @@ def test_matches_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert result(spark, []) == []
+
+
+def test_near_misses_are_not_listed_as_pairs(spark, monkeypatch):
+    pick, sizes = random.Random(5), []
+
+    def stage(df, path, write=module.stage):
+        written = write(df, path)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(module, "stage", stage)
+    base, docs = [f"w{i}" for i in range(132)], []
+    for i in range(300):
+        copy = list(base)
+        for k in range(2):
+            copy[pick.randrange(4, 128)] = f"x{i}.{k}"
+        docs.append((i, " ".join(copy)))
+    assert result(spark, docs) == expected(docs)
+    # A text has 26 shingles under which it may meet others; there are 44,850 pairs.
+    assert max(sizes) <= 300 * 26
